@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import analytics, dis, proto
+from tracklake.operators import analytics, catalog, dis, documents, geo, metrics, proto, sessions
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
 from tracklake.sources.tables import read_table
@@ -180,3 +180,240 @@ def simulation_activity(spark: SparkSession, base: str) -> DataFrame:
     pb_fr = proto.proto_frames(proto_files(spark, base))
     states = dis.dis_entity_states(dis_fr)
     return analytics.simulation_activity(files.select("path", "length"), dis_fr, pb_fr, states)
+
+
+# ---------------------------------------------------------------- documents
+
+
+def select_pdf_documents(spark: SparkSession, base: str) -> DataFrame:
+    return documents.select_pdf_documents(_read(spark, base, "exercise_meta"))
+
+
+def extract_pdf_text(spark: SparkSession, base: str) -> DataFrame:
+    selected = documents.select_pdf_documents(_read(spark, base, "exercise_meta"))
+    return documents.extract_pdf_text(selected, _read(spark, base, "document_files"))
+
+
+def normalize_document_text(spark: SparkSession, base: str) -> DataFrame:
+    return documents.normalize_document_text(_read(spark, base, "documents"))
+
+
+def pdf_documents(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
+    selected = documents.select_pdf_documents(_read(spark, base, "exercise_meta"))
+    extracted = documents.extract_pdf_text(selected, _read(spark, base, "document_files"))
+    return documents.pdf_documents(selected, extracted, _ts(processed_at))
+
+
+# ---------------------------------------------------------------- geodesy
+
+
+TRACK_KEY = ["path", "offset"]
+
+
+def _state_positions(spark: SparkSession, base: str) -> DataFrame:
+    return all_entity_states(spark, base).select("path", "offset", "site", "application", "entity", "x", "y", "z", "psi", "theta", "phi")
+
+
+def tracks_to_geodetic(spark: SparkSession, base: str) -> DataFrame:
+    return geo.to_geodetic(_state_positions(spark, base), keep=TRACK_KEY)
+
+
+def tracks_to_ecef(spark: SparkSession, base: str, origin: str | None = None) -> DataFrame:
+    decoded = proto.decode_proto_frames(proto.proto_frames(proto_files(spark, base)))
+    updates = decoded.filter(F.col("parsed") & F.col("has_update") & F.col("has_position"))
+    x, y, z = geo.to_ecef(F.col("latitude"), F.col("longitude"), F.col("altitude"), geo.parse_origin(origin))
+    return updates.select("path", "offset", x.alias("x"), y.alias("y"), z.alias("z"))
+
+
+def tracks_local_frame(spark: SparkSession, base: str, origin=geo.DEFAULT_ORIGIN) -> DataFrame:
+    return geo.local_frame(_state_positions(spark, base).select("path", "offset", "x", "y", "z"), origin, keep=TRACK_KEY)
+
+
+def tracks_range_bearing(spark: SparkSession, base: str, origin=geo.DEFAULT_ORIGIN) -> DataFrame:
+    ned = geo.local_frame(_state_positions(spark, base).select("path", "offset", "x", "y", "z"), origin, keep=TRACK_KEY)
+    return geo.range_bearing(ned, TRACK_KEY)
+
+
+def tracks_to_utm(spark: SparkSession, base: str) -> DataFrame:
+    lla = geo.to_geodetic(_state_positions(spark, base), keep=TRACK_KEY).filter(F.col("latitude").isNotNull())
+    return geo.to_utm(lla, TRACK_KEY)
+
+
+def tracks_attitude(spark: SparkSession, base: str) -> DataFrame:
+    lla = geo.to_geodetic(_state_positions(spark, base), keep=TRACK_KEY + ["psi", "theta", "phi"])
+    return geo.dis_to_local_attitude(lla, TRACK_KEY)
+
+
+def entity_track_extent(spark: SparkSession, base: str) -> DataFrame:
+    lla = geo.to_geodetic(_state_positions(spark, base), keep=TRACK_KEY + ["site", "application", "entity"])
+    return analytics.entity_track_extent(lla)
+
+
+def tracks_dis_time(spark: SparkSession, base: str) -> DataFrame:
+    events = _read(spark, base, "collector_events")
+    return sessions.dis_event_times(events)
+
+
+# ---------------------------------------------------------------- catalog
+
+
+def catalog_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.catalog_snapshot(_read(spark, base, "manifest_entries"), _read(spark, base, "exercise_meta"))
+
+
+def validate_exercises(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.validate_exercises(_read(spark, base, "exercise_requests"))
+
+
+def register_exercises(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.register_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "manifest_entries"))
+
+
+def exercise_overview(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.exercise_overview(
+        _read(spark, base, "manifest_entries"),
+        _read(spark, base, "exercise_meta"),
+        _read(spark, base, "document_files").select("path"),
+        _read(spark, base, "capture_files").select("path"),
+    )
+
+
+def lookup_exercises(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.lookup_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "exercise_meta"))
+
+
+def patch_exercises(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.patch_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "exercise_meta"))
+
+
+def delete_exercises(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.delete_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "manifest_entries"))
+
+
+def attach_documents(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.attach_documents(_read(spark, base, "exercise_requests"), _read(spark, base, "exercise_meta"))
+
+
+def link_simulations(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.link_simulations(
+        _read(spark, base, "exercise_requests"),
+        _read(spark, base, "exercise_meta"),
+        _read(spark, base, "capture_files").select("path"),
+    )
+
+
+def ready_exercises(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.ready_exercises(_read(spark, base, "manifest_entries"), _read(spark, base, "exercise_meta"))
+
+
+def mark_processed(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
+    manifest = _read(spark, base, "manifest_entries")
+    ready = catalog.ready_exercises(manifest, _read(spark, base, "exercise_meta"))
+    return catalog.mark_processed(manifest, ready, _ts(processed_at))
+
+
+def staging_manifest(spark: SparkSession, base: str) -> DataFrame:
+    summaries = sessions.session_summary(_read(spark, base, "collector_events"))
+    return catalog.staging_manifest(_read(spark, base, "manifest_entries"), summaries)
+
+
+# ---------------------------------------------------------------- collector sessions
+
+
+def _events(spark: SparkSession, base: str) -> DataFrame:
+    return _read(spark, base, "collector_events")
+
+
+def dedupe_collector_events(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.dedupe_events(_events(spark, base))
+
+
+def collector_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.collector_sessions(_events(spark, base))
+
+
+def stream_capture_segments(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.stream_capture_segments(_events(spark, base))
+
+
+def session_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_summary(_events(spark, base))
+
+
+def reconnect_times(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.reconnect_times(_events(spark, base))
+
+
+def collector_counters(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.collector_counters(_events(spark, base))
+
+
+def sender_rate(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.sender_rate(_read(spark, base, "sent_messages"))
+
+
+def late_event_audit(spark: SparkSession, base: str, delay_seconds: float = 60.0) -> DataFrame:
+    return sessions.late_event_audit(_events(spark, base), delay_seconds)
+
+
+def client_traffic_profile(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.client_traffic_profile(_events(spark, base))
+
+
+def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.delivery_reconciliation(_read(spark, base, "sent_messages"), _events(spark, base))
+
+
+# ---------------------------------------------------------------- metrics
+
+DEFAULT_AS_OF = "2026-11-15 12:00:00"
+DEFAULT_EXPERIMENT = "health"
+
+
+def container_usage(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.container_usage(_read(spark, base, "service_logs"), as_of)
+
+
+def parse_access_log(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.parse_access_log(_read(spark, base, "service_logs")).select("line_id", "is_blank", "status", "response_time")
+
+
+def access_log_kpis(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.access_log_kpis(_read(spark, base, "service_logs"), as_of)
+
+
+def approx_response_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.approx_response_time_quantiles(_read(spark, base, "service_logs"))
+
+
+def workflow_run_kpis(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.workflow_run_kpis(_read(spark, base, "workflow_runs"), as_of)
+
+
+def application_kpis(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.application_kpis(_read(spark, base, "spark_apps"), as_of)
+
+
+def query_job_kpis(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.query_job_kpis(_read(spark, base, "query_jobs"), as_of)
+
+
+def storage_usage(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.storage_usage(_read(spark, base, "bucket_objects"))
+
+
+def storage_usage_sampled(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.storage_usage_sampled(_read(spark, base, "bucket_objects"))
+
+
+def modelled_throughput(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    storage = metrics.storage_usage(_read(spark, base, "bucket_objects"))
+    return metrics.modelled_throughput(storage, _read(spark, base, "service_logs"), as_of)
+
+
+def rolling_kpis(spark: SparkSession, base: str) -> DataFrame:
+    ticks = metrics.tick_grid(spark)
+    first = metrics.first_tick_number()
+    return metrics.rolling_kpis(
+        _read(spark, base, "workflow_runs"), _read(spark, base, "spark_apps"), _read(spark, base, "query_jobs"), ticks, first
+    )

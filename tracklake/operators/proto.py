@@ -35,7 +35,7 @@ MAX_FRAME_BYTES = 1_000_000
 PROTO_FRAME_DDL = "offset bigint, length bigint, frame binary, error string"
 
 DECODED_DDL = (
-    "parsed boolean, context int, client_id int, has_update boolean, knowledge_id bigint, "
+    "parsed boolean, context int, client_id int, has_update boolean, has_position boolean, knowledge_id bigint, "
     "knowledge_group_id bigint, latitude double, longitude double, altitude double, "
     "timestamp bigint, field_number int"
 )
@@ -246,23 +246,24 @@ def decode_sim_to_client(b: bytes) -> tuple | None:
         if not has_message:
             return None
         if u is None:
-            return (True, context, client, False, None, None, None, None, None, None, member)
+            return (True, context, client, False, None, None, None, None, None, None, None, member)
         if u["knowledge"] is None or u["group"] is None:
             return None
         lat, lon = u["position"]
         if u["position_set"] and (lat is None or lon is None):
             return None
         return (
-            True, context, client, True, u["knowledge"], u["group"], lat or 0.0, lon or 0.0,
+            True, context, client, True, u["position_set"], u["knowledge"], u["group"],
+            lat if lat is not None else 0.0, lon if lon is not None else 0.0,
             float(u["height"]), u["pertinence"], member,
         )
     except (_Bad, struct.error, IndexError):
         return None
 
 
-_NOT_PARSED = (False, None, None, None, None, None, None, None, None, None, None)
+_NOT_PARSED = (False, None, None, None, None, None, None, None, None, None, None, None)
 _DECODED_TYPES = [
-    pa.bool_(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(),
+    pa.bool_(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(),
     pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.int32(),
 ]
 
