@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tracklake.operators import analytics, catalog, dis, documents, geo, metrics, proto, sessions
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
+from tracklake.plans import health
+from tracklake.plans import ingest as ingest_plan
+from tracklake.sources import csv_logs, export, warehouse
 from tracklake.sources.tables import read_table
 
 # Reproducible run time stamped on warehouse rows unless the caller passes one.
@@ -417,3 +420,162 @@ def rolling_kpis(spark: SparkSession, base: str) -> DataFrame:
     return metrics.rolling_kpis(
         _read(spark, base, "workflow_runs"), _read(spark, base, "spark_apps"), _read(spark, base, "query_jobs"), ticks, first
     )
+
+
+# ---------------------------------------------------------------- warehouse plans
+
+
+def _warehouse(spark: SparkSession, root: str | None, name: str) -> str:
+    return root if root else warehouse.fresh_location(spark, name)
+
+
+def ingest_exercises(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, warehouse_root: str | None = None) -> DataFrame:
+    """Ingest every ready exercise into the warehouse; one outcome row per exercise."""
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    return ingest_plan.ingest(
+        spark,
+        _read(spark, base, "manifest_entries"),
+        _read(spark, base, "exercise_meta"),
+        _read(spark, base, "capture_files"),
+        _read(spark, base, "document_files"),
+        root,
+        _ts(processed_at),
+    )
+
+
+def process_ready_exercise(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, warehouse_root: str | None = None) -> DataFrame:
+    """The scheduled ingest: only the last ready exercise; fails when none is ready."""
+    manifest = _read(spark, base, "manifest_entries")
+    meta = _read(spark, base, "exercise_meta")
+    if catalog.ready_exercises(manifest, meta).filter("selected").isEmpty():
+        raise RuntimeError("no exercise is ready: every created exercise needs a document and a simulation")
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    outcome = ingest_plan.ingest(
+        spark, manifest, meta, _read(spark, base, "capture_files"), _read(spark, base, "document_files"),
+        root, _ts(processed_at), only_selected=True,
+    )
+    return outcome.select("exercise_id", "dis_rows", "protobuf_rows", "pdf_rows")
+
+
+def save_warehouse_table(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, warehouse_root: str | None = None) -> DataFrame:
+    """Write the DIS table, rewrite it with the same rows, skip an empty write; read it back."""
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    rows = dis_messages(spark, base, processed_at)
+    staged = warehouse.fresh_location(spark, "dis-rows")
+    rows.write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    ordered = rows.select(*[c for c in rows.columns if c != "exercise_id"], "exercise_id")
+    warehouse.save_table(ordered, root, "dis_messages")
+    warehouse.save_table(ordered, root, "dis_messages")
+    warehouse.save_table(ordered.limit(0), root, "dis_messages")
+    return warehouse.read_saved(spark, root, "dis_messages").select(*rows.columns)
+
+
+def warehouse_sql(spark: SparkSession, base: str, query: str | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Analyst SQL over the ingested tables (ingests first when no warehouse is given)."""
+    if warehouse_root is None:
+        warehouse_root = warehouse.fresh_location(spark, "warehouse")
+        ingest_exercises(spark, base, warehouse_root=warehouse_root)
+        metrics_health_run(spark, base, warehouse_root=warehouse_root)
+    warehouse.register_views(spark, warehouse_root)
+    return spark.sql(query or EXERCISE_ACTIVITY_SQL)
+
+
+# Default analyst query: per exercise, decoded DIS and protobuf rows, documents and
+# the share of documents that extracted cleanly.
+EXERCISE_ACTIVITY_SQL = """
+WITH d AS (SELECT exercise_id, COUNT(*) AS dis_rows, COUNT(DISTINCT entity_id) AS entities
+           FROM dis_messages GROUP BY exercise_id),
+     p AS (SELECT exercise_id, COUNT(*) AS protobuf_rows, COUNT(DISTINCT client_id) AS clients
+           FROM protobuf_messages GROUP BY exercise_id),
+     f AS (SELECT exercise_id, COUNT(*) AS documents,
+                  ROUND(100.0 * SUM(CASE WHEN status = 'SUCCESS' THEN 1 ELSE 0 END) / COUNT(*), 2) AS document_success
+           FROM pdf_documents GROUP BY exercise_id),
+     ids AS (SELECT exercise_id FROM d UNION SELECT exercise_id FROM p UNION SELECT exercise_id FROM f)
+SELECT ids.exercise_id,
+       COALESCE(d.dis_rows, 0) AS dis_rows, COALESCE(d.entities, 0) AS entities,
+       COALESCE(p.protobuf_rows, 0) AS protobuf_rows, COALESCE(p.clients, 0) AS clients,
+       COALESCE(f.documents, 0) AS documents, f.document_success
+FROM ids LEFT JOIN d ON d.exercise_id = ids.exercise_id
+         LEFT JOIN p ON p.exercise_id = ids.exercise_id
+         LEFT JOIN f ON f.exercise_id = ids.exercise_id
+"""
+
+
+def export_captures(spark: SparkSession, base: str, out_prefix: str = "export/", export_root: str | None = None) -> DataFrame:
+    """Entity states written back as one DIS capture per source file."""
+    root = export_root or warehouse.fresh_location(spark, "exports")
+    states = dis.dis_entity_states(dis.dis_frames(dis_files(spark, base)), keep_frame=True)
+    written = export.export_captures(states, root, out_prefix)
+    staged = warehouse.fresh_location(spark, "export-listing")
+    written.write.parquet(staged)
+    return spark.read.parquet(staged)
+
+
+def collector_metric_logs(spark: SparkSession, base: str, log_root: str | None = None) -> DataFrame:
+    """Collector metrics appended to per-metric CSV logs and read back typed."""
+    root = log_root or warehouse.fresh_location(spark, "collector-logs")
+    csv_logs.append_metric_logs(sessions.collector_metric_rows(_events(spark, base)), root)
+    return csv_logs.read_metric_logs(spark, root)
+
+
+# ---------------------------------------------------------------- health run
+
+
+def _health_inputs(spark: SparkSession, base: str):
+    return (
+        _read(spark, base, "service_logs"),
+        _read(spark, base, "workflow_runs"),
+        _read(spark, base, "spark_apps"),
+        _read(spark, base, "query_jobs"),
+        _read(spark, base, "bucket_objects"),
+    )
+
+
+def metrics_to_long(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    values, _health = health.component_kpis(*_health_inputs(spark, base), as_of)
+    return metrics.metrics_to_long(values, experiment_id, as_of)
+
+
+def system_health(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _values, status = health.component_kpis(*_health_inputs(spark, base), as_of)
+    return status
+
+
+def metrics_health_run(
+    spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, experiment_id: str = DEFAULT_EXPERIMENT,
+    warehouse_root: str | None = None,
+) -> DataFrame:
+    """One health run: all components' KPIs and system totals upserted into the metrics table."""
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    rows = health.health_rows(*_health_inputs(spark, base), as_of, experiment_id)
+    health.store_metrics(spark, rows, root)
+    stamp = F.timestamp_millis(F.unix_millis(_ts(as_of)))
+    return health.read_metrics(spark, root).filter(
+        (F.col("experiment_id") == experiment_id) & (F.col("collection_timestamp") == stamp)
+    )
+
+
+def default_ticks(day: str = "2026-11-01") -> list[str]:
+    """Every 20 minutes over one UTC day."""
+    import datetime as dt
+
+    start = dt.datetime.fromisoformat(day)
+    return [(start + dt.timedelta(minutes=20 * k)).strftime("%Y-%m-%d %H:%M:%S") for k in range(72)]
+
+
+def upsert_metrics(
+    spark: SparkSession, base: str, experiment_id: str = DEFAULT_EXPERIMENT, ticks: list[str] | None = None,
+    warehouse_root: str | None = None,
+) -> DataFrame:
+    """Health runs at every tick upserted in order, then the last tick written again."""
+    ticks = ticks or default_ticks()
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    inputs = _health_inputs(spark, base)
+    batch = None
+    for tick in ticks:
+        rows = health.health_rows(*inputs, tick, experiment_id)
+        batch = rows if batch is None else batch.unionByName(rows)
+    health.store_metrics(spark, batch, root)
+    health.store_metrics(spark, health.health_rows(*inputs, ticks[-1], experiment_id), root)
+    return health.read_metrics(spark, root)

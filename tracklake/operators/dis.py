@@ -253,14 +253,20 @@ def _entity_state_batch(batch: pa.RecordBatch):
     return np.arange(n), arrays
 
 
-def dis_entity_states(frames: DataFrame) -> DataFrame:
+def dis_entity_states(frames: DataFrame, keep_frame: bool = False) -> DataFrame:
     """Full entity-state rows (type 1, declared length at least 144) from ``dis_frames`` rows.
 
     Carries every frame column except the frame bytes and header fields that are
-    not part of the track (pdu_type, family, length, error).
+    not part of the track (pdu_type, family, length, error). With
+    ``keep_frame`` the declared ``length`` and the source bytes (``template``)
+    stay on each row, for writing the PDUs back out.
     """
     selected = good_frames(frames, [1], {1: ENTITY_STATE_BYTES}).drop("pdu_type", "family", "error")
-    return map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"))
+    if not keep_frame:
+        return map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"))
+    keep = [c for c in selected.columns if c not in ("frame",)] + ["frame"]
+    out = map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"), keep=keep)
+    return out.withColumnRenamed("frame", "template")
 
 
 def dis_messages(entity_states: DataFrame, processed_at: Column) -> DataFrame:

@@ -229,38 +229,69 @@ def reconnect_times(events: DataFrame) -> DataFrame:
     )
 
 
-def collector_counters(events: DataFrame) -> DataFrame:
-    """Disconnects so far per session (per close) and upload time and running success rate (per upload)."""
+def collector_counters(events: DataFrame, with_time: bool = False) -> DataFrame:
+    """Disconnects so far per session (per close) and upload time and running success rate (per upload).
+
+    ``with_time`` adds the triggering event's ``arrived_at``.
+    """
     walk = connection_walk(events)
     sess = sessions_from_walk(walk).select(
         "collector", F.col("session_no").alias("_sn"), F.col("first_seq").alias("_lo"),
         F.coalesce("last_seq", F.lit(MAX_SEQ)).alias("_hi"),
     )
-    closes = walk.filter(F.col("kind") == "close").select("event_id", "collector", "kind", "seq", "session_no")
+    closes = walk.filter(F.col("kind") == "close").select("event_id", "collector", "kind", "seq", "session_no", "arrived_at")
     inside = closes.join(sess, (closes.collector == sess.collector) & (closes.session_no == sess._sn), "left").select(
-        closes.event_id, closes.collector, closes.kind, closes.seq, closes.session_no,
+        closes.event_id, closes.collector, closes.kind, closes.seq, closes.session_no, closes.arrived_at,
         ((closes.seq >= sess._lo) & (closes.seq <= sess._hi)).alias("_inside"),
     )
     group = Window.partitionBy("collector", "session_no", F.coalesce("_inside", F.lit(False))).orderBy("seq", "event_id")
     close_rows = inside.select(
-        "event_id", "collector", "kind",
+        "event_id", "collector", "kind", "arrived_at",
         F.count(F.lit(1)).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("disconnect_count"),
         F.lit(None).cast("double").alias("upload_seconds"),
         F.lit(None).cast("double").alias("success_rate"),
     )
     uploads = dedupe_events(
-        events.filter(F.col("kind") == "upload").select("event_id", "collector", "kind", "seq", "upload_ok", "upload_ms")
+        events.filter(F.col("kind") == "upload").select("event_id", "collector", "kind", "seq", "arrived_at", "upload_ok", "upload_ms")
     )
     running = Window.partitionBy("collector").orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ok = F.sum(F.coalesce(F.col("upload_ok"), F.lit(False)).cast("int")).over(running)
     total = F.count(F.lit(1)).over(running)
     upload_rows = uploads.select(
-        "event_id", "collector", "kind",
+        "event_id", "collector", "kind", "arrived_at",
         F.lit(None).cast("long").alias("disconnect_count"),
         (F.col("upload_ms") / 1000.0).alias("upload_seconds"),
         F.round(100.0 * ok / total, 2).alias("success_rate"),
     )
-    return close_rows.unionByName(upload_rows)
+    out = close_rows.unionByName(upload_rows)
+    return out if with_time else out.drop("arrived_at")
+
+
+def collector_metric_rows(events: DataFrame) -> DataFrame:
+    """Collector metric log rows: reconnect times, disconnect counts, upload times and success rates."""
+    arrivals = dedupe_events(events.filter(F.col("kind") == "connect").select("event_id", "arrived_at"))
+    reconnect = reconnect_times(events).join(
+        arrivals.withColumnRenamed("event_id", "connect_event_id"), "connect_event_id"
+    ).select(
+        "collector", F.lit("reestablishment_time").alias("metric"), F.col("arrived_at").alias("logged_at"),
+        "client_ip", F.col("seconds").alias("value"),
+    )
+    counters = collector_counters(events, with_time=True)
+    none_ip = F.lit(None).cast("string").alias("client_ip")
+    closes = counters.filter(F.col("kind") == "close").select(
+        "collector", F.lit("disconnect_count").alias("metric"), F.col("arrived_at").alias("logged_at"), none_ip,
+        F.col("disconnect_count").cast("double").alias("value"),
+    )
+    uploads = counters.filter(F.col("kind") == "upload")
+    times = uploads.select(
+        "collector", F.lit("upload_time").alias("metric"), F.col("arrived_at").alias("logged_at"), none_ip,
+        F.col("upload_seconds").alias("value"),
+    )
+    rates = uploads.select(
+        "collector", F.lit("success_rate").alias("metric"), F.col("arrived_at").alias("logged_at"), none_ip,
+        F.col("success_rate").alias("value"),
+    )
+    return reconnect.unionByName(closes).unionByName(times).unionByName(rates)
 
 
 def sender_rate(sent: DataFrame) -> DataFrame:
