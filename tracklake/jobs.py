@@ -572,10 +572,7 @@ def upsert_metrics(
     ticks = ticks or default_ticks()
     root = _warehouse(spark, warehouse_root, "warehouse")
     inputs = _health_inputs(spark, base)
-    batch = None
-    for tick in ticks:
-        rows = health.health_rows(*inputs, tick, experiment_id)
-        batch = rows if batch is None else batch.unionByName(rows)
-    health.store_metrics(spark, batch, root)
+    staged = health.stage_ticks(spark, inputs, ticks, experiment_id, warehouse.fresh_location(spark, "health-ticks"))
+    health.store_metrics(spark, staged, root)
     health.store_metrics(spark, health.health_rows(*inputs, ticks[-1], experiment_id), root)
     return health.read_metrics(spark, root)
