@@ -21,7 +21,9 @@ from tracklake.sources import files as file_sources
 from tracklake.plans import health
 from tracklake.plans import ingest as ingest_plan
 from tracklake.sources import csv_logs, export, warehouse
-from tracklake.sources.tables import read_table
+from tracklake.sources.tables import read_table, read_table_stream
+from tracklake.streaming import entities as entities_stream
+from tracklake.streaming import runner
 
 # Reproducible run time stamped on warehouse rows unless the caller passes one.
 DEFAULT_PROCESSED_AT = "2026-12-31 00:00:00"
@@ -576,3 +578,17 @@ def upsert_metrics(
     health.store_metrics(spark, staged, root)
     health.store_metrics(spark, health.health_rows(*inputs, ticks[-1], experiment_id), root)
     return health.read_metrics(spark, root)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_entity_states(
+    spark: SparkSession, base: str, output_root: str | None = None, delay: str = "10 minutes"
+) -> DataFrame:
+    """Run the live entity-state decoder over the collector event stream; read its sink."""
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "entity-stream")
+    stream = entities_stream.entity_states_stream(read_table_stream(spark, base, "collector_events"), delay)
+    runner.run_available(stream, f"{root}/rows", f"{root}/checkpoint")
+    return runner.read_sink(spark, f"{root}/rows", stream.schema)
