@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracklake.operators import analytics, catalog, dis, documents, geo, metrics, proto, sessions
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
-from tracklake.plans import health
+from tracklake.plans import catalog_apply, health
 from tracklake.plans import ingest as ingest_plan
 from tracklake.sources import csv_logs, export, warehouse
 from tracklake.sources.tables import read_table, read_table_stream
@@ -592,3 +592,17 @@ def stream_entity_states(
     stream = entities_stream.entity_states_stream(read_table_stream(spark, base, "collector_events"), delay)
     runner.run_available(stream, f"{root}/rows", f"{root}/checkpoint")
     return runner.read_sink(spark, f"{root}/rows", stream.schema)
+
+
+def exercise_catalog_apply(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Replay catalog requests: write new metadata and manifests, return per-request outcomes."""
+    root = output_root or warehouse.fresh_location(spark, "catalog")
+    requests = _read(spark, base, "exercise_requests")
+    meta = _read(spark, base, "exercise_meta")
+    manifest = _read(spark, base, "manifest_entries")
+    files = _read(spark, base, "capture_files").select("path")
+    catalog_apply.new_metadata(requests, meta, files).write.mode("overwrite").parquet(f"{root}/exercise_meta")
+    catalog_apply.new_manifest(requests, manifest).write.mode("overwrite").parquet(f"{root}/exercise_manifest")
+    catalog_apply.new_staging_manifest(requests, meta, manifest, files).write.mode("overwrite").parquet(f"{root}/staging_manifest")
+    catalog_apply.request_outcomes(requests, meta, manifest, files).write.mode("overwrite").parquet(f"{root}/outcomes")
+    return spark.read.parquet(f"{root}/outcomes")
