@@ -168,10 +168,14 @@ def fire_detonation_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return analytics.fire_detonation_outcomes(dis_weapon_events(spark, base))
 
 
-def capture_error_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def capture_error_quarantine(spark: SparkSession, base: str, quarantine_root: str | None = None) -> DataFrame:
+    """Framing failures written to their own quarantine table, read back."""
     dis_fr = dis.dis_frames(_with_length(dis_files, spark, base))
     pb_fr = proto.proto_frames(_with_length(proto_files, spark, base))
-    return analytics.capture_error_quarantine(dis_fr, pb_fr)
+    root = quarantine_root or warehouse.fresh_location(spark, "quarantine")
+    rows = analytics.capture_error_quarantine(dis_fr, pb_fr)
+    rows.write.mode("overwrite").parquet(f"{root}/capture_errors")
+    return spark.read.schema(rows.schema).parquet(f"{root}/capture_errors")
 
 
 def _with_length(reader, spark: SparkSession, base: str) -> DataFrame:
@@ -270,8 +274,12 @@ def validate_exercises(spark: SparkSession, base: str) -> DataFrame:
     return catalog.validate_exercises(_read(spark, base, "exercise_requests"))
 
 
-def register_exercises(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.register_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "manifest_entries"))
+def register_exercises(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """The created list after registrations; fresh metadata records are written beside it."""
+    requests = _read(spark, base, "exercise_requests")
+    root = output_root or warehouse.fresh_location(spark, "registrations")
+    catalog.registered_metadata(requests).write.mode("overwrite").parquet(f"{root}/exercise_meta")
+    return catalog.register_exercises(requests, _read(spark, base, "manifest_entries"))
 
 
 def exercise_overview(spark: SparkSession, base: str) -> DataFrame:

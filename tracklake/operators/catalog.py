@@ -361,9 +361,15 @@ def mark_processed(manifest: DataFrame, moved: DataFrame, processed_at: Column)
         F.lit("created").alias("state"), F.lit(0).alias("_g"), "position", "entry_id",
         F.col("id").alias("exercise_id"), "processed_at",
     )
-    leaving = created.join(ids, created.id == ids._moved, "left_semi").select(
-        F.lit("processed").alias("state"), F.lit(1).alias("_g"), "position", "entry_id",
-        F.col("id").alias("exercise_id"), processed_at.cast("timestamp").alias("processed_at"),
+    leaving = (
+        created.join(ids, created.id == ids._moved, "left_semi")
+        .groupBy("id")
+        .agg(F.min(F.struct("position", "entry_id")).alias("_first"))
+        .select(
+            F.lit("processed").alias("state"), F.lit(1).alias("_g"), F.col("_first.position").alias("position"),
+            F.col("_first.entry_id").alias("entry_id"), F.col("id").alias("exercise_id"),
+            processed_at.cast("timestamp").alias("processed_at"),
+        )
     )
     done = entries.filter(F.col("state") == "processed").select(
         F.lit("processed").alias("state"), F.lit(0).alias("_g"), "position", "entry_id",

@@ -100,7 +100,7 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
 def parse_access_log(service_logs: DataFrame) -> DataFrame:
     """Status code and response time of every access-log line (JSON or text)."""
     lines = service_logs.filter(F.col("source") == "access")
-    line = F.trim(F.col("line"))
+    line = F.regexp_replace(F.col("line"), r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$", "")
     braces = line.startswith("{") & line.endswith("}")
     v = F.when(braces, F.try_parse_json(line))
     status_v = F.try_variant_get(v, "$.status", "variant")

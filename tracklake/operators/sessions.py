@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SESSION_GAP_SECONDS = 10
 SEGMENT_SECONDS = 30
 SEQ_BUCKET = 1 << 16
-MAX_SEQ = (1 << 62)
+MAX_SEQ = 1 << 62
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -407,8 +407,12 @@ def payload_frames(events: DataFrame) -> DataFrame:
     ).drop("payload")
 
 
-def received_entity_states(events: DataFrame) -> DataFrame:
-    """Entity-state PDUs received by DIS collectors (declared length >= 144, bytes present)."""
+def received_entity_states(events: DataFrame, whole_frames: bool = True) -> DataFrame:
+    """Entity-state PDUs received by DIS collectors (type 1, declared length >= 144).
+
+    With ``whole_frames`` a payload must also hold all its declared bytes;
+    otherwise 144 bytes (the fixed part) are enough.
+    """
     from tracklake.operators.dis import dis_entity_states
 
     msgs = dedupe_events(
@@ -416,7 +420,9 @@ def received_entity_states(events: DataFrame) -> DataFrame:
             (F.col("kind") == "message") & F.col("collector").contains("dis") & (F.octet_length("payload") >= 144)
         ).select("event_id", "collector", "client_ip", "arrived_at", "payload")
     )
-    frames = payload_frames(msgs).filter(F.octet_length("frame") >= F.col("length"))
+    frames = payload_frames(msgs)
+    if whole_frames:
+        frames = frames.filter(F.octet_length("frame") >= F.col("length"))
     return dis_entity_states(frames)
 
 
@@ -431,7 +437,7 @@ def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
 
     dis_key = ["entity", "dis_timestamp", "x", "y", "z"]
     proto_key = ["context", "client_id"]
-    got_dis = received_entity_states(events).select(
+    got_dis = received_entity_states(events, whole_frames=False).select(
         "event_id", F.col("entity"), F.col("timestamp").alias("dis_timestamp"), "x", "y", "z"
     )
     pb_msgs = dedupe_events(

@@ -25,8 +25,8 @@ def read_binary_files(spark: SparkSession, paths: list[str], glob: str | None =
 def scan_binary_files(files: DataFrame, prefixes: list[str] | None = None) -> DataFrame:
     """One row per file whose key lies under any of the folder ``prefixes``.
 
-    A prefix matches a key equal to it or followed by ``/``; a trailing slash on
-    the prefix is allowed. A file under several prefixes appears once (the
+    A prefix names a folder: it matches keys that continue with ``/`` after it
+    (a trailing slash on the prefix is allowed). A file under several prefixes appears once (the
     predicate is an OR over the prefixes, so no union or de-duplication runs).
     Empty files are kept. Case matters.
     """
@@ -37,7 +37,7 @@ def scan_binary_files(files: DataFrame, prefixes: list[str] | None = None) -> Da
         if not folder:
             cond = F.lit(True)
             break
-        cond = cond | (F.col("path") == folder) | F.col("path").startswith(folder + "/")
+        cond = cond | F.col("path").startswith(folder + "/")
     return files.filter(cond).select("path", "modification_time", "length", "content")
 
 
