@@ -49,7 +49,8 @@ def gather_rows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     need = int(starts.max()) + width
     if need > len(data):
         data = np.concatenate([data, np.zeros(need - len(data), dtype=np.uint8)])
-    return data[starts[:, None] + np.arange(width, dtype=np.int64)[None, :]]
+    windows = np.lib.stride_tricks.sliding_window_view(data, width)
+    return windows[starts]
 
 
 def field(mat: np.ndarray, offset: int, fmt: str) -> np.ndarray:
@@ -69,13 +70,18 @@ def slices_to_binary(
     out_offsets = np.zeros(n + 1, dtype=np.int64)
     np.cumsum(lengths, out=out_offsets[1:])
     total = int(out_offsets[-1])
-    if total:
+    if total == 0:
+        payload = EMPTY_BYTES
+    elif n and bool(np.all(starts[1:] == starts[:-1] + lengths[:-1])):
+        # Slices tile one range of the input: reuse those bytes without copying.
+        payload = data[int(starts[0]) : int(starts[0]) + total]
+    elif n and bool(np.all(lengths == lengths[0])):
+        payload = gather_rows(data, starts, int(lengths[0])).reshape(-1)
+    else:
         idx = np.repeat(starts - out_offsets[:-1], lengths) + np.arange(total, dtype=np.int64)
         payload = data[idx]
-    else:
-        payload = EMPTY_BYTES
     arr = pa.Array.from_buffers(
-        pa.binary(), n, [None, pa.py_buffer(out_offsets.astype(np.int32)), pa.py_buffer(payload.tobytes())]
+        pa.binary(), n, [None, pa.py_buffer(out_offsets.astype(np.int32)), pa.py_buffer(payload)]
     )
     if valid is not None and not bool(np.all(valid)):
         arr = pc.if_else(pa.array(valid, type=pa.bool_()), arr, pa.scalar(None, type=pa.binary()))

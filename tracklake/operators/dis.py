@@ -99,32 +99,37 @@ def _walk_dis(data: np.ndarray, offsets: np.ndarray):
 
     Returns per output row: source file index, global start, byte count and a
     code (0 frame, 1 truncated without header, 2 truncated, 3 bad length).
+    The walk itself only records starts and sizes; file indexes and codes are
+    filled in with NumPy afterwards.
     """
-    mv = memoryview(data)
-    rows, starts, sizes, codes = [], [], [], []
-    for i in range(len(offsets) - 1):
-        p = int(offsets[i])
-        end = int(offsets[i + 1])
+    buf = data.tobytes()
+    starts: list[int] = []
+    sizes: list[int] = []
+    errors: list[tuple[int, int]] = []
+    add_start, add_size = starts.append, sizes.append
+    bounds = offsets.tolist()
+    for i in range(len(bounds) - 1):
+        p, end = bounds[i], bounds[i + 1]
         while p < end:
             rem = end - p
             if rem < HEADER_BYTES:
-                rows.append(i), starts.append(p), sizes.append(rem), codes.append(1)
+                errors.append((len(starts), 1))
+                add_start(p), add_size(rem)
                 break
-            declared = (mv[p + 8] << 8) | mv[p + 9]
-            if declared < HEADER_BYTES:
-                rows.append(i), starts.append(p), sizes.append(rem), codes.append(3)
+            declared = (buf[p + 8] << 8) | buf[p + 9]
+            if declared < HEADER_BYTES or declared > rem:
+                errors.append((len(starts), 3 if declared < HEADER_BYTES else 2))
+                add_start(p), add_size(rem)
                 break
-            if declared > rem:
-                rows.append(i), starts.append(p), sizes.append(rem), codes.append(2)
-                break
-            rows.append(i), starts.append(p), sizes.append(declared), codes.append(0)
+            add_start(p)
+            add_size(declared)
             p += declared
-    return (
-        np.asarray(rows, dtype=np.int64),
-        np.asarray(starts, dtype=np.int64),
-        np.asarray(sizes, dtype=np.int64),
-        np.asarray(codes, dtype=np.int8),
-    )
+    start_arr = np.asarray(starts, dtype=np.int64)
+    codes = np.zeros(len(starts), dtype=np.int8)
+    for at, code in errors:
+        codes[at] = code
+    rows = np.searchsorted(offsets, start_arr, side="right") - 1
+    return rows.astype(np.int64), start_arr, np.asarray(sizes, dtype=np.int64), codes
 
 
 def _frame_batch(batch: pa.RecordBatch):
@@ -199,9 +204,19 @@ def _entity_type(mat: np.ndarray, at: int) -> pa.StructArray:
 
 
 def _markings(mat: np.ndarray) -> pa.Array:
-    raw = np.ascontiguousarray(mat[:, 129:140]).tobytes()
+    """Marking text: the 11 bytes at 129 with every NUL removed, read as Latin-1."""
+    raw = np.ascontiguousarray(mat[:, 129:140])
+    keep = raw != 0
+    counts = keep.sum(axis=1)
+    packed = np.take_along_axis(raw, np.argsort(~keep, axis=1, kind="stable"), axis=1)
+    flat = packed[np.arange(11)[None, :] < counts[:, None]]
+    if bool(np.all(flat < 0x80)):
+        offsets = np.zeros(len(raw) + 1, dtype=np.int32)
+        np.cumsum(counts, out=offsets[1:])
+        return pa.Array.from_buffers(pa.string(), len(raw), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+    text = raw.tobytes()
     return pa.array(
-        [raw[i : i + 11].replace(b"\x00", b"").decode("latin-1") for i in range(0, len(raw), 11)],
+        [text[i : i + 11].replace(b"\x00", b"").decode("latin-1") for i in range(0, len(text), 11)],
         type=pa.string(),
     )
 

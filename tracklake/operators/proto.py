@@ -47,36 +47,36 @@ UNIT_KNOWLEDGE_UPDATE = 43
 
 
 def _walk_proto(data: np.ndarray, offsets: np.ndarray):
-    mv = memoryview(data)
-    rows, starts, sizes, lengths, codes = [], [], [], [], []
-    for i in range(len(offsets) - 1):
-        p = int(offsets[i])
-        end = int(offsets[i + 1])
+    """Frame boundaries per file: file index, prefix start, frame size, declared length, code."""
+    buf = data.tobytes()
+    starts: list[int] = []
+    lengths: list[int] = []
+    errors: list[tuple[int, int]] = []
+    add_start, add_length = starts.append, lengths.append
+    bounds = offsets.tolist()
+    for i in range(len(bounds) - 1):
+        p, end = bounds[i], bounds[i + 1]
         while p < end:
-            rem = end - p
-            if rem < 4:
-                rows.append(i), starts.append(p), sizes.append(0), lengths.append(-1), codes.append(1)
+            if end - p < 4:
+                errors.append((len(starts), 1))
+                add_start(p), add_length(-1)
                 break
-            n = (mv[p] << 24) | (mv[p + 1] << 16) | (mv[p + 2] << 8) | mv[p + 3]
-            if n == 0:
-                code = 2
-            elif n > MAX_FRAME_BYTES:
-                code = 3
-            elif p + 4 + n > end:
-                code = 1
-            else:
-                code = 0
-            rows.append(i), starts.append(p), sizes.append(n if code == 0 else 0), lengths.append(n), codes.append(code)
+            n = int.from_bytes(buf[p : p + 4], "big")
+            code = 2 if n == 0 else 3 if n > MAX_FRAME_BYTES else 1 if p + 4 + n > end else 0
+            add_start(p)
+            add_length(n)
             if code:
+                errors.append((len(starts) - 1, code))
                 break
             p += 4 + n
-    return (
-        np.asarray(rows, dtype=np.int64),
-        np.asarray(starts, dtype=np.int64),
-        np.asarray(sizes, dtype=np.int64),
-        np.asarray(lengths, dtype=np.int64),
-        np.asarray(codes, dtype=np.int8),
-    )
+    start_arr = np.asarray(starts, dtype=np.int64)
+    length_arr = np.asarray(lengths, dtype=np.int64)
+    codes = np.zeros(len(starts), dtype=np.int8)
+    for at, code in errors:
+        codes[at] = code
+    sizes = np.where(codes == 0, length_arr, 0)
+    rows = np.searchsorted(offsets, start_arr, side="right") - 1
+    return rows.astype(np.int64), start_arr, sizes, length_arr, codes
 
 
 _ERRORS = np.array([None, "truncated", "zero_length", "too_long"], dtype=object)
