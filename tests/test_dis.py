@@ -157,3 +157,13 @@ def test_type_census_names(spark):
     assert rows[1].type_name == "entity_state" and rows[2].type_name == "fire"
     assert rows[200].type_name == "unknown" and rows[6].type_name == "resupply_offer"
     assert rows[1].exercise_id == "E1" and rows[1].bytes == 144 and rows[200].frames == 1
+
+
+def test_single_pass_decoder_equals_two_pass(spark, data_root):
+    import os
+
+    files = spark.read.parquet(os.path.join(data_root, "sf0.01", "capture_files.parquet")).filter("lower(path) LIKE '%.bin'").select("path", "content")
+    two = dis.dis_entity_states(dis.dis_frames(files))
+    one = dis.entity_states_from_files(files)
+    assert one.columns == two.columns
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0

@@ -78,12 +78,12 @@ def discovered_files(spark: SparkSession, base: str, capture_type: str) -> DataF
 
 def all_entity_states(spark: SparkSession, base: str) -> DataFrame:
     """Entity states of every ``.bin`` capture, keyed by (path, offset)."""
-    return dis.dis_entity_states(dis.dis_frames(dis_files(spark, base)))
+    return dis.entity_states_from_files(dis_files(spark, base))
 
 
 def exercise_entity_states(spark: SparkSession, base: str) -> DataFrame:
     """Entity states of the DIS captures discovery assigns to each exercise."""
-    return dis.dis_entity_states(dis.dis_frames(discovered_files(spark, base, "DIS")))
+    return dis.entity_states_from_files(discovered_files(spark, base, "DIS"))
 
 
 def exercise_proto_decoded(spark: SparkSession, base: str) -> DataFrame:

@@ -221,12 +221,10 @@ def _markings(mat: np.ndarray) -> pa.Array:
     )
 
 
-def _entity_state_batch(batch: pa.RecordBatch):
-    data, offsets = binary_buffers(batch.column("frame"))
-    starts = offsets[:-1]
+def _entity_state_arrays(data: np.ndarray, starts: np.ndarray, declared: np.ndarray) -> list[pa.Array]:
+    """Entity-state columns of the PDUs starting at ``starts`` in ``data``."""
     n = len(starts)
     mat = gather_rows(data, starts, ENTITY_STATE_BYTES)
-    declared = batch.column("length").to_numpy(zero_copy_only=False).astype(np.int64)
     count = np.minimum(mat[:, 19].astype(np.int64), np.maximum(declared - ENTITY_STATE_BYTES, 0) // 16)
     list_offsets = np.zeros(n + 1, dtype=np.int64)
     np.cumsum(count, out=list_offsets[1:])
@@ -242,7 +240,7 @@ def _entity_state_batch(batch: pa.RecordBatch):
         names=["record_type", "data"],
     )
     params = pa.ListArray.from_arrays(pa.array(list_offsets.astype(np.int32)), records)
-    arrays = [
+    return [
         pa.array(field(mat, 12, ">u2").astype(np.int32)),
         pa.array(field(mat, 14, ">u2").astype(np.int32)),
         pa.array(field(mat, 16, ">u2").astype(np.int32)),
@@ -265,7 +263,43 @@ def _entity_state_batch(batch: pa.RecordBatch):
         pa.array(field(mat, 140, ">u4").astype(np.int64)),
         params,
     ]
-    return np.arange(n), arrays
+
+
+def _entity_state_batch(batch: pa.RecordBatch):
+    data, offsets = binary_buffers(batch.column("frame"))
+    starts = offsets[:-1]
+    declared = batch.column("length").to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.arange(len(starts)), _entity_state_arrays(data, starts, declared)
+
+
+HEADER_DDL = "offset bigint, version int, dis_exercise int, timestamp bigint"
+
+
+def _file_entity_state_batch(batch: pa.RecordBatch):
+    """Frame whole files and decode their entity states in one pass (no frame column)."""
+    data, offsets = binary_buffers(batch.column("content"))
+    rows, starts, sizes, codes = _walk_dis(data, offsets)
+    ok = codes == 0
+    hdr = gather_rows(data, starts[ok], HEADER_BYTES)
+    keep = (hdr[:, 2] == 1) & (field(hdr, 8, ">u2").astype(np.int64) >= ENTITY_STATE_BYTES)
+    rows, starts, sizes, hdr = rows[ok][keep], starts[ok][keep], sizes[ok][keep], hdr[keep]
+    arrays = [
+        pa.array(starts - offsets[rows], type=pa.int64()),
+        pa.array(hdr[:, 0].astype(np.int32)),
+        pa.array(hdr[:, 1].astype(np.int32)),
+        pa.array(field(hdr, 4, ">u4").astype(np.int64)),
+    ] + _entity_state_arrays(data, starts, sizes)
+    return rows, arrays
+
+
+def entity_states_from_files(files: DataFrame) -> DataFrame:
+    """``dis_entity_states(dis_frames(files))`` in a single Arrow pass.
+
+    Same rows and columns (``path, offset, version, dis_exercise, timestamp``
+    and the entity fields, plus any carried file columns), without shipping
+    every frame's bytes from Python to the JVM and back.
+    """
+    return map_batches(files, _file_entity_state_batch, f"{HEADER_DDL}, {ENTITY_STATE_DDL}", consumed=("content",))
 
 
 def dis_entity_states(frames: DataFrame, keep_frame: bool = False) -> DataFrame:

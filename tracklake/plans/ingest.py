@@ -39,7 +39,7 @@ def _decoded_captures(meta: DataFrame, capture_files: DataFrame, processed_at: C
     pb_files = found.filter(F.col("capture_type") == "PROTO").select("exercise_id", "path").join(
         content.select("path", "content"), "path"
     )
-    dis_rows = dis.dis_messages(dis.dis_entity_states(dis.dis_frames(dis_files)), processed_at)
+    dis_rows = dis.dis_messages(dis.entity_states_from_files(dis_files), processed_at)
     pb_rows = proto.protobuf_messages(proto.decode_proto_frames(proto.proto_frames(pb_files)), processed_at)
     return found, dis_rows, pb_rows
 
