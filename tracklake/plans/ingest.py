@@ -31,9 +31,15 @@ from tracklake.sources.warehouse import save_table
 STATUS_DDL = "exercise_id string, status string, dis_rows bigint, protobuf_rows bigint, pdf_rows bigint"
 
 
-def _decoded_captures(meta: DataFrame, capture_files: DataFrame, processed_at: Column):
-    """(discovery rows, DIS rows, protobuf rows) of the given exercises' captures."""
-    found = file_sources.discover_captures(meta, capture_files)
+def _decoded_captures(spark: SparkSession, meta: DataFrame, capture_files: DataFrame, processed_at: Column, staging: str):
+    """(discovery rows, DIS rows, protobuf rows) of the given exercises' captures.
+
+    The discovery listing is written once to the staging folder and read back,
+    so the decode plans and the failure checks share it.
+    """
+    listing = file_sources.discover_captures(meta, capture_files)
+    listing.write.parquet(f"{staging}/discovery")
+    found = spark.read.schema(listing.schema).parquet(f"{staging}/discovery")
     content = capture_files.select("path", "modification_time", "content")
     dis_files = found.filter(F.col("capture_type") == "DIS").select("exercise_id", "path").join(content, "path")
     pb_files = found.filter(F.col("capture_type") == "PROTO").select("exercise_id", "path").join(
@@ -60,9 +66,8 @@ def ingest(
         ready = ready.filter("selected")
     ready_ids = ready.select("exercise_id").distinct()
     meta = exercise_meta.join(ready_ids, "exercise_id", "left_semi")
-    found, dis_rows, pb_rows = _decoded_captures(meta, capture_files, processed_at)
-
     staging = f"{checkpoint_root(spark)}/ingest-staging-{uuid.uuid4().hex[:12]}"
+    found, dis_rows, pb_rows = _decoded_captures(spark, meta, capture_files, processed_at, staging)
     dis_rows.write.partitionBy("exercise_id").parquet(f"{staging}/dis_messages")
     pb_rows.write.partitionBy("exercise_id").parquet(f"{staging}/protobuf_messages")
     selected_docs = documents.select_pdf_documents(meta)
