@@ -609,8 +609,13 @@ def exercise_catalog_apply(spark: SparkSession, base: str, output_root: str | No
     meta = _read(spark, base, "exercise_meta")
     manifest = _read(spark, base, "manifest_entries")
     files = _read(spark, base, "capture_files").select("path")
-    catalog_apply.new_metadata(requests, meta, files).write.mode("overwrite").parquet(f"{root}/exercise_meta")
+    link_rows = catalog.link_simulations(requests, meta, files)
+    link_rows.write.mode("overwrite").parquet(f"{root}/link_outcomes")
+    links = spark.read.schema(link_rows.schema).parquet(f"{root}/link_outcomes")
+    catalog_apply.new_metadata(requests, meta, files, links).write.mode("overwrite").parquet(f"{root}/exercise_meta")
     catalog_apply.new_manifest(requests, manifest).write.mode("overwrite").parquet(f"{root}/exercise_manifest")
-    catalog_apply.new_staging_manifest(requests, meta, manifest, files).write.mode("overwrite").parquet(f"{root}/staging_manifest")
-    catalog_apply.request_outcomes(requests, meta, manifest, files).write.mode("overwrite").parquet(f"{root}/outcomes")
+    catalog_apply.new_staging_manifest(requests, meta, manifest, files, links).write.mode("overwrite").parquet(
+        f"{root}/staging_manifest"
+    )
+    catalog_apply.request_outcomes(requests, meta, manifest, files, links).write.mode("overwrite").parquet(f"{root}/outcomes")
     return spark.read.parquet(f"{root}/outcomes")

@@ -24,15 +24,20 @@ from tracklake.operators import catalog
 OUTCOME_DDL = "request_id bigint, action string, exercise_id string, outcome string, reason string"
 
 
-def request_outcomes(requests: DataFrame, exercise_meta: DataFrame, manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per distinct request: accepted/rejected outcome and the reason."""
+def request_outcomes(
+    requests: DataFrame, exercise_meta: DataFrame, manifest: DataFrame, files: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
+    """One row per distinct request: accepted/rejected outcome and the reason.
+
+    ``links`` are the ``link_simulations`` outcomes when already computed.
+    """
     reqs = catalog.with_validation(catalog.unique_requests(requests))
     regs = catalog.registrations(requests).select("request_id", F.col("exercise_id").alias("_new_id"))
     known = exercise_meta.select(F.col("exercise_id").alias("_known")).unionByName(
         regs.select(F.col("_new_id").alias("_known"))
     ).distinct()
     listed = manifest.filter(F.col("manifest") == "exercises").select(F.col("id").alias("_listed")).distinct()
-    links = catalog.link_simulations(requests, exercise_meta, files).groupBy("request_id").agg(
+    links = (links if links is not None else catalog.link_simulations(requests, exercise_meta, files)).groupBy("request_id").agg(
         F.count_if(F.col("outcome") == "moved").alias("_moved"),
         F.count_if(F.col("outcome") == "rejected").alias("_rejected"),
     )
@@ -68,7 +73,7 @@ def request_outcomes(requests: DataFrame, exercise_meta: DataFrame, manifest: Da
     )
 
 
-def new_metadata(requests: DataFrame, exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
+def new_metadata(requests: DataFrame, exercise_meta: DataFrame, files: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Metadata after registrations, patches, uploads, links and deletes."""
     base_cols = exercise_meta.columns
     registered = catalog.registered_metadata(requests).select(*base_cols)
@@ -100,7 +105,8 @@ def new_metadata(requests: DataFrame, exercise_meta: DataFrame, files: DataFrame
         ).alias("_docs")
     ).select("exercise_id", F.transform("_docs", lambda d: d["doc"]).alias("_new_docs"))
     sim_type = exercise_meta.schema["simulations"].dataType.elementType
-    moved = catalog.link_simulations(requests, meta, files).filter(F.col("outcome") == "moved").join(
+    links = links if links is not None else catalog.link_simulations(requests, meta, files)
+    moved = links.filter(F.col("outcome") == "moved").join(
         reqs.select("request_id", "received_at"), "request_id"
     )
     order = Window.partitionBy("exercise_id").orderBy("received_at", "request_id", "path_index")
@@ -151,9 +157,12 @@ def new_manifest(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     return both.select("state", F.row_number().over(rank).cast("int").alias("rank"), "exercise_id", "processed_at")
 
 
-def new_staging_manifest(requests: DataFrame, exercise_meta: DataFrame, manifest: DataFrame, files: DataFrame) -> DataFrame:
+def new_staging_manifest(
+    requests: DataFrame, exercise_meta: DataFrame, manifest: DataFrame, files: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
     """Staging entries left after linking (moved folders leave the staging manifest)."""
-    moved = catalog.link_simulations(requests, exercise_meta, files).filter(F.col("outcome") == "moved").select(
+    links = links if links is not None else catalog.link_simulations(requests, exercise_meta, files)
+    moved = links.filter(F.col("outcome") == "moved").select(
         F.element_at(F.split("path", "/", -1), -1).alias("_id")
     ).distinct()
     staging = manifest.filter(F.col("manifest") == "staging")
