@@ -619,3 +619,16 @@ def exercise_catalog_apply(spark: SparkSession, base: str, output_root: str | No
     )
     catalog_apply.request_outcomes(requests, meta, manifest, files, links).write.mode("overwrite").parquet(f"{root}/outcomes")
     return spark.read.parquet(f"{root}/outcomes")
+
+
+# ---------------------------------------------------------------- further track views
+
+
+def entity_track_length(spark: SparkSession, base: str) -> DataFrame:
+    """Distance each entity travelled per exercise (straight lines between its reports)."""
+    return analytics.entity_track_length(exercise_entity_states(spark, base))
+
+
+def radio_channel_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Transmitters, transmitter PDUs and signal bytes per exercise and frequency."""
+    return analytics.radio_channel_usage(dis.dis_radio_traffic(dis.dis_frames(dis_files(spark, base))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.dis import exercise_of_path
@@ -146,3 +146,58 @@ def capture_error_quarantine(dis_frames: DataFrame, proto_frames: DataFrame) ->
     dis = dis_frames.filter(F.col("error").isNotNull()).withColumn("format", F.lit("DIS")).select(*cols)
     proto = proto_frames.filter(F.col("error").isNotNull()).withColumn("format", F.lit("PROTO")).select(*cols)
     return dis.unionByName(proto)
+
+
+def entity_track_length(entity_states: DataFrame) -> DataFrame:
+    """Distance travelled (ECEF metres, straight lines between reports) per exercise and entity.
+
+    Reports are ordered by (file modification time, segment number with NULL
+    first, path, offset). The sum is computed in two levels so no window spans
+    an entity's whole history: steps inside each file come from a window per
+    (file, entity), and one summary row per (file, entity) carries the first and
+    last position; a window over those summaries adds the jump between
+    consecutive files.
+    """
+    key = ["exercise_id", *ENTITY_KEY]
+    in_file = Window.partitionBy(*key, "path").orderBy("offset")
+    prev = [F.lag(c).over(in_file) for c in ("x", "y", "z")]
+    step = F.sqrt(sum(((F.col(c) - p) * (F.col(c) - p) for c, p in zip(("x", "y", "z"), prev)), F.lit(0.0)))
+    steps = entity_states.select(*key, "path", "offset", "modification_time", "segment_no", "x", "y", "z", step.alias("_step"))
+    pos = F.struct("x", "y", "z")
+    files = steps.groupBy(*key, "path", "modification_time", "segment_no").agg(
+        F.count(F.lit(1)).alias("_reports"),
+        F.coalesce(F.sum("_step"), F.lit(0.0)).alias("_inside"),
+        F.min_by(pos, "offset").alias("_first"),
+        F.max_by(pos, "offset").alias("_last"),
+    )
+    across = Window.partitionBy(*key).orderBy(
+        F.col("modification_time"), F.coalesce(F.col("segment_no"), F.lit(-1)), F.col("path")
+    )
+    before = F.lag("_last").over(across)
+    jump = F.sqrt(
+        sum(((F.col("_first")[c] - before[c]) * (F.col("_first")[c] - before[c]) for c in ("x", "y", "z")), F.lit(0.0))
+    )
+    return (
+        files.select(*key, "_reports", "_inside", F.coalesce(jump, F.lit(0.0)).alias("_jump"))
+        .groupBy(*key)
+        .agg(F.sum("_reports").alias("reports"), (F.sum("_inside") + F.sum("_jump")).alias("track_metres"))
+    )
+
+
+def radio_channel_usage(radio: DataFrame) -> DataFrame:
+    """Per exercise and transmitter frequency: transmitting entities, transmitter PDUs and signal bytes.
+
+    Signal PDUs are attributed to the frequency their radio (entity, radio id)
+    last announced in the same file before them; signals of radios with no
+    announced frequency are grouped under a NULL frequency.
+    """
+    r = radio.withColumn("exercise_id", exercise_of_path(F.col("path")))
+    key = ["exercise_id", "path", "site", "app", "entity", "radio_id"]
+    by_radio = Window.partitionBy(*key).orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tuned = r.withColumn("_freq", F.last("frequency", ignorenulls=True).over(by_radio))
+    return tuned.groupBy("exercise_id", F.col("_freq").alias("frequency")).agg(
+        F.count_distinct(F.when(F.col("pdu_type") == 25, F.struct("site", "app", "entity"))).alias("transmitters"),
+        F.count_if(F.col("pdu_type") == 25).alias("transmitter_pdus"),
+        F.count_if(F.col("pdu_type") == 26).alias("signal_pdus"),
+        F.coalesce(F.sum(F.when(F.col("pdu_type") == 26, F.octet_length("data"))), F.lit(0)).cast("long").alias("signal_bytes"),
+    )
