@@ -40,8 +40,10 @@ def connection_walk(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     A connect at zero starts a new session unless it arrives within
     ``gap_seconds`` of the close that brought the count to zero.
     """
-    cc = dedupe_events(events.select("event_id", "collector", "client_ip", "kind", "arrived_at", "seq")).filter(
-        F.col("kind").isin("connect", "close")
+    cc = dedupe_events(
+        events.filter(F.col("kind").isin("connect", "close")).select(
+            "event_id", "collector", "client_ip", "kind", "arrived_at", "seq"
+        )
     )
     w = Window.partitionBy("collector").orderBy("seq", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -211,8 +213,10 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def reconnect_times(events: DataFrame) -> DataFrame:
     """Seconds from a client's pending disconnect to its next connect, per collector."""
-    cc = dedupe_events(events.select("event_id", "collector", "client_ip", "kind", "arrived_at", "seq")).filter(
-        F.col("kind").isin("connect", "close")
+    cc = dedupe_events(
+        events.filter(F.col("kind").isin("connect", "close")).select(
+            "event_id", "collector", "client_ip", "kind", "arrived_at", "seq"
+        )
     )
     w = Window.partitionBy("collector", "client_ip").orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, -1)
     last_close = F.last(F.when(F.col("kind") == "close", F.struct("seq", "arrived_at")), ignorenulls=True).over(w)
