@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.functions.numeric import round_places
+
 COMPONENTS = ["nginx", "airflow", "minio", "spark", "dremio"]
 ACCESS_LOG_CANDIDATES = ["proxy/access.log", "proxy/access_json.log"]
 LOOKBACK = "INTERVAL 7 DAYS"
@@ -30,11 +32,11 @@ def _ts(value) -> Column:
 
 
 def _ratio(part: Column, whole: Column, places: int) -> Column:
-    return F.coalesce(F.round(F.try_divide(100.0 * part, whole), places), F.lit(0.0))
+    return F.coalesce(round_places(F.try_divide(100.0 * part, whole), places), F.lit(0.0))
 
 
 def _mean(col: Column, places: int) -> Column:
-    return F.coalesce(F.round(F.avg(col), places), F.lit(0.0))
+    return F.coalesce(round_places(F.avg(col), places), F.lit(0.0))
 
 
 # ---------------------------------------------------------------- containers
@@ -85,8 +87,8 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
         *[
             F.struct(
                 F.lit(comp).alias("component"),
-                F.coalesce(F.round(F.col(f"m{i}._cpu"), 2), F.lit(0.0)).alias("cpu_usage"),
-                F.coalesce(F.round(F.col(f"m{i}._mem"), 3), F.lit(0.0)).alias("memory_usage"),
+                F.coalesce(round_places(F.col(f"m{i}._cpu"), 2), F.lit(0.0)).alias("cpu_usage"),
+                F.coalesce(round_places(F.col(f"m{i}._mem"), 3), F.lit(0.0)).alias("memory_usage"),
             )
             for i, comp in enumerate(components)
         ]
@@ -160,7 +162,7 @@ def access_log_kpis(service_logs: DataFrame, as_of, candidates: list[str] | None
         "file",
         "requests",
         _ratio(F.col("_ok"), F.col("requests"), 2).alias("response_success"),
-        F.coalesce(F.round("_mean", 4), F.lit(0.0)).alias("response_time"),
+        F.coalesce(round_places("_mean", 4), F.lit(0.0)).alias("response_time"),
         F.coalesce("_min", F.lit(0.0)).alias("min_response_time"),
         F.coalesce("_max", F.lit(0.0)).alias("max_response_time"),
     )
@@ -196,7 +198,7 @@ def workflow_run_kpis(workflow_runs: DataFrame, as_of, limit: int = 100) -> Data
     ).select(
         "total_runs",
         _ratio(F.col("_ok"), F.col("total_runs"), 2).alias("proexec_success"),
-        F.coalesce(F.round("_mean", 2), F.lit(0.0)).alias("proexec_time"),
+        F.coalesce(round_places("_mean", 2), F.lit(0.0)).alias("proexec_time"),
     )
 
 
@@ -222,7 +224,7 @@ def application_kpis(spark_apps: DataFrame, as_of) -> DataFrame:
     ).select(
         "total_apps",
         _ratio(F.col("_ok"), F.col("total_apps"), 2).alias("proexecjob_success"),
-        F.coalesce(F.round("_mean", 2), F.lit(0.0)).alias("proexec_job_time"),
+        F.coalesce(round_places("_mean", 2), F.lit(0.0)).alias("proexec_job_time"),
     )
 
 
@@ -244,7 +246,7 @@ def query_job_kpis(query_jobs: DataFrame, as_of, limit: int = 500) -> DataFrame:
         "total_jobs",
         _ratio(F.col("_ok"), F.col("total_jobs"), 2).alias("query_success"),
         "failed_jobs",
-        F.coalesce(F.round("_mean", 3), F.lit(0.0)).alias("query_time"),
+        F.coalesce(round_places("_mean", 3), F.lit(0.0)).alias("query_time"),
     )
 
 
@@ -266,8 +268,8 @@ def storage_usage(bucket_objects: DataFrame) -> DataFrame:
         F.sum(F.when(tier == "bronze", F.col("size"))).alias("_b"),
         F.sum(F.when(tier == "warehouse", F.col("size"))).alias("_w"),
     ).select(
-        F.coalesce(F.round(F.col("_b") / GIB, 6), F.lit(0.0)).alias("bronze_storage_used"),
-        F.coalesce(F.round(F.col("_w") / GIB, 6), F.lit(0.0)).alias("warehouse_storage_used"),
+        F.coalesce(round_places(F.col("_b") / GIB, 6), F.lit(0.0)).alias("bronze_storage_used"),
+        F.coalesce(round_places(F.col("_w") / GIB, 6), F.lit(0.0)).alias("warehouse_storage_used"),
     )
 
 
@@ -285,7 +287,7 @@ def storage_usage_sampled(bucket_objects: DataFrame, listed: int = 50, sampled:
     est = first.groupBy("tier").agg(
         F.avg(F.when(F.col("_n") <= sampled, F.col("size"))).alias("_mean"), F.count(F.lit(1)).alias("_listed")
     )
-    value = F.round(F.col("_mean") * F.col("_listed") / GIB, 6)
+    value = round_places(F.col("_mean") * F.col("_listed") / GIB, 6)
     return est.agg(
         F.max(F.when(F.col("tier") == "bronze", value)).alias("b"),
         F.max(F.when(F.col("tier") == "warehouse", value)).alias("w"),
@@ -320,10 +322,10 @@ def modelled_throughput(storage: DataFrame, service_logs: DataFrame, as_of) -> D
     alive = F.greatest(F.coalesce(F.col("alive"), F.lit(0)), F.lit(0))
     both = (cores > 0) & (alive > 0)
     return one.select(
-        F.when(g > 0, F.round(F.least(150.0 * g, F.lit(2000.0)) * factor, 2)).otherwise(0.0).alias("minio_read_speed"),
-        F.when(g > 0, F.round(F.least(75.0 * g, F.lit(1000.0)) * factor, 2)).otherwise(0.0).alias("minio_write_speed"),
-        F.when(both, F.round((cores * alive * 50).cast("double"), 2)).otherwise(0.0).alias("spark_read_speed"),
-        F.when(both, F.round((cores * alive * 25).cast("double"), 2)).otherwise(0.0).alias("spark_write_speed"),
+        F.when(g > 0, round_places(F.least(150.0 * g, F.lit(2000.0)) * factor, 2)).otherwise(0.0).alias("minio_read_speed"),
+        F.when(g > 0, round_places(F.least(75.0 * g, F.lit(1000.0)) * factor, 2)).otherwise(0.0).alias("minio_write_speed"),
+        F.when(both, round_places((cores * alive * 50).cast("double"), 2)).otherwise(0.0).alias("spark_read_speed"),
+        F.when(both, round_places((cores * alive * 25).cast("double"), 2)).otherwise(0.0).alias("spark_write_speed"),
     )
 
 
@@ -565,13 +567,13 @@ def rolling_kpis(workflow_runs: DataFrame, spark_apps: DataFrame, query_jobs: Da
         *[F.coalesce(F.sum(c).over(run), F.lit(0)).alias(c[2:]) for c in ["d_total", "d_ok", "d_dn", "d_ds"]],
     )
     scale = F.when(F.col("source") == "airflow", 60_000_000.0).otherwise(1000.0)
-    places_mean = F.when(F.col("source") == "dremio", F.round(F.col("ds") / F.col("dn") / scale, 3)).otherwise(
-        F.round(F.col("ds") / F.col("dn") / scale, 2)
+    places_mean = F.when(F.col("source") == "dremio", round_places(F.col("ds") / F.col("dn") / scale, 3)).otherwise(
+        round_places(F.col("ds") / F.col("dn") / scale, 2)
     )
     return sums.select(
         "tick",
         "source",
         F.col("total").cast("long").alias("total"),
-        F.when(F.col("total") > 0, F.round(100.0 * F.col("ok") / F.col("total"), 2)).otherwise(0.0).alias("success_rate"),
+        F.when(F.col("total") > 0, round_places(100.0 * F.col("ok") / F.col("total"), 2)).otherwise(0.0).alias("success_rate"),
         F.when(F.col("dn") > 0, places_mean).otherwise(0.0).alias("mean_duration"),
     )

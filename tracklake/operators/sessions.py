@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.functions.numeric import round_places
+
 SESSION_GAP_SECONDS = 10
 SEGMENT_SECONDS = 30
 SEQ_BUCKET = 1 << 16
@@ -195,7 +197,7 @@ def summarize_sessions(sessions: DataFrame, segments: DataFrame) -> DataFrame:
         "collector",
         "session_start",
         "session_end",
-        F.round(minutes, 2).alias("duration_minutes"),
+        round_places(minutes, 2).alias("duration_minutes"),
         F.coalesce("messages", zero).alias("messages"),
         F.coalesce("bytes", zero).alias("bytes"),
         F.col("connections").cast("long").alias("connections"),
@@ -265,7 +267,7 @@ def collector_counters(events: DataFrame, with_time: bool = False) -> DataFrame:
         "event_id", "collector", "kind", "arrived_at",
         F.lit(None).cast("long").alias("disconnect_count"),
         (F.col("upload_ms") / 1000.0).alias("upload_seconds"),
-        F.round(100.0 * ok / total, 2).alias("success_rate"),
+        round_places(100.0 * ok / total, 2).alias("success_rate"),
     )
     out = close_rows.unionByName(upload_rows)
     return out if with_time else out.drop("arrived_at")
@@ -305,7 +307,7 @@ def sender_rate(sent: DataFrame) -> DataFrame:
         "msg_id",
         "run_id",
         "packet_count",
-        F.when(elapsed > 0, F.round(F.col("packet_count") / elapsed, 2)).alias("msg_rate"),
+        F.when(elapsed > 0, round_places(F.col("packet_count") / elapsed, 2)).alias("msg_rate"),
         "encoding_ms",
         "size_bytes",
     )
