@@ -5,7 +5,8 @@ the file is the unit of parallelism: ``dis_frames`` walks each file on its
 headers' declared lengths inside a ``mapInArrow`` task and keeps
 ``(path, offset)`` as the row identity. The typed decoders then read the fields
 of one PDU type from the frames with NumPy record views; Spark filters frames by
-type and length before any Python runs.
+type and length before any Python runs. Track jobs use
+``entity_states_from_files``, which frames and decodes in the same Arrow pass.
 """
 
 from __future__ import annotations
