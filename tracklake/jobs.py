@@ -478,7 +478,7 @@ def save_warehouse_table(spark: SparkSession, base: str, processed_at=DEFAULT_PR
     warehouse.save_table(ordered, root, "dis_messages")
     warehouse.save_table(ordered, root, "dis_messages")
     warehouse.save_table(ordered.limit(0), root, "dis_messages")
-    return warehouse.read_saved(spark, root, "dis_messages").select(*rows.columns)
+    return warehouse.read_saved(spark, root, "dis_messages", schema=rows.schema).select(*rows.columns)
 
 
 def warehouse_sql(spark: SparkSession, base: str, query: str | None = None, warehouse_root: str | None = None) -> DataFrame:
@@ -561,9 +561,10 @@ def metrics_health_run(
     rows = health.health_rows(*_health_inputs(spark, base), as_of, experiment_id)
     health.store_metrics(spark, rows, root)
     stamp = F.timestamp_millis(F.unix_millis(_ts(as_of)))
-    return health.read_metrics(spark, root).filter(
+    written = health.read_metrics(spark, root).filter(
         (F.col("experiment_id") == experiment_id) & (F.col("collection_timestamp") == stamp)
     )
+    return warehouse.snapshot(spark, written, "health-run")
 
 
 def default_ticks(day: str = "2026-11-01") -> list[str]:
@@ -585,7 +586,7 @@ def upsert_metrics(
     staged = health.stage_ticks(spark, inputs, ticks, experiment_id, warehouse.fresh_location(spark, "health-ticks"))
     health.store_metrics(spark, staged, root)
     health.store_metrics(spark, health.health_rows(*inputs, ticks[-1], experiment_id), root)
-    return health.read_metrics(spark, root)
+    return warehouse.snapshot(spark, health.read_metrics(spark, root), "metrics-table")
 
 
 # ---------------------------------------------------------------- streaming

@@ -74,8 +74,14 @@ def store_metrics(spark: SparkSession, rows: DataFrame, warehouse_root: str) ->
     upsert(spark, keyed, warehouse_root, METRICS_TABLE, METRICS_KEY, METRICS_PARTITIONS)
 
 
+METRICS_SCHEMA = (
+    "experiment_id string, component string, collection_timestamp timestamp, metric_name string, "
+    "metric_value decimal(15,6), unit string, created_at timestamp, collection_date date"
+)
+
+
 def read_metrics(spark: SparkSession, warehouse_root: str) -> DataFrame | None:
-    table = read_saved(spark, warehouse_root, METRICS_TABLE)
+    table = read_saved(spark, warehouse_root, METRICS_TABLE, schema=METRICS_SCHEMA)
     return None if table is None else table.select(*METRICS_COLUMNS)
 
 

@@ -54,12 +54,18 @@ def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | No
     return True
 
 
-def read_saved(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
-    """A warehouse table as written (partition columns included), or None when absent."""
+def read_saved(
+    spark: SparkSession, root: str, name: str, columns: list[str] | None = None, schema=None
+) -> DataFrame | None:
+    """A warehouse table as written (partition columns included), or None when absent.
+
+    With ``schema`` the partition columns keep their declared types instead of
+    types inferred from folder names.
+    """
     path = table_path(root, name)
     if not _exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     return df.select(*columns) if columns else df
 
 
@@ -80,7 +86,7 @@ def upsert(
     """
     path = table_path(root, name)
     incoming = new_rows.withColumn("_rank", F.lit(1))
-    current = read_saved(spark, root, name)
+    current = read_saved(spark, root, name, schema=new_rows.schema)
     if current is not None:
         touched = new_rows.select(*partition_by).distinct()
         old = current.join(touched, partition_by, "left_semi").withColumn("_rank", F.lit(0))
@@ -91,7 +97,7 @@ def upsert(
     merged = both.withColumn("_n", F.row_number().over(pick)).filter("_n = 1").drop("_n", "_rank")
     staging = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(merged.schema).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -100,6 +106,13 @@ def upsert(
     )
 
 
+def snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back: a result that later writes cannot change."""
+    path = fresh_location(spark, f"{name}-snapshot")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
     """Temp views over the warehouse tables that exist under ``root``; returns their names."""
     out = []
