@@ -128,11 +128,12 @@ def test_rolling_kpis_match_direct_windows(spark, data_root):
     ticks = metrics.tick_grid(spark, "2026-11-01 00:00:00", "2026-11-03 00:00:00")
     first = metrics.first_tick_number("2026-11-01 00:00:00")
     got = {(r.tick, r.source): r for r in metrics.rolling_kpis(runs, apps, jobs, ticks, first).collect()}
+    every_run, every_job = runs.count() + 1, jobs.count() + 1
     for tick in ("2026-11-01 00:00:00", "2026-11-02 13:20:00", "2026-11-03 00:00:00"):
         t = dt.datetime.fromisoformat(tick)
-        w = metrics.workflow_run_kpis(runs, tick, limit=10**9).collect()[0]
+        w = metrics.workflow_run_kpis(runs, tick, limit=every_run).collect()[0]
         r = got[(t, "airflow")]
         assert (r.total, r.success_rate, r.mean_duration) == pytest.approx((w.total_runs, w.proexec_success, w.proexec_time))
-        q = metrics.query_job_kpis(jobs, tick, limit=10**9).collect()[0]
+        q = metrics.query_job_kpis(jobs, tick, limit=every_job).collect()[0]
         r = got[(t, "dremio")]
         assert (r.total, r.success_rate, r.mean_duration) == pytest.approx((q.total_jobs, q.query_success, q.query_time))
