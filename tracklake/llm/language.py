@@ -119,18 +119,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _table(counts: DataFrame, most: int, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """The most frequent items and their smoothed log frequencies in each language."""
-    keep = counts.groupBy("item").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
-    )
-    rows = keep.orderBy(F.desc("total"), "item").limit(most).select("item", "by_lang").toPandas()
+    names = [f"l{k}" for k in range(len(languages))]
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n"))).alias(c) for c, lang in zip(names, languages)]
+    rows = counts.groupBy("item").agg(F.sum("n").alias("total"), *by_language)
+    rows = rows.orderBy(F.desc("total"), "item").limit(most).fillna(0, names).select("item", *names).toPandas()
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    place = {lang: k for k, lang in enumerate(languages)}
-    seen = np.full((len(rows), len(languages)), 0.5)
-    for k, by_lang in enumerate(rows["by_lang"]):
-        for lang, n in dict(by_lang).items():
-            seen[k, place[lang]] += n
-    size = np.array([totals.get(lang, 0) for lang in languages]) + 0.5 * max(1, len(rows))
-    return {w: k for k, w in enumerate(rows["item"])}, np.log(seen / size).astype(np.float32)
+    size = np.array([totals[lang] for lang in languages]) + 0.5 * max(1, len(rows))
+    scores = np.log((rows[names].to_numpy(dtype=np.float64) + 0.5) / size).astype(np.float32)
+    return {w: k for k, w in enumerate(rows["item"])}, scores
 
 
 def fit(spark: SparkSession, docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:

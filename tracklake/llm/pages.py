@@ -3,8 +3,8 @@
 Pages of one host are merged into one tree: elements with the same path of tags and
 classes become one node. A node is important when its presentation (the tags
 below it) or its content differs from page to page; parts that all pages repeat
-alike are boilerplate. Importance is measured by entropy over the host's pages, a
-branch's as the average over its nodes. Branches of low importance, and those that the page itself
+alike are boilerplate. Importance is measured by entropy over the host's pages, and a
+branch is as important as its most important node. Branches of low importance, and those that the page itself
 declares as navigation, adverts, forms, comments and the like, are left out.
 """
 
@@ -26,7 +26,6 @@ from tracklake.sources.warehouse import snapshot
 
 LEAST_IMPORTANCE = 0.2
 LEAST_PAGES = 5
-DISCOUNT = 0.9
 _DEEPEST = 40
 
 #: Elements without content, elements whose content is no markup, and elements inside a line.
@@ -34,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe xmp noframes".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr script style noscript template iframe".split()
 )
 #: Elements, and words in class, id or role, that never belong to an article.
 NOISE = frozenset("head nav footer aside form button select script style noscript template iframe textarea svg menu dialog".split())
@@ -180,8 +179,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
     With m pages that have the node, presentation is worth the entropy, to the base m,
     of its variants, and content 1 less the mean entropy of its texts over the
-    pages. The node gets the larger, and a branch the mean over the node and all below it, weighted
-    by pages and discounted by depth. Pages with the same html count once.
+    pages. The node gets the larger, and a branch the largest of the node and all below
+    it. Pages with the same html count once.
     """
     raw = pages.filter("host <> '' and html is not null").select("host", "html").mapInArrow(
         _nodes, "host string, path array<long>, kind int, value long, page long"
@@ -197,16 +196,12 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     presentation = (size - F.col("shapes") / F.col("m")) / size
     content = F.coalesce(1 - F.col("texts") / size, F.lit(0.0))
     own = F.when(F.col("m") > 1, F.greatest(presentation, content)).otherwise(1.0)
-    depth = F.size("path") - 1 - F.col("at")
+    own_node = F.col("at") == F.size("path") - 1
     return (
         nodes.filter("m is not null")
-        .select("host", "m", "path", own.alias("own"), F.posexplode("path").alias("at", "node"))
-        .withColumn("weight", F.col("m") * F.pow(F.lit(DISCOUNT), depth))
+        .select("m", "path", "host", own.alias("own"), F.posexplode("path").alias("at", "node"))
         .groupBy("host", "node")
-        .agg(
-            F.max(F.when(depth == 0, F.col("m"))).alias("pages"),
-            (F.sum(F.col("own") * F.col("weight")) / F.sum("weight")).alias("importance"),
-        )
+        .agg(F.max(F.when(own_node, F.col("m"))).alias("pages"), F.max("own").alias("importance"))
     )
 
 
