@@ -22,8 +22,10 @@ from tracklake.plans import catalog_apply, health
 from tracklake.plans import ingest as ingest_plan
 from tracklake.sources import csv_logs, export, warehouse
 from tracklake.sources.tables import read_table, read_table_stream
+from tracklake.streaming import capture as capture_stream
 from tracklake.streaming import entities as entities_stream
 from tracklake.streaming import runner
+from tracklake.streaming import sessions as sessions_stream
 
 # Reproducible run time stamped on warehouse rows unless the caller passes one.
 DEFAULT_PROCESSED_AT = "2026-12-31 00:00:00"
@@ -603,6 +605,21 @@ def stream_entity_states(
     return runner.read_sink(spark, f"{root}/rows", stream.schema)
 
 
+def stream_session_summaries(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Run the live session stream over a finished event table until it is drained; the sessions' metadata records."""
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "session-stream")
+    return sessions_stream.session_summaries(spark, runner.finished_events(spark, base, root), root)
+
+
+def collector_stream_capture(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Run the live collectors over a finished event table until it is drained; one row per segment file written."""
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "collector-stream")
+    capture_stream.capture_sessions(spark, runner.finished_events(spark, base, root), root)
+    return capture_stream.segment_listing(spark, root)
+
+
 def exercise_catalog_apply(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
     """Replay catalog requests: write new metadata and manifests, return per-request outcomes."""
     root = output_root or warehouse.fresh_location(spark, "catalog")

@@ -133,11 +133,10 @@ def window_start(ts: Column, seconds: int = SEGMENT_SECONDS) -> Column:
 
 
 def messages_of(events: DataFrame) -> DataFrame:
-    """De-duplicated ``message`` events with payload size (the bytes stay behind)."""
+    """De-duplicated ``message`` events with payload size (the bytes stay behind); a ``size`` column is used as it is."""
+    size = F.col("size") if "size" in events.columns else F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
     return dedupe_events(
-        events.filter(F.col("kind") == "message").select(
-            "event_id", "collector", "arrived_at", "seq", F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long").alias("size")
-        )
+        events.filter(F.col("kind") == "message").select("event_id", "collector", "arrived_at", "seq", size.alias("size"))
     )
 
 

@@ -1,15 +1,9 @@
-"""Live collectors as streaming jobs: raw message store, then segment files per closed session.
+"""Live collectors writing capture files: one file per session and 30-second segment.
 
-Two checkpointed queries over the collector event stream:
-
-1. ``store_messages``: de-duplicated ``message`` events (with their payload
-   bytes) are appended to a staged Parquet table partitioned by collector.
-2. ``write_closed_sessions``: the stateful session walk emits each closed
-   session; a ``foreachBatch`` step assigns the session's staged messages to
-   its 30-second segments (bucketed range join on ``seq``), writes one
-   segment file per (session, segment) from executors (payloads concatenated
-   in ``seq`` order), one ``session-metadata.json`` per session, and appends
-   the sessions to the staging manifest.
+Messages are appended to a store with their bytes. When the session walk closes
+sessions, a ``foreachBatch`` step joins these to their messages, writes one segment file per
+(session, segment) and one ``session-metadata.json`` per session from executors, and appends
+the sessions to the staging manifest.
 
 File names derive from the session (folder) and segment number, and every
 batch writes its listing and manifest rows under its batch id, so replaying a
@@ -24,52 +18,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.sessions import SEGMENT_SECONDS, assign_to_sessions, window_start
-from tracklake.streaming.runner import run_available
-from tracklake.streaming.sessions import session_summaries
+from tracklake.operators.sessions import assign_to_sessions, capture_segments, dedupe_events, summarize_sessions, window_start
+from tracklake.sources.filesystem import open_output, resolve
+from tracklake.streaming.runner import dropped_rows
+from tracklake.streaming.sessions import DELAY, closed_sessions, store_messages, stored_messages
 
 LISTING_DDL = "collector string, session_start timestamp, segment_no int, path string, messages bigint, bytes bigint"
-MESSAGE_COLUMNS = ["event_id", "collector", "arrived_at", "seq", "payload"]
-
-
-def store_messages(events: DataFrame, store: str, checkpoint: str, delay: str = "10 minutes") -> None:
-    """Append de-duplicated messages with their bytes to the staged message store."""
-    msgs = events.filter(F.col("kind") == "message").select(*MESSAGE_COLUMNS)
-    unique = msgs.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-    query = (
-        unique.writeStream.format("parquet")
-        .option("path", store)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("collector")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+MANIFEST_DDL = "id string, origin string, path string, created_at timestamp, collector string"
 
 
 def _segment_writer(out_root: str):
     def write(table: pa.Table) -> pa.Table:
         import pyarrow.compute as pc
-        import pyarrow.fs as pafs
 
         table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
-        rel = table.column("file")[0].as_py()
-        payload = b"".join(b or b"" for b in table.column("payload").to_pylist())
-        target = f"{out_root}/{rel}"
-        fs, inner = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
-        fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(inner) as out:
-            out.write(payload)
-        return pa.table(
-            {
-                "collector": [table.column("collector")[0].as_py()],
-                "session_start": pa.array([table.column("session_start")[0].as_py()], type=pa.timestamp("us", tz="UTC")),
-                "segment_no": pa.array([table.column("segment_no")[0].as_py()], type=pa.int32()),
-                "path": [rel],
-                "messages": [table.num_rows],
-                "bytes": [len(payload)],
-            }
-        )
+        first = table.slice(0, 1)
+        size = 0
+        with open_output(f"{out_root}/{first.column('path')[0].as_py()}") as out:
+            for payload in table.column("payload"):
+                size += out.write(payload.as_py() or b"")
+        counts = pa.table({"messages": [table.num_rows], "bytes": [size]})
+        names = ["collector", "session_start", "segment_no", "path"]
+        return pa.table([*[first.column(n) for n in names], *counts.columns], names=[*names, "messages", "bytes"])
+
+    return write
+
+
+def _metadata_writer(out_root: str):
+    def write(table: pa.Table) -> pa.Table:
+        path = table.column("path")[0].as_py()
+        with open_output(f"{out_root}/{path}") as out:
+            out.write(json.dumps(json.loads(table.column("json")[0].as_py()), ensure_ascii=False, indent=2).encode())
+        return table.select(["path"])
 
     return write
 
@@ -78,43 +58,37 @@ def write_session_batch(spark: SparkSession, sessions: DataFrame, batch_id: int,
     """Segment files, metadata files, listing and manifest rows of one batch of closed sessions."""
     if sessions.isEmpty():
         return
-    sessions = sessions.cache()
-    staged = spark.read.parquet(store)
-    spans = sessions.select(
-        "collector",
-        F.col("session_start"),
-        F.col("first_seq"),
-        F.col("last_seq"),
-        F.col("session_start").alias("_start"),
-        F.lit(0).alias("session_no"),
-        "parent_folder",
-        "child_folder",
-        "windows",
+    sessions = sessions.persist()
+    messages = stored_messages(spark, store, sessions)
+    segments = capture_segments(messages, sessions)
+    summaries = summarize_sessions(sessions, segments).withColumn(
+        "folder", F.concat_ws("/", F.lit("staging"), "parent_folder", "child_folder")
+    )
+    key = ["collector", "session_no", "window_start"]
+    rows = assign_to_sessions(dedupe_events(messages).select("collector", "seq", "arrived_at", "payload"), sessions)
+    named = segments.select(*key, "segment_no").join(
+        sessions.select("collector", "session_no", "session_start").join(
+            summaries.select("collector", "session_start", "folder", "segment_names"), ["collector", "session_start"]
+        ).drop("session_start"),
+        ["collector", "session_no"],
     )
-    msgs = assign_to_sessions(staged.select("collector", "seq", "arrived_at", "payload"), spans.drop("_start"))
-    folder = F.concat(F.lit("staging/"), F.col("parent_folder"), F.lit("/"), F.col("child_folder"))
-    seg = F.array_position(F.col("windows"), F.unix_micros(window_start(F.col("arrived_at"), SEGMENT_SECONDS))).cast("int")
-    name = F.when(
-        F.col("collector").contains("dis"), F.concat(F.lit("session-pdus_"), seg.cast("string"), F.lit(".bin"))
-    ).otherwise(F.concat(F.lit("session-proto_"), seg.cast("string"), F.lit(".pb")))
-    rows = msgs.join(
-        sessions.select("collector", "session_start", "parent_folder", "child_folder", "windows"),
-        ["collector", "session_start"],
-    ).select("collector", "session_start", "seq", "payload", seg.alias("segment_no"), F.concat(folder, F.lit("/"), name).alias("file"))
-    listing = rows.groupBy("collector", "session_start", "segment_no").applyInArrow(_segment_writer(out_root), LISTING_DDL)
+    files = (
+        rows.withColumn("window_start", window_start(F.col("arrived_at")))
+        .join(named, key)
+        .withColumn("path", F.concat("folder", F.lit("/"), F.element_at("segment_names", F.col("segment_no"))))
+        .select("collector", "session_start", "segment_no", "path", "seq", "payload")
+    )
+    listing = files.groupBy("path").applyInArrow(_segment_writer(out_root), LISTING_DDL)
     listing.write.mode("overwrite").parquet(f"{out_root}/_listing/batch={batch_id}")
-    meta = sessions.select(
-        F.concat(F.lit("staging/"), F.col("parent_folder"), F.lit("/"), F.col("child_folder"), F.lit("/session-metadata.json")).alias("file"),
-        F.to_json(
-            F.struct("collector", "session_start", "session_end", "duration_minutes", "messages", "bytes", "connections",
-                     "sources", "parent_folder", "child_folder", "segment_names")
-        ).alias("json"),
+    metadata = summaries.select(
+        F.concat("folder", F.lit("/session-metadata.json")).alias("path"),
+        F.to_json(F.struct(*[c for c in summaries.columns if c != "folder"])).alias("json"),
     )
-    meta.groupBy("file").applyInArrow(_json_writer(out_root), "file string").write.format("noop").mode("overwrite").save()
-    manifest = sessions.select(
+    metadata.groupBy("path").applyInArrow(_metadata_writer(out_root), "path string").write.format("noop").mode("overwrite").save()
+    manifest = summaries.select(
         F.col("parent_folder").alias("id"),
         F.element_at("sources", 1).alias("origin"),
-        F.concat(F.lit("staging/"), F.col("parent_folder"), F.lit("/"), F.col("child_folder")).alias("path"),
+        F.col("folder").alias("path"),
         F.col("session_end").alias("created_at"),
         "collector",
     )
@@ -122,44 +96,32 @@ def write_session_batch(spark: SparkSession, sessions: DataFrame, batch_id: int,
     sessions.unpersist()
 
 
-def _json_writer(out_root: str):
-    def write(table: pa.Table) -> pa.Table:
-        import pyarrow.fs as pafs
-
-        rel = table.column("file")[0].as_py()
-        body = json.loads(table.column("json")[0].as_py())
-        target = f"{out_root}/{rel}"
-        fs, inner = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
-        fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(inner) as out:
-            out.write(json.dumps(body, ensure_ascii=False, indent=2).encode("utf-8"))
-        return pa.table({"file": [rel]})
-
-    return write
-
+def capture_sessions(spark: SparkSession, events: DataFrame, root: str, delay: str = DELAY) -> int:
+    """Process all events available now and write the files of every session that ends.
 
-def write_closed_sessions(spark: SparkSession, events: DataFrame, store: str, out_root: str, checkpoint: str, delay: str = "10 minutes") -> None:
-    """Run the session walk and write every closed session's files (foreachBatch)."""
-    summaries = session_summaries(events, delay)
+    Everything is kept under ``root``: files in ``files``, the message store and the checkpoints. A
+    later call goes on from there. Messages are stored before sessions close.
+    Returns how many late rows the watermark dropped.
+    """
+    root = resolve(spark, root)
+    store, out_root = f"{root}/messages", f"{root}/files"
+    store_messages(events, store, f"{root}/checkpoint-messages", payload=True)
     query = (
-        summaries.writeStream.foreachBatch(lambda df, batch_id: write_session_batch(spark, df, batch_id, store, out_root))
-        .option("checkpointLocation", checkpoint)
+        closed_sessions(events, delay)
+        .writeStream.foreachBatch(lambda df, batch_id: write_session_batch(spark, df, batch_id, store, out_root))
+        .option("checkpointLocation", f"{root}/checkpoint-sessions")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return dropped_rows(query)
 
 
-def segment_listing(spark: SparkSession, out_root: str) -> DataFrame:
+def segment_listing(spark: SparkSession, root: str) -> DataFrame:
     """One row per written segment file (latest write of each batch)."""
-    return spark.read.schema(LISTING_DDL + ", batch int").parquet(f"{out_root}/_listing").drop("batch")
+    return spark.read.schema(LISTING_DDL + ", batch int").parquet(f"{root}/files/_listing").drop("batch")
 
 
-def staging_entries(spark: SparkSession, out_root: str) -> DataFrame:
+def staging_entries(spark: SparkSession, root: str) -> DataFrame:
     """Staging manifest entries appended by the closed sessions."""
-    return spark.read.schema("id string, origin string, path string, created_at timestamp, collector string, batch int").parquet(
-        f"{out_root}/_manifest"
-    )
-
-
-__all__ = ["store_messages", "write_closed_sessions", "segment_listing", "staging_entries", "run_available"]
+    return spark.read.schema(MANIFEST_DDL + ", batch int").parquet(f"{root}/files/_manifest").drop("batch")
