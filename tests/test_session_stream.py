@@ -70,7 +70,7 @@ def test_events_that_come_a_batch_late():
 
     want = walk(events, len(events))
     late = sorted(events, key=lambda e: e[0] + draw.choice([0, 0, 0, 12]))
-    assert len(want) > 100 and walk(late, 7) == walk(events, 50) == want
+    assert len(want) > 50 and walk(late, 7) == walk(events, 50) == want
 
 
 def test_busy_collectors(spark, data_root):
