@@ -88,16 +88,6 @@ def slices_to_binary(
     return arr
 
 
-def int_array(values: np.ndarray, arrow_type: pa.DataType, valid: np.ndarray | None = None) -> pa.Array:
-    """Arrow array from a NumPy vector with an optional validity mask."""
-    mask = None if valid is None else ~np.asarray(valid, dtype=bool)
-    return pa.array(values, type=arrow_type, mask=mask)
-
-
-def take_columns(batch: pa.RecordBatch, names: list[str], index: np.ndarray) -> list[pa.Array]:
-    """Columns ``names`` of ``batch`` repeated per output row (``index`` = source row)."""
-    idx = pa.array(index, type=pa.int64())
-    return [batch.column(name).take(idx) for name in names]
 
 
 def emit(arrays: list[pa.Array], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -108,10 +98,3 @@ def emit(arrays: list[pa.Array], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         return
     for start in range(0, batch.num_rows, OUTPUT_ROWS):
         yield batch.slice(start, OUTPUT_ROWS)
-
-
-def concat_or_empty(parts: Iterable[np.ndarray], dtype) -> np.ndarray:
-    parts = list(parts)
-    if not parts:
-        return np.zeros(0, dtype=dtype)
-    return np.concatenate(parts).astype(dtype, copy=False)

@@ -456,12 +456,15 @@ def ingest_exercises(spark: SparkSession, base: str, processed_at=DEFAULT_PROCES
 
 
 def process_ready_exercise(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, warehouse_root: str | None = None) -> DataFrame:
-    """The scheduled ingest: only the last ready exercise; fails when none is ready."""
-    manifest = _read(spark, base, "manifest_entries")
+    """The scheduled ingest: only the last ready exercise; fails when none is ready.
+
+    Given the same ``warehouse_root``, the next run goes on with the next exercise.
+    """
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    manifest = ingest_plan.current_manifest(spark, _read(spark, base, "manifest_entries"), root)
     meta = _read(spark, base, "exercise_meta")
     if catalog.ready_exercises(manifest, meta).filter("selected").isEmpty():
         raise RuntimeError("no exercise is ready: every created exercise needs a document and a simulation")
-    root = _warehouse(spark, warehouse_root, "warehouse")
     outcome = ingest_plan.ingest(
         spark, manifest, meta, _read(spark, base, "capture_files"), _read(spark, base, "document_files"),
         root, _ts(processed_at), only_selected=True,

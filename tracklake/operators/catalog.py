@@ -42,7 +42,7 @@ def validation_error(action: Column, origin: Column, simulation_type: Column, de
         F.when(_given(origin) & ~origin.isin(VALID_ORIGINS), F.lit("invalid_origin"))
         .when(_given(simulation_type) & ~simulation_type.isin(VALID_SIMULATION_TYPES), F.lit("invalid_simulation_type"))
         .when(
-            (action == "create") & _given(short) & ~short.rlike("^[A-Za-z0-9]+$"),
+            (action == "create") & _given(short) & short.rlike("[^A-Za-z0-9]"),
             F.lit("invalid_short_description"),
         )
     )
@@ -352,6 +352,24 @@ def ready_exercises(manifest: DataFrame, exercise_meta: DataFrame) -> DataFrame:
     return ready.select("exercise_id", "position", (F.row_number().over(last) == 1).alias("selected"))
 
 
+def advance_manifest(manifest: DataFrame, moved: DataFrame, processed_at: Column) -> DataFrame:
+    """All manifest entries, with the created entries of ``moved`` ids at the end of processed, one for each id."""
+    ids = moved.select(F.col("exercise_id").alias("id")).distinct().withColumn("_moved", F.lit(True))
+    end = manifest.filter("manifest = 'exercises'").agg(F.max("position")).first()[0] or 0
+    first = Window.partitionBy("manifest", "state", "id").orderBy("position", "entry_id")
+    leaves = F.coalesce(F.col("_moved") & (F.col("manifest") == "exercises") & (F.col("state") == "created"), F.lit(False))
+    return (
+        manifest.join(ids, "id", "left")
+        .withColumn("_leaves", leaves)
+        .withColumn("_nth", F.row_number().over(first))
+        .filter("not _leaves or _nth = 1")
+        .withColumn("position", F.when(F.col("_leaves"), F.col("position") + end + 1).otherwise(F.col("position")))
+        .withColumn("state", F.when(F.col("_leaves"), "processed").otherwise(F.col("state")))
+        .withColumn("processed_at", F.when(F.col("_leaves"), processed_at.cast("timestamp")).otherwise(F.col("processed_at")))
+        .select(*manifest.columns)
+    )
+
+
 def mark_processed(manifest: DataFrame, moved: DataFrame, processed_at: Column) -> DataFrame:
     """Exercise manifest after moving ``moved`` ids from created to the end of processed."""
     entries = manifest.filter(F.col("manifest") == "exercises")

@@ -99,14 +99,21 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
 # ---------------------------------------------------------------- access log
 
 
+def _trimmed(line: Column) -> Column:
+    return F.regexp_replace(line, r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$", "")
+
+
 def parse_access_log(service_logs: DataFrame) -> DataFrame:
     """Status code and response time of every access-log line (JSON or text)."""
     lines = service_logs.filter(F.col("source") == "access")
-    line = F.regexp_replace(F.col("line"), r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$", "")
+    line = _trimmed(F.col("line"))
     braces = line.startswith("{") & line.endswith("}")
     v = F.when(braces, F.try_parse_json(line))
-    status_v = F.try_variant_get(v, "$.status", "variant")
-    time_v = F.try_variant_get(v, "$.response_time", "variant")
+    # a variant can't hold a repeated key; of these lines the last value counts
+    repeated = braces & v.isNull() & F.get_json_object(line, "$").isNotNull()
+    last = F.when(repeated, F.from_json(line, "status variant, response_time variant"))
+    status_v = F.coalesce(F.try_variant_get(v, "$.status", "variant"), last["status"])
+    time_v = F.coalesce(F.try_variant_get(v, "$.response_time", "variant"), last["response_time"])
     status_type = F.schema_of_variant(status_v)
     time_type = F.schema_of_variant(time_v)
     integer_types = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -117,7 +124,7 @@ def parse_access_log(service_logs: DataFrame) -> DataFrame:
     )
     text_status = F.regexp_extract(line, r'" ([0-9]{3}) ', 1)
     text_time = F.regexp_extract(line, r"([0-9]+\.[0-9]+)$", 1)
-    parsed_json = braces & v.isNotNull()
+    parsed_json = braces & (v.isNotNull() | repeated)
     blank = line == ""
     return lines.select(
         "line_id",
@@ -140,15 +147,15 @@ def access_log_kpis(service_logs: DataFrame, as_of, candidates: list[str] | None
     """Success rate and response times over the last ``tail`` lines of the first active log."""
     candidates = candidates or ACCESS_LOG_CANDIDATES
     t = _ts(as_of)
-    parsed = parse_access_log(service_logs.filter(F.col("file").isin(candidates) & (F.col("captured_at") <= t)))
+    lines = service_logs.filter((F.col("source") == "access") & F.col("file").isin(candidates) & (F.col("captured_at") <= t))
     rank = F.array_position(F.array(*[F.lit(c) for c in candidates]), F.col("file"))
     chosen = (
-        parsed.filter(~F.col("is_blank"))
+        lines.filter(_trimmed(F.col("line")) != "")
         .groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(rank).limit(1).select("file")
     )
-    last_lines = parsed.join(F.broadcast(chosen), "file").orderBy(F.col("line_no").desc(), F.col("line_id").desc()).limit(tail)
-    kept = last_lines.filter(~F.col("is_blank"))
+    last_lines = lines.join(F.broadcast(chosen), "file").orderBy(F.col("line_no").desc(), F.col("line_id").desc()).limit(tail)
+    kept = parse_access_log(last_lines).filter(~F.col("is_blank"))
     good_time = F.when((F.col("response_time") > 0) & (F.col("response_time") < 60), F.col("response_time"))
     stats = kept.agg(
         F.first("file", ignorenulls=True).alias("file"),

@@ -50,6 +50,26 @@ def _decoded_captures(spark: SparkSession, meta: DataFrame, capture_files: DataF
     return found, dis_rows, pb_rows
 
 
+def _manifest_versions(spark: SparkSession, warehouse_root: str) -> tuple[str, list[int]]:
+    """The manifest's folder and the numbers of its completely written versions."""
+    folder = f"{warehouse_root.rstrip('/')}/manifest_entries"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/v*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return folder, sorted(int(f.getPath().getParent().getName()[1:]) for f in found or [])
+
+
+def current_manifest(spark: SparkSession, original: DataFrame, warehouse_root: str) -> DataFrame:
+    """The manifest as the last ingest into this warehouse left it; ``original`` before the first one."""
+    folder, versions = _manifest_versions(spark, warehouse_root)
+    return spark.read.schema(original.schema).parquet(f"{folder}/v{versions[-1]}") if versions else original
+
+
+def save_manifest(spark: SparkSession, manifest: DataFrame, warehouse_root: str) -> None:
+    """Write the next version; a version counts once it is complete, so a crash leaves the last one in force."""
+    folder, versions = _manifest_versions(spark, warehouse_root)
+    manifest.write.mode("overwrite").parquet(f"{folder}/v{versions[-1] + 1 if versions else 1}")
+
+
 def ingest(
     spark: SparkSession,
     manifest: DataFrame,
@@ -112,6 +132,7 @@ def ingest(
         rows = staged.join(done, "exercise_id", "left_semi")
         save_table(rows.select(*[c for c in staged.columns if c != "exercise_id"], "exercise_id"), warehouse_root, name)
 
+    save_manifest(spark, catalog.advance_manifest(manifest, done, processed_at), warehouse_root)
     new_manifest = catalog.mark_processed(manifest, done, processed_at)
     new_manifest.write.mode("overwrite").parquet(f"{warehouse_root.rstrip('/')}/exercise_manifest")
     return outcome
