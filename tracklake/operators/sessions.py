@@ -435,8 +435,9 @@ def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
     """Sent, received, lost and surplus messages per sender run.
 
     Sent rows are keyed by (entity, DIS timestamp, x, y, z) or (context,
-    client id); received payloads are decoded to the same keys. Both sides are
-    reduced to distinct keys before the equi-join on the key.
+    client id); received payloads are decoded to the same keys. Events are counted
+    per key before they meet the runs' distinct keys, so runs that share keys don't
+    multiply events.
     """
     from tracklake.operators.proto import decode_proto_frames
 
@@ -461,15 +462,11 @@ def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("sent"), F.count_if(~has_key).alias("unkeyed")
         )
         keys = rows.filter(has_key).select("run_id", *[F.col(k).cast(received.schema[k].dataType).alias(k) for k in key]).distinct()
-        matched = keys.join(received, key, "left")
-        per_run = matched.groupBy("run_id").agg(
-            F.count_distinct("event_id").alias("received"),
-            F.countDistinct(*key).alias("_keys"),
+        hits = received.groupBy(*key).agg(F.count(F.lit(1)).alias("_hits"))
+        per_run = keys.join(hits, key, "left").groupBy("run_id").agg(
+            F.sum("_hits").alias("received"), F.count(F.lit(1)).alias("_keys"), F.count_if(F.col("_hits").isNull()).alias("lost")
         )
-        lost = matched.groupBy("run_id", *key).agg(F.count("event_id").alias("_hits")).groupBy("run_id").agg(
-            F.count_if(F.col("_hits") == 0).alias("lost")
-        )
-        out = counts.join(per_run, "run_id", "left").join(lost, "run_id", "left")
+        out = counts.join(per_run, "run_id", "left")
         zero = F.lit(0).cast("long")
         keys_n = F.coalesce("_keys", zero)
         lost_n = F.coalesce("lost", zero)
