@@ -71,7 +71,7 @@ def read_record(record: bytes) -> dict:
     return {
         "page_id": int(page) if page else None, "payload_bytes": size, "payload_digest": digest,
         "record_type": kind, "refers_to": int(other) if other else None,
-    }
+    }
 
 
 def write_package(out: BinaryIO, records: Iterator[tuple[int | None, bytes]], most_bytes: int = PACKAGE_BYTES) -> int:

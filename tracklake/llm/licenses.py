@@ -92,7 +92,7 @@ class TemplateJoin:
                     if t in tried or len(tokens) < need:
                         continue
                     tried.add(t)
-                    if 1 + min(len(own) - at, len(tokens) - place) - 1 < need:
+                    if min(len(own) - at, len(tokens) - place) < need:
                         continue
                     common = len(set(own).intersection(tokens))
                     if common >= need:

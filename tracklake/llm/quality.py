@@ -94,7 +94,7 @@ class PassageModel:
         return {
             "encode": x.T @ d_h, "encode_bias": d_h.sum(axis=0), "tanh": h.T @ d_t, "gate": h.T @ d_g,
             "attend": (t * g).T @ d_s, "out": f["z"].T @ d_logit, "out_bias": d_logit.sum(keepdims=True),
-        }
+        }
 
     def fit(self, bags: list[np.ndarray], y: np.ndarray, steps: int = STEPS, seed: int = 7) -> PassageModel:
         """Adam on random batches of documents; ``bags`` holds each document's ``passage_counts``."""
