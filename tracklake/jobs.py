@@ -623,23 +623,46 @@ def collector_stream_capture(spark: SparkSession, base: str, output_root: str |
     return capture_stream.segment_listing(spark, root)
 
 
-def exercise_catalog_apply(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
-    """Replay catalog requests: write new metadata and manifests, return per-request outcomes."""
-    root = output_root or warehouse.fresh_location(spark, "catalog")
-    requests = _read(spark, base, "exercise_requests")
+def _replayed_requests(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Catalog requests with their exercise's state on arrival, and the outcome of every linked path; both written under ``root``."""
     meta = _read(spark, base, "exercise_meta")
-    manifest = _read(spark, base, "manifest_entries")
+    replayed = _written(spark, catalog_apply.timeline(_read(spark, base, "exercise_requests"), meta), f"{root}/requests")
     files = _read(spark, base, "capture_files").select("path")
-    link_rows = catalog.link_simulations(requests, meta, files)
-    link_rows.write.mode("overwrite").parquet(f"{root}/link_outcomes")
-    links = spark.read.schema(link_rows.schema).parquet(f"{root}/link_outcomes")
-    catalog_apply.new_metadata(requests, meta, files, links).write.mode("overwrite").parquet(f"{root}/exercise_meta")
-    catalog_apply.new_manifest(requests, manifest).write.mode("overwrite").parquet(f"{root}/exercise_manifest")
-    catalog_apply.new_staging_manifest(requests, meta, manifest, files, links).write.mode("overwrite").parquet(
-        f"{root}/staging_manifest"
-    )
-    catalog_apply.request_outcomes(requests, meta, manifest, files, links).write.mode("overwrite").parquet(f"{root}/outcomes")
-    return spark.read.parquet(f"{root}/outcomes")
+    return replayed, _written(spark, catalog_apply.links_of(replayed, meta, files), f"{root}/links")
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def exercise_catalog_apply(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Replay catalog requests in order: every request's status, and why it was refused.
+
+    The new metadata, manifests, file listing and refused requests are written under ``output_root``.
+    """
+    root = output_root or warehouse.fresh_location(spark, "catalog")
+    replayed, links = _replayed_requests(spark, base, root)
+    captures, papers = (_read(spark, base, t).select("path", "length") for t in ("capture_files", "document_files"))
+    _written(spark, catalog_apply.new_metadata(replayed, links, _read(spark, base, "exercise_meta")), f"{root}/exercise_meta")
+    _written(spark, catalog_apply.new_manifests(replayed, links, _read(spark, base, "manifest_entries")), f"{root}/manifests")
+    _written(spark, catalog_apply.stored_files(replayed, links, captures, papers), f"{root}/stored_files")
+    outcomes = _written(spark, catalog_apply.request_outcomes(replayed, links), f"{root}/outcomes")
+    _written(spark, outcomes.filter("reason is not null"), f"{root}/refused")
+    return outcomes
+
+
+def catalog_manifests_after_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The exercise and staging manifests once every catalog request has been applied."""
+    replayed, links = _replayed_requests(spark, base, warehouse.fresh_location(spark, "catalog"))
+    return catalog_apply.new_manifests(replayed, links, _read(spark, base, "manifest_entries"))
+
+
+def stored_files_after_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The object store's listing once every catalog request has been applied."""
+    replayed, links = _replayed_requests(spark, base, warehouse.fresh_location(spark, "catalog"))
+    captures, papers = (_read(spark, base, t).select("path", "length") for t in ("capture_files", "document_files"))
+    return catalog_apply.stored_files(replayed, links, captures, papers)
 
 
 # ---------------------------------------------------------------- further track views

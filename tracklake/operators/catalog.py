@@ -151,7 +151,7 @@ def catalog_snapshot(manifest: DataFrame, exercise_meta: DataFrame) -> DataFrame
     )
 
 
-def _ids_between(path: Column, marker: str) -> Column:
+def ids_between(path: Column, marker: str) -> Column:
     """Candidate exercise ids of ``exercises/<id><marker>...`` keys (ids may hold ``/``)."""
     rest = F.substring(path, len("exercises/") + 1, 1 << 30)
     parts = F.split(rest, marker, -1)
@@ -165,11 +165,11 @@ def exercise_overview(manifest: DataFrame, exercise_meta: DataFrame, document_fi
         F.max(F.col("state") == "processed").alias("processed")
     )
     docs = (
-        document_files.select(F.explode(_ids_between(F.col("path"), "/documents/")).alias("exercise_id"))
+        document_files.select(F.explode(ids_between(F.col("path"), "/documents/")).alias("exercise_id"))
         .groupBy("exercise_id").agg(F.count(F.lit(1)).alias("document_count"))
     )
     sims = (
-        capture_files.select("path", F.explode(_ids_between(F.col("path"), "/simulations/")).alias("exercise_id"))
+        capture_files.select("path", F.explode(ids_between(F.col("path"), "/simulations/")).alias("exercise_id"))
         .select(
             "exercise_id",
             F.split(
@@ -245,7 +245,7 @@ def delete_exercises(requests: DataFrame, manifest: DataFrame) -> DataFrame:
 def remove_exercise_files(files: DataFrame, requests: DataFrame) -> DataFrame:
     """File listing without the keys under ``exercises/<id>/`` of deleted ids."""
     gone = deleted_ids(requests).select(F.col("exercise_id").alias("_gone"))
-    keyed = files.withColumn("_cands", _ids_between(F.col("path"), "/"))
+    keyed = files.withColumn("_cands", ids_between(F.col("path"), "/"))
     hit = keyed.select("path", F.explode("_cands").alias("_gone")).join(gone, "_gone").select("path").distinct()
     return files.join(hit, "path", "left_anti")
 
@@ -266,79 +266,88 @@ def attach_documents(requests: DataFrame, exercise_meta: DataFrame) -> DataFrame
     )
 
 
+def staged_folder(path: Column) -> Column:
+    """Full key of a requested staging folder, named with or without ``staging/``."""
+    return F.when(path.startswith("staging"), path).otherwise(F.concat(F.lit("staging/"), path))
+
+
 def link_simulations(requests: DataFrame, exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
-    """Outcome of every staged path named by link requests.
+    """Outcome of every staged path named by link requests against the exercises in ``exercise_meta``."""
+    known = exercise_meta.select("exercise_id").distinct().withColumn("known", F.lit(True))
+    links = (
+        unique_requests(requests).filter(F.col("action") == "link_simulations")
+        .join(known, "exercise_id", "left")
+        .withColumn("known", F.col("known").isNotNull())
+        .withColumn("life", F.lit(0).cast("long"))
+    )
+    return link_outcomes(links, exercise_meta, files).select(*LINK_COLUMNS)
+
+
+LINK_COLUMNS = ["request_id", "path_index", "exercise_id", "path", "outcome", "new_path", "files_moved"]
+
 
-    Paths are grouped by their staging folder: within a folder, in request
-    order, the first request that is neither rejected nor already linked moves
-    the folder's files; later requests of the same exercise find it linked,
-    those of other exercises find it empty. Staged folders are assumed not to
-    nest inside one another.
+def link_outcomes(links: DataFrame, exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
+    """Outcome of every path of link requests that know whether their exercise exists.
+
+    ``links`` carries ``known`` (the exercise exists when the request arrives) and ``life`` (how
+    often the exercise was created or deleted before; stored links count for life 0 only).
+
+    Staged files only ever leave their folder, so each goes to the first request that names a
+    folder above it for a known exercise that has not linked that folder yet. That needs no
+    replay: files are counted per directory, and each directory takes its earliest claim.
     """
-    links = unique_requests(requests).filter(F.col("action") == "link_simulations")
-    elems = links.select(
-        "request_id", "received_at", "exercise_id", F.posexplode("paths").alias("path_index", "path")
-    ).withColumn(
-        "full", F.when(F.col("path").startswith("staging"), F.col("path")).otherwise(F.concat(F.lit("staging/"), F.col("path")))
-    )
-    linked = exercise_meta.select("exercise_id", F.explode("simulations.original_path").alias("original_path")).distinct()
-    known = exercise_meta.select(F.col("exercise_id").alias("_known"))
-    staged = (
-        files.filter(F.col("path").startswith("staging"))
-        .select(F.explode(_prefix_folders(F.col("path"))).alias("full"))
-        .groupBy("full").agg(F.count(F.lit(1)).alias("_files"))
-    )
-    pre_linked = (
-        elems.select("request_id", "path_index", "exercise_id", "path")
-        .join(linked, "exercise_id")
-        .filter((F.col("original_path") == F.col("path")) | (F.col("original_path") == F.concat(F.lit("staging/"), F.col("path"))))
-        .select("request_id", "path_index").distinct().withColumn("_pre", F.lit(True))
-    )
-    e = (
-        elems.join(known, elems.exercise_id == known._known, "left")
-        .join(pre_linked, ["request_id", "path_index"], "left")
-        .join(staged, "full", "left")
-    )
-    rejected = F.col("_known").isNull()
-    pre = F.coalesce(F.col("_pre"), F.lit(False))
-    eligible = ~rejected & ~pre & (F.coalesce(F.col("_files"), F.lit(0)) > 0)
-    order = Window.partitionBy("full").orderBy("received_at", "request_id", "path_index")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = e.withColumn("_moves_so_far", F.sum(eligible.cast("int")).over(upto))
-    first_mover = F.min(F.when(eligible, F.struct("received_at", "request_id", "path_index", "exercise_id"))).over(
-        Window.partitionBy("full")
-    )
-    e = e.withColumn("_mover", first_mover)
-    is_mover = eligible & (F.col("_moves_so_far") == 1)
-    after_move = F.col("_mover").isNotNull() & (
-        F.struct("received_at", "request_id", "path_index")
-        > F.struct(F.col("_mover.received_at"), F.col("_mover.request_id"), F.col("_mover.path_index"))
-    )
-    same_exercise = F.col("_mover.exercise_id") == F.col("exercise_id")
-    outcome = (
-        F.when(rejected, "rejected")
-        .when(pre, "already_linked")
-        .when(is_mover, "moved")
-        .when(after_move & same_exercise, "already_linked")
-        .otherwise("empty")
-    )
-    last_part = F.element_at(F.split(F.col("path"), "/", -1), -1)
-    moved = outcome == "moved"
+    e = links.select(
+        "request_id", "received_at", "exercise_id", "known", "life", F.posexplode("paths").alias("path_index", "path")
+    ).withColumn("folder", staged_folder(F.col("path")))
+    stored = exercise_meta.select("exercise_id", F.explode("simulations.original_path").alias("path")).distinct()
+    for flag, prefix in (("_as_named", ""), ("_as_staged", "staging/")):
+        e = e.withColumn("_key", F.concat(F.lit(prefix), F.col("path"))).join(
+            stored.select("exercise_id", F.col("path").alias("_key"), F.lit(True).alias(flag)), ["exercise_id", "_key"], "left"
+        ).drop("_key")
+    e = e.withColumn("_stored", (F.col("life") == 0) & (F.col("_as_named").isNotNull() | F.col("_as_staged").isNotNull()))
+
+    claim = ["received_at", "request_id", "path_index"]
+    claims = e.filter(F.col("known") & ~F.col("_stored")).groupBy("folder").agg(F.min(F.struct(*claim)).alias("_claim"))
+    moved = (
+        staged_directories(files)
+        .select("directory", "files", F.explode(folders_upto(F.col("directory"))).alias("folder"))
+        .join(claims, "folder")
+        .groupBy("directory", "files").agg(F.min("_claim").alias("_claim"))
+        .groupBy(F.col("_claim.request_id").alias("request_id"), F.col("_claim.path_index").alias("path_index"))
+        .agg(F.sum("files").alias("files_moved"))
+    )
+    e = e.join(moved, ["request_id", "path_index"], "left")
+    earlier = Window.partitionBy("exercise_id", "life", "folder").orderBy(*claim).rowsBetween(Window.unboundedPreceding, -1)
+    moved_before = F.coalesce(F.max(F.col("files_moved").isNotNull()).over(earlier), F.lit(False))
+    e = e.withColumn(
+        "outcome",
+        F.when(~F.col("known"), "rejected")
+        .when(F.col("_stored"), "already_linked")
+        .when(F.col("files_moved").isNotNull(), "moved")
+        .when(moved_before, "already_linked")
+        .otherwise("empty"),
+    )
+    name = F.element_at(F.split(F.col("path"), "/", -1), -1)
     return e.select(
-        "request_id",
-        F.col("path_index").cast("int").alias("path_index"),
-        "exercise_id",
-        "path",
-        outcome.alias("outcome"),
-        F.when(moved, F.concat(F.lit("exercises/"), F.col("exercise_id"), F.lit("/simulations/"), last_part)).alias("new_path"),
-        F.when(moved, F.col("_files").cast("long")).alias("files_moved"),
+        "request_id", "received_at", F.col("path_index").cast("int").alias("path_index"), "exercise_id", "life", "path", "folder",
+        "outcome",
+        F.when(F.col("outcome") == "moved", F.concat(F.lit("exercises/"), F.col("exercise_id"), F.lit("/simulations/"), name)).alias("new_path"),
+        F.col("files_moved").cast("long").alias("files_moved"),
     )
 
 
-def _prefix_folders(path: Column) -> Column:
+def staged_directories(files: DataFrame) -> DataFrame:
+    """Directories under ``staging`` that hold files directly, with their number of files."""
+    directory = F.regexp_extract("path", "(?s)^(.*)/", 1)
+    staged = files.filter(F.col("path").startswith("staging") & F.col("path").contains("/"))
+    return staged.groupBy(directory.alias("directory")).agg(F.count(F.lit(1)).alias("files"))
+
+
+def folders_upto(directory: Column) -> Column:
+    """A directory and every folder above it."""
     from tracklake.sources.files import path_prefixes
 
-    return path_prefixes(path)
+    return path_prefixes(F.concat(directory, F.lit("/")))
 
 
 def ready_exercises(manifest: DataFrame, exercise_meta: DataFrame) -> DataFrame:

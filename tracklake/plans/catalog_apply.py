@@ -1,169 +1,206 @@
-"""Replaying a table of catalog requests against a catalog snapshot.
-
-Every request gets one outcome row; the new metadata table, exercise manifest
-and staging manifest are built from the same per-action operators:
-
-* creates register new ids (with empty lists) and update the created list;
-* updates patch fields where the new value is given;
-* document uploads append to ``documents``; links append moved folders to
-  ``simulations`` and leave the staging manifest;
-* deletes remove exercises from metadata and both manifest states.
-
-Each action type is evaluated against the snapshot plus the exercises
-registered in the same replay; requests are not re-ordered across types
-(an upload to an exercise deleted later in the replay is still accepted).
+"""Replaying a table of catalog requests, in order, against a catalog snapshot.
+
+Requests apply in order of ``received_at``, then ``request_id``. An exercise has lives: each
+create or delete of its id ends one and begins the next. ``timeline`` numbers them with one
+window per exercise, so every request knows whether its exercise exists when it arrives.
+Everything else follows without a replay loop: metadata, documents and links of the last life
+remain, a manifest entry remains unless its id is created or deleted later, and a stored file
+remains unless its folder's exercise is deleted later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators import catalog
 
-OUTCOME_DDL = "request_id bigint, action string, exercise_id string, outcome string, reason string"
+AT = ["received_at", "request_id"]
 
 
-def request_outcomes(
-    requests: DataFrame, exercise_meta: DataFrame, manifest: DataFrame, files: DataFrame, links: DataFrame | None = None
-) -> DataFrame:
-    """One row per distinct request: accepted/rejected outcome and the reason.
+def timeline(requests: DataFrame, exercise_meta: DataFrame) -> DataFrame:
+    """Distinct requests with the exercise they address and its state when they arrive.
 
-    ``links`` are the ``link_simulations`` outcomes when already computed.
+    Adds ``error`` (first broken rule), ``known`` (the exercise exists), ``life`` (creates and
+    deletes of its id so far) and ``last_life`` (none follows). A create's ``exercise_id`` is the
+    id derived for it.
     """
     reqs = catalog.with_validation(catalog.unique_requests(requests))
-    regs = catalog.registrations(requests).select("request_id", F.col("exercise_id").alias("_new_id"))
-    known = exercise_meta.select(F.col("exercise_id").alias("_known")).unionByName(
-        regs.select(F.col("_new_id").alias("_known"))
-    ).distinct()
-    listed = manifest.filter(F.col("manifest") == "exercises").select(F.col("id").alias("_listed")).distinct()
-    links = (links if links is not None else catalog.link_simulations(requests, exercise_meta, files)).groupBy("request_id").agg(
-        F.count_if(F.col("outcome") == "moved").alias("_moved"),
-        F.count_if(F.col("outcome") == "rejected").alias("_rejected"),
-    )
-    r = (
-        reqs.join(regs, "request_id", "left")
-        .join(known, reqs.exercise_id == known._known, "left")
-        .join(listed, reqs.exercise_id == listed._listed, "left")
-        .join(links, "request_id", "left")
-    )
-    action = F.col("action")
-    exists = F.col("_known").isNotNull()
-    doc_name = F.col("document.name")
-    outcome = (
-        F.when(action.isin("create", "update") & F.col("error").isNotNull(), F.lit("rejected"))
-        .when(action == "create", F.lit("registered"))
-        .when((action == "update") & exists, F.lit("updated"))
-        .when(action == "delete", F.when(F.col("_listed").isNotNull(), F.lit("deleted")).otherwise(F.lit("unchanged")))
-        .when((action == "attach_document") & exists & doc_name.isNotNull() & (doc_name != ""), F.lit("attached"))
-        .when((action == "link_simulations") & (F.col("_moved") > 0), F.lit("linked"))
-        .when((action == "link_simulations") & exists, F.lit("unchanged"))
-        .when((action == "lookup") & exists, F.lit("found"))
-        .otherwise(F.lit("rejected"))
+    creates = (F.col("action") == "create") & F.col("error").isNull()
+    derived = catalog.derived_exercise_id(F.col("origin"), F.col("simulation_type"), F.col("description"), F.col("received_at"))
+    stored = exercise_meta.select("exercise_id").distinct().withColumn("_stored", F.lit(True))
+    reqs = (
+        reqs.withColumn("exercise_id", F.when(creates, derived).otherwise(F.col("exercise_id")))
+        .withColumn("_exists_after", F.when(creates, True).when(F.col("action") == "delete", False))
+        .join(stored, "exercise_id", "left")
+    )
+    by_exercise = Window.partitionBy("exercise_id").orderBy(*AT)
+    before = by_exercise.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_exercise.rowsBetween(1, Window.unboundedFollowing)
+    return (
+        reqs.withColumn(
+            "known", F.coalesce(F.last("_exists_after", ignorenulls=True).over(before), F.col("_stored"), F.lit(False))
+        )
+        .withColumn("life", F.count("_exists_after").over(before))
+        .withColumn("last_life", F.count("_exists_after").over(after) == 0)
+        .drop("_exists_after", "_stored")
     )
+
+
+def links_of(replayed: DataFrame, exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
+    """Outcome of every path of the replayed link requests."""
+    return catalog.link_outcomes(replayed.filter(F.col("action") == "link_simulations"), exercise_meta, files)
+
+
+def request_outcomes(replayed: DataFrame, links: DataFrame) -> DataFrame:
+    """The HTTP status the catalog answers each request with, and why it was refused."""
+    moved = links.groupBy("request_id").agg(F.count("new_path").alias("_moved"))
+    r = replayed.join(moved, "request_id", "left")
+    action, name = F.col("action"), F.col("document.name")
     reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(action.isin("update", "attach_document", "link_simulations", "lookup") & ~exists, F.lit("unknown_exercise"))
-        .when((action == "attach_document") & (doc_name.isNull() | (doc_name == "")), F.lit("missing_document_name"))
-        .when((action == "delete") & F.col("_listed").isNull(), F.lit("not_in_manifest"))
-    )
-    return r.select(
-        "request_id", "action", F.coalesce(F.col("_new_id"), F.col("exercise_id")).alias("exercise_id"),
-        outcome.alias("outcome"), reason.alias("reason"),
-    )
-
-
-def new_metadata(requests: DataFrame, exercise_meta: DataFrame, files: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """Metadata after registrations, patches, uploads, links and deletes."""
-    base_cols = exercise_meta.columns
-    registered = catalog.registered_metadata(requests).select(*base_cols)
-    meta = exercise_meta.join(registered.select("exercise_id"), "exercise_id", "left_anti").unionByName(registered)
-    patched = catalog.patch_exercises(requests, meta)
-    fields = catalog.PATCH_FIELDS + ["updated_at"]
-    meta = meta.join(patched.select("exercise_id", *[F.col(f).alias("_p_" + f) for f in fields]), "exercise_id", "left").select(
-        *[F.coalesce(F.col("_p_" + c), F.col(c)).alias(c) if c in fields else F.col(c) for c in base_cols]
-    )
-    reqs = catalog.unique_requests(requests)
-    doc_type = exercise_meta.schema["documents"].dataType.elementType
-    uploads = catalog.attach_documents(requests, meta).join(reqs.select("request_id", "received_at", "document"), "request_id")
-    new_docs = uploads.groupBy("exercise_id").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "doc_index",
-                    F.struct(
-                        F.concat(F.lit("d"), F.col("request_id").cast("string")).alias("id"),
-                        F.col("document.name").alias("name"),
-                        F.lit(None).cast("string").alias("description"),
-                        F.col("path"),
-                        F.col("document.size").alias("size"),
-                        F.col("document.mimetype").alias("mimetype"),
-                        F.col("received_at").alias("uploaded_at"),
-                    ).cast(doc_type).alias("doc"),
-                )
-            )
-        ).alias("_docs")
-    ).select("exercise_id", F.transform("_docs", lambda d: d["doc"]).alias("_new_docs"))
-    sim_type = exercise_meta.schema["simulations"].dataType.elementType
-    links = links if links is not None else catalog.link_simulations(requests, meta, files)
-    moved = links.filter(F.col("outcome") == "moved").join(
-        reqs.select("request_id", "received_at"), "request_id"
-    )
-    order = Window.partitionBy("exercise_id").orderBy("received_at", "request_id", "path_index")
-    new_sims = moved.withColumn("_n", F.row_number().over(order)).groupBy("exercise_id").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "_n",
-                    F.struct(
-                        F.element_at(F.split("new_path", "/", -1), -1).alias("id"),
-                        F.element_at(F.split("new_path", "/", -1), -1).alias("name"),
-                        F.col("new_path").alias("path"),
-                        F.when(F.col("path").startswith("staging"), F.col("path"))
-                        .otherwise(F.concat(F.lit("staging/"), F.col("path"))).alias("original_path"),
-                        F.col("received_at").alias("moved_at"),
-                    ).cast(sim_type).alias("sim"),
-                )
-            )
-        ).alias("_sims")
-    ).select("exercise_id", F.transform("_sims", lambda s: s["sim"]).alias("_new_sims"))
-    meta = meta.join(new_docs, "exercise_id", "left").join(new_sims, "exercise_id", "left").select(
-        *[
-            F.concat("documents", F.coalesce("_new_docs", F.array().cast(exercise_meta.schema["documents"].dataType))).alias(c)
-            if c == "documents"
-            else F.concat("simulations", F.coalesce("_new_sims", F.array().cast(exercise_meta.schema["simulations"].dataType))).alias(c)
-            if c == "simulations"
-            else F.col(c)
-            for c in base_cols
-        ]
-    )
-    return meta.join(catalog.deleted_ids(requests), "exercise_id", "left_anti")
-
-
-def new_manifest(requests: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Exercise manifest (created list after registrations; both states after deletes)."""
-    created = catalog.register_exercises(requests, manifest).select(
-        F.lit("created").alias("state"), "rank", "exercise_id", F.lit(None).cast("timestamp").alias("processed_at")
-    )
-    processed = manifest.filter((F.col("manifest") == "exercises") & (F.col("state") == "processed")).select(
-        F.lit("processed").alias("state"),
-        F.row_number().over(Window.orderBy("position", "entry_id")).cast("int").alias("rank"),
-        F.col("id").alias("exercise_id"),
-        "processed_at",
-    )
-    gone = catalog.deleted_ids(requests)
-    both = created.unionByName(processed).join(gone, "exercise_id", "left_anti")
-    rank = Window.partitionBy("state").orderBy("rank")
-    return both.select("state", F.row_number().over(rank).cast("int").alias("rank"), "exercise_id", "processed_at")
-
-
-def new_staging_manifest(
-    requests: DataFrame, exercise_meta: DataFrame, manifest: DataFrame, files: DataFrame, links: DataFrame | None = None
+        .when((action == "attach_document") & (name.isNull() | (name == "")), "missing_document_name")
+        .when((action == "link_simulations") & (F.coalesce(F.size("paths"), F.lit(0)) <= 0), "missing_paths")
+        .when(~action.isin("create", "delete") & ~F.col("known"), "unknown_exercise")
+        .when((action == "link_simulations") & (F.coalesce("_moved", F.lit(0)) == 0), "nothing_moved")
+    )
+    r = r.withColumn("reason", reason)
+    status = (
+        F.when(F.col("reason") == "unknown_exercise", 404)
+        .when(F.col("reason").isNotNull(), 400)
+        .when(action == "create", 201)
+        .otherwise(200)
+    )
+    return r.select("request_id", "action", "exercise_id", status.alias("status"), "reason")
+
+
+def new_metadata(replayed: DataFrame, links: DataFrame, exercise_meta: DataFrame) -> DataFrame:
+    """Metadata of the exercises that exist after the last request."""
+    ends = replayed.filter(F.col("last_life") & ((F.col("action") == "delete") | _created()))
+    created = catalog.registered_metadata(replayed.filter("last_life")).select(*exercise_meta.columns)
+    meta = exercise_meta.join(ends.select("exercise_id"), "exercise_id", "left_anti").unionByName(created)
+
+    effective = replayed.filter("last_life and known")
+    fields = [*catalog.PATCH_FIELDS]
+    patched = catalog.patch_exercises(effective, meta).select("exercise_id", *[F.col(f).alias("_p_" + f) for f in fields])
+    uploads = catalog.attach_documents(effective, meta).join(replayed.select("request_id", "received_at", "document"), "request_id")
+    document = F.struct(
+        F.concat(F.lit("d"), F.col("request_id").cast("string")), "document.name", F.lit(""), "path", "document.size",
+        "document.mimetype", "received_at",
+    )
+    documents = _appended(uploads, F.col("doc_index"), document, exercise_meta, "documents")
+    name = F.element_at(F.split("new_path", "/", -1), -1)
+    moved = links.filter(F.col("outcome") == "moved").join(effective.select("request_id"), "request_id")
+    simulation = F.struct(name, name, "new_path", "folder", "received_at")
+    simulations = _appended(moved, F.struct(*AT, "path_index"), simulation, exercise_meta, "simulations")
+    touched = (
+        effective.join(request_outcomes(replayed, links).filter("status = 200").select("request_id"), "request_id")
+        .filter(F.col("action").isin("update", "attach_document", "link_simulations"))
+        .groupBy("exercise_id").agg(F.max("received_at").alias("_touched"))
+    )
+    for part in (patched, documents, simulations, touched):
+        meta = meta.join(part, "exercise_id", "left")
+    new = {f: F.coalesce("_p_" + f, f) for f in fields} | {
+        "documents": _concat("documents", "_new_documents"),
+        "simulations": _concat("simulations", "_new_simulations"),
+        "updated_at": F.coalesce("_touched", "updated_at"),
+    }
+    return meta.select(*[new.get(c, F.col(c)).alias(c) for c in exercise_meta.columns])
+
+
+def _created() -> Column:
+    return (F.col("action") == "create") & F.col("error").isNull()
+
+
+def _appended(rows: DataFrame, order: Column, item: Column, exercise_meta: DataFrame, column: str) -> DataFrame:
+    """New elements of an exercise's array column, in order."""
+    element = exercise_meta.schema[column].dataType.elementType
+    ordered = F.sort_array(F.collect_list(F.struct(order.alias("at"), item.cast(element).alias("item"))))
+    return rows.groupBy("exercise_id").agg(F.transform(ordered, lambda x: x["item"]).alias("_new_" + column))
+
+
+def _concat(old: str, new: str) -> Column:
+    return F.when(F.col(new).isNull(), F.col(old)).when(F.col(old).isNull(), F.col(new)).otherwise(F.concat(old, new))
+
+
+def new_manifests(replayed: DataFrame, links: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Both manifests after the last request, ranked in array order within manifest and state.
+
+    A create takes the place of its id's created entries, a delete removes its id in every state,
+    and a successful link removes the staging entries at or below the folders it names. A list has
+    one row per exercise or staged folder, so ranking a whole list stays a small job.
+    """
+    old = manifest.select(
+        "manifest", "state", F.lit(0).alias("_new"), F.col("position").alias("_at"), F.col("entry_id").alias("_tie"),
+        "id", "path", "created_at", F.lit(None).cast("long").alias("request_id"),
+    )
+    ended = replayed.filter(_created() | (F.col("action") == "delete")).groupBy(F.col("exercise_id").alias("id")).agg(
+        F.max(F.col("action") == "delete").alias("_deleted")
+    )
+    exercises = old.filter("manifest = 'exercises'").join(ended, "id", "left").filter(
+        "_deleted is null or (state <=> 'processed' and not _deleted)"
+    ).drop("_deleted")
+    appended = replayed.filter(_created() & F.col("last_life")).select(
+        F.lit("exercises").alias("manifest"), F.lit("created").alias("state"), F.lit(1).alias("_new"),
+        F.unix_micros("received_at").alias("_at"), F.col("request_id").alias("_tie"), F.col("exercise_id").alias("id"),
+        F.concat(F.lit("exercises/"), F.col("exercise_id")).alias("path"), F.col("received_at").alias("created_at"), "request_id",
+    )
+    successful = links.filter("outcome = 'moved'").select("request_id").distinct()
+    linked = links.join(successful, "request_id").select(F.col("folder").alias("_folder")).distinct()
+    staging = old.filter("manifest = 'staging'")
+    gone = (
+        staging.select(F.col("_tie"), F.explode(catalog.folders_upto(F.col("path"))).alias("_folder"))
+        .join(linked, "_folder").select("_tie").distinct()
+    )
+    left = exercises.unionByName(appended).unionByName(staging.join(gone, "_tie", "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("manifest", "state").orderBy("_new", "_at", "_tie"))
+    return left.select("manifest", "state", rank.cast("long").alias("rank"), "id", "path", "created_at", "request_id")
+
+
+def stored_files(
+    replayed: DataFrame, links: DataFrame, capture_files: DataFrame, document_files: DataFrame
 ) -> DataFrame:
-    """Staging entries left after linking (moved folders leave the staging manifest)."""
-    links = links if links is not None else catalog.link_simulations(requests, exercise_meta, files)
-    moved = links.filter(F.col("outcome") == "moved").select(
-        F.element_at(F.split("path", "/", -1), -1).alias("_id")
-    ).distinct()
-    staging = manifest.filter(F.col("manifest") == "staging")
-    return staging.join(moved, staging.id == moved._id, "left_anti").select("entry_id", "id", "origin", "path", "position", "created_at")
+    """The object store's listing after the last request.
+
+    Every file is a version of its path: as found, moved there by a link, or uploaded. The latest
+    version of a path stays unless an exercise whose folder holds it is deleted afterwards.
+    """
+    never = F.lit(None).cast("timestamp")
+    found = document_files.select("path", "length", F.lit(True).alias("_document")).unionByName(
+        capture_files.join(document_files.select("path"), "path", "left_anti").select("path", "length", F.lit(False).alias("_document"))
+    ).withColumn("directory", F.regexp_extract("path", "(?s)^(.*)/", 1))
+    moved = links.filter("outcome = 'moved'").select(F.struct(*AT, "path_index", "folder", "new_path").alias("_move"), "folder")
+    moves = (
+        catalog.staged_directories(capture_files)
+        .select("directory", F.explode(catalog.folders_upto(F.col("directory"))).alias("folder"))
+        .join(moved, "folder").groupBy("directory").agg(F.min("_move").alias("_move"))
+    )
+    found = found.join(moves, "directory", "left").withColumn("_move", F.when(~F.col("_document"), F.col("_move")))
+    rest = F.expr("substring(path, length(_move.folder) + 1)")
+    versions = found.select(
+        F.when(F.col("_move").isNull(), F.col("path")).otherwise(F.concat("_move.new_path", rest)).alias("path"),
+        F.struct(
+            F.coalesce("_move.received_at", never).alias("received_at"), F.col("_move.request_id").alias("request_id"),
+            F.col("_move.path_index").alias("path_index"), F.col("path").alias("original_path"), F.col("length").cast("long").alias("length"),
+        ).alias("_version"),
+    )
+    name = F.col("document.name")
+    uploads = replayed.filter((F.col("action") == "attach_document") & F.col("known") & name.isNotNull() & (name != "")).select(
+        F.concat(F.lit("exercises/"), F.col("exercise_id"), F.lit("/documents/"), name).alias("path"),
+        F.struct(
+            "received_at", "request_id", F.lit(0).alias("path_index"), F.lit(None).cast("string").alias("original_path"),
+            F.col("document.size").alias("length"),
+        ).alias("_version"),
+    )
+    latest = versions.unionByName(uploads).groupBy("path").agg(F.max("_version").alias("_version"))
+    deletes = replayed.filter(F.col("action") == "delete").groupBy(F.col("exercise_id").alias("_id")).agg(
+        F.max(F.struct(*AT)).alias("_deleted")
+    )
+    put = F.struct(F.col("_version.received_at").alias("received_at"), F.col("_version.request_id").alias("request_id"))
+    gone = (
+        latest.select("path", put.alias("_put"), F.explode(catalog.ids_between(F.col("path"), "/")).alias("_id"))
+        .join(deletes, "_id").filter("_put.received_at is null or _deleted > _put").select("path").distinct()
+    )
+    return latest.join(gone, "path", "left_anti").select(
+        "path", "_version.original_path", "_version.length", "_version.request_id"
+    )
