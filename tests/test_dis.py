@@ -97,7 +97,7 @@ def test_parameters_are_capped_by_length(spark):
 
 def test_weapon_events(spark):
     content = B.fire(rng=1500.0) + B.detonation(result=5)
-    rows = sorted(dis.dis_weapon_events(dis.dis_frames(files_df(spark, {"w.bin": content}))).collect(), key=lambda r: r.offset)
+    rows = sorted(dis.dis_weapon_events(files_df(spark, {"w.bin": content})).collect(), key=lambda r: r.offset)
     f, d = rows
     assert f.event_type == "fire" and d.event_type == "detonation"
     assert (f.firing_entity, f.target_entity, f.munition_entity, f.event_number) == (3, 4, 5, 6)
@@ -112,21 +112,21 @@ def test_emission_nesting(spark):
         ((99, 2, 2), ()),
     )
     content = B.emission(systems=systems)
-    rows = dis.dis_emissions(dis.dis_frames(files_df(spark, {"e.bin": content}))).collect()
+    rows = dis.dis_emissions(files_df(spark, {"e.bin": content})).collect()
     got = sorted((r.system_index, r.beam_index, r.target_index, r.beam_id, r.power, r.target_entity) for r in rows)
     assert got == [(0, 0, 0, 1, 70000.0, 1), (0, 1, None, 2, 5.0, None), (1, None, None, None, None, None)]
     single = B.emission()
     assert len(single) == 108
-    r = dis.dis_emissions(dis.dis_frames(files_df(spark, {"g.bin": single}))).collect()[0]
+    r = dis.dis_emissions(files_df(spark, {"g.bin": single})).collect()[0]
     assert (r.emitter_site, r.emitter_app, r.emitter_entity, r.event_number, r.beam_id, r.power, r.beam_function) == (23, 1, 2, 8, 1, 70000.0, 4)
     overrun = bytearray(single)
     overrun[25] = 2  # claims a second system that is not there
-    assert dis.dis_emissions(dis.dis_frames(files_df(spark, {"h.bin": bytes(overrun)}))).count() == 0
+    assert dis.dis_emissions(files_df(spark, {"h.bin": bytes(overrun)})).count() == 0
 
 
 def test_radio_traffic(spark):
     content = B.transmitter() + B.signal(data=b"\x01\x02\x03", bits=20)
-    rows = sorted(dis.dis_radio_traffic(dis.dis_frames(files_df(spark, {"r.bin": content}))).collect(), key=lambda r: r.offset)
+    rows = sorted(dis.dis_radio_traffic(files_df(spark, {"r.bin": content})).collect(), key=lambda r: r.offset)
     tx, sig = rows
     assert (tx.site, tx.app, tx.entity, tx.radio_id, tx.state, tx.frequency, tx.bandwidth, tx.power) == (1677, 1678, 169, 1, 2, 10_000_000_000, 20000.0, 35.0)
     assert tx.encoding is None and tx.data is None
@@ -137,7 +137,7 @@ def test_radio_traffic(spark):
 def test_set_data(spark):
     content = B.set_data() + B.set_data(request=5, fixed=(), variable=((1, 64, b"allunits"), (2, 12, b"\xab\xcd"), (3, 200, b"x")))
     rows = sorted(
-        dis.dis_datums(dis.dis_frames(files_df(spark, {"s.bin": content}))).collect(),
+        dis.dis_datums(files_df(spark, {"s.bin": content})).collect(),
         key=lambda r: (r.offset, r.datum_kind, r.datum_index),
     )
     got = [(r.request_id, r.datum_kind, r.datum_index, r.datum_id, r.bits, r.fixed_value, None if r.value is None else bytes(r.value)) for r in rows]

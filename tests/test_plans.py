@@ -53,3 +53,14 @@ def test_health_run_upserts_by_key(spark, data_root):
     assert table.count() == table.select(*key).distinct().count()
     assert table.select("collection_timestamp").distinct().count() == 2
     assert table.filter(F.col("component") == "system_aggregate").count() == 10
+
+
+def test_capture_bytes_stay_where_they_are_read(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.dis_messages, jobs.protobuf_messages, jobs.dis_weapon_events):
+            plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning" not in plan and plan.count("MapInArrow") == 1, job.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

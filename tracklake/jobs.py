@@ -61,21 +61,17 @@ def proto_files(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) ->
     return files.filter(_suffix(F.col("path"), ".pb")).select("path", *extra, "content")
 
 
-def discovered_files(spark: SparkSession, base: str, capture_type: str) -> DataFrame:
-    """Captures chosen by discovery for each simulation, joined to their bytes.
+def discovered_files(spark: SparkSession, base: str, capture_type: str, once: bool = False) -> DataFrame:
+    """Captures chosen by discovery for each simulation, with their bytes.
 
-    The join is on the file key at file level (one row per file and
-    simulation), before decoding, so decoded rows are never shuffled; the
-    listing side is small and adaptive execution broadcasts it when it is.
+    A file that lies in several simulations of an exercise appears for each, or with ``once`` a
+    single time. The listing is written first, so that its size is known before it meets the bytes.
     """
-    meta = _read(spark, base, "exercise_meta")
     files = _read(spark, base, "capture_files")
-    chosen = (
-        file_sources.discover_captures(meta, files)
-        .filter(F.col("capture_type") == capture_type)
-        .select("exercise_id", "path", "segment_no")
-    )
-    return chosen.join(files.select("path", "modification_time", "content"), "path")
+    found = file_sources.discover_captures(_read(spark, base, "exercise_meta"), files)
+    chosen = found.filter(F.col("capture_type") == capture_type).select("exercise_id", "path", "segment_no")
+    chosen = warehouse.snapshot(spark, chosen.distinct() if once else chosen, "discovery")
+    return file_sources.with_content(chosen, files.select("path", "modification_time", "content"))
 
 
 def all_entity_states(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +87,7 @@ def exercise_entity_states(spark: SparkSession, base: str) -> DataFrame:
 def exercise_proto_decoded(spark: SparkSession, base: str) -> DataFrame:
     """Decoded protobuf frames of the captures discovery assigns to each exercise."""
     files = discovered_files(spark, base, "PROTO").select("exercise_id", "path", "content")
-    return proto.decode_proto_frames(proto.proto_frames(files))
+    return proto.decode_proto_files(files)
 
 
 # ---------------------------------------------------------------- sources
@@ -121,23 +117,23 @@ def dis_messages(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_
 
 
 def dis_type_census(spark: SparkSession, base: str) -> DataFrame:
-    return dis.dis_type_census(dis.dis_frames(dis_files(spark, base)))
+    return dis.dis_type_census(dis.dis_headers(dis_files(spark, base)))
 
 
 def dis_weapon_events(spark: SparkSession, base: str) -> DataFrame:
-    return dis.dis_weapon_events(dis.dis_frames(dis_files(spark, base)))
+    return dis.dis_weapon_events(dis_files(spark, base))
 
 
 def dis_emissions(spark: SparkSession, base: str) -> DataFrame:
-    return dis.dis_emissions(dis.dis_frames(dis_files(spark, base)))
+    return dis.dis_emissions(dis_files(spark, base))
 
 
 def dis_radio_traffic(spark: SparkSession, base: str) -> DataFrame:
-    return dis.dis_radio_traffic(dis.dis_frames(dis_files(spark, base)))
+    return dis.dis_radio_traffic(dis_files(spark, base))
 
 
 def dis_datums(spark: SparkSession, base: str) -> DataFrame:
-    return dis.dis_datums(dis.dis_frames(dis_files(spark, base)))
+    return dis.dis_datums(dis_files(spark, base))
 
 
 # ---------------------------------------------------------------- protobuf
@@ -152,7 +148,7 @@ def protobuf_messages(spark: SparkSession, base: str, processed_at=DEFAULT_PROCE
 
 
 def proto_type_census(spark: SparkSession, base: str) -> DataFrame:
-    return proto.proto_type_census(proto.decode_proto_frames(proto.proto_frames(proto_files(spark, base))))
+    return proto.proto_type_census(proto.decode_proto_files(proto_files(spark, base)))
 
 
 # ---------------------------------------------------------------- capture analytics
@@ -172,7 +168,7 @@ def fire_detonation_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def capture_error_quarantine(spark: SparkSession, base: str, quarantine_root: str | None = None) -> DataFrame:
     """Framing failures written to their own quarantine table, read back."""
-    dis_fr = dis.dis_frames(_with_length(dis_files, spark, base))
+    dis_fr = dis.dis_headers(_with_length(dis_files, spark, base))
     pb_fr = proto.proto_frames(_with_length(proto_files, spark, base))
     root = quarantine_root or warehouse.fresh_location(spark, "quarantine")
     rows = analytics.capture_error_quarantine(dis_fr, pb_fr)
@@ -187,9 +183,9 @@ def _with_length(reader, spark: SparkSession, base: str) -> DataFrame:
 
 def simulation_activity(spark: SparkSession, base: str) -> DataFrame:
     files = _read(spark, base, "capture_files")
-    dis_fr = dis.dis_frames(dis_files(spark, base))
+    dis_fr = dis.dis_headers(dis_files(spark, base))
     pb_fr = proto.proto_frames(proto_files(spark, base))
-    states = dis.dis_entity_states(dis_fr)
+    states = all_entity_states(spark, base).select("path", "site", "application", "entity")
     return analytics.simulation_activity(files.select("path", "length"), dis_fr, pb_fr, states)
 
 
@@ -230,7 +226,7 @@ def tracks_to_geodetic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tracks_to_ecef(spark: SparkSession, base: str, origin: str | None = None) -> DataFrame:
-    decoded = proto.decode_proto_frames(proto.proto_frames(proto_files(spark, base)))
+    decoded = proto.decode_proto_files(proto_files(spark, base))
     updates = decoded.filter(F.col("parsed") & F.col("has_update") & F.col("has_position"))
     x, y, z = geo.to_ecef(F.col("latitude"), F.col("longitude"), F.col("altitude"), geo.parse_origin(origin))
     return updates.select("path", "offset", x.alias("x"), y.alias("y"), z.alias("z"))
@@ -675,4 +671,4 @@ def entity_track_length(spark: SparkSession, base: str) -> DataFrame:
 
 def radio_channel_usage(spark: SparkSession, base: str) -> DataFrame:
     """Transmitters, transmitter PDUs and signal bytes per exercise and frequency."""
-    return analytics.radio_channel_usage(dis.dis_radio_traffic(dis.dis_frames(dis_files(spark, base))))
+    return analytics.radio_channel_usage(dis.dis_radio_traffic(dis_files(spark, base)))

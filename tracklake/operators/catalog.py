@@ -242,14 +242,6 @@ def delete_exercises(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def remove_exercise_files(files: DataFrame, requests: DataFrame) -> DataFrame:
-    """File listing without the keys under ``exercises/<id>/`` of deleted ids."""
-    gone = deleted_ids(requests).select(F.col("exercise_id").alias("_gone"))
-    keyed = files.withColumn("_cands", ids_between(F.col("path"), "/"))
-    hit = keyed.select("path", F.explode("_cands").alias("_gone")).join(gone, "_gone").select("path").distinct()
-    return files.join(hit, "path", "left_anti")
-
-
 def attach_documents(requests: DataFrame, exercise_meta: DataFrame) -> DataFrame:
     """Accepted document uploads with their derived path and final array position."""
     attach = unique_requests(requests).filter(

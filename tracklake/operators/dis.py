@@ -3,14 +3,15 @@
 A DIS capture file is PDUs laid end to end, big-endian, with no sync marker, so
 the file is the unit of parallelism: ``dis_frames`` walks each file on its
 headers' declared lengths inside a ``mapInArrow`` task and keeps
-``(path, offset)`` as the row identity. The typed decoders then read the fields
-of one PDU type from the frames with NumPy record views; Spark filters frames by
-type and length before any Python runs. Track jobs use
-``entity_states_from_files``, which frames and decodes in the same Arrow pass.
+``(path, offset)`` as the row identity. The typed decoders read the fields of
+their PDU types with NumPy record views in the same pass, so no frame's bytes
+travel between Python and the JVM; ``dis_frames`` hands the frames themselves out.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -133,7 +134,7 @@ def _walk_dis(data: np.ndarray, offsets: np.ndarray):
     return rows.astype(np.int64), start_arr, np.asarray(sizes, dtype=np.int64), codes
 
 
-def _frame_batch(batch: pa.RecordBatch):
+def _frame_batch(batch: pa.RecordBatch, with_bytes: bool = True):
     data, offsets = binary_buffers(batch.column("content"))
     rows, starts, sizes, codes = _walk_dis(data, offsets)
     has_header = codes != 1
@@ -154,7 +155,7 @@ def _frame_batch(batch: pa.RecordBatch):
         header_col(hdr[:, 3].astype(np.int32), np.int32),
         header_col(field(hdr, 4, ">u4").astype(np.int64), np.int64),
         header_col(field(hdr, 8, ">u2").astype(np.int32), np.int32),
-        slices_to_binary(data, starts, sizes),
+        *([slices_to_binary(data, starts, sizes)] if with_bytes else []),
         pa.array(_ERRORS[codes.astype(np.int64)], type=pa.string()),
     ]
     return rows, arrays
@@ -171,19 +172,39 @@ def dis_frames(files: DataFrame) -> DataFrame:
     return map_batches(files, _frame_batch, FRAME_DDL, consumed=("content",))
 
 
-def good_frames(frames: DataFrame, pdu_types: list[int], min_lengths: dict[int, int] | None = None) -> DataFrame:
-    """Frames without error of the given types (and minimum declared lengths)."""
-    cond = F.col("error").isNull() & F.col("pdu_type").isin(pdu_types)
-    if min_lengths:
-        length_ok = None
-        for t, m in min_lengths.items():
-            c = (F.col("pdu_type") == t) & (F.col("length") >= m)
-            length_ok = c if length_ok is None else (length_ok | c)
-        others = [t for t in pdu_types if t not in min_lengths]
-        if others:
-            length_ok = length_ok | F.col("pdu_type").isin(others)
-        cond = cond & length_ok
-    return frames.filter(cond)
+def dis_headers(files: DataFrame) -> DataFrame:
+    """``dis_frames`` without the frames' bytes, for counting."""
+    return map_batches(
+        files, functools.partial(_frame_batch, with_bytes=False), FRAME_DDL.replace("frame binary, ", ""), consumed=("content",)
+    )
+
+
+def decode_pdus(files: DataFrame, decode, ddl: str, least: dict[int, int]) -> DataFrame:
+    """Frame capture files and decode some PDU types in one Arrow pass.
+
+    ``least`` names the types and the declared length each needs at least. ``decode`` gets their
+    ``frame`` and ``pdu_type``. File columns other than ``content`` are carried to every row,
+    followed by ``offset``, ``timestamp``, ``pdu_type`` and the decoder's columns.
+    """
+    needed = np.full(256, np.iinfo(np.int64).max)
+    for pdu_type, length in least.items():
+        needed[pdu_type] = length
+
+    def run(batch: pa.RecordBatch):
+        data, offsets = binary_buffers(batch.column("content"))
+        rows, starts, sizes, codes = _walk_dis(data, offsets)
+        whole = codes == 0
+        rows, starts, sizes = rows[whole], starts[whole], sizes[whole]
+        header = gather_rows(data, starts, HEADER_BYTES)
+        keep = sizes >= needed[header[:, 2]]
+        rows, starts, sizes, header = rows[keep], starts[keep], sizes[keep], header[keep]
+        kinds = header[:, 2].astype(np.int32)
+        pdus = pa.RecordBatch.from_arrays([slices_to_binary(data, starts, sizes), pa.array(kinds)], ["frame", "pdu_type"])
+        index, arrays = decode(pdus)
+        own = [(starts - offsets[rows])[index], field(header, 4, ">u4").astype(np.int64)[index], kinds[index]]
+        return rows[index], [*map(pa.array, own), *arrays]
+
+    return map_batches(files, run, "offset bigint, timestamp bigint, pdu_type int, " + ddl, consumed=("content",))
 
 
 # ---------------------------------------------------------------- entity state
@@ -311,7 +332,7 @@ def dis_entity_states(frames: DataFrame, keep_frame: bool = False) -> DataFrame:
     ``keep_frame`` the declared ``length`` and the source bytes (``template``)
     stay on each row, for writing the PDUs back out.
     """
-    selected = good_frames(frames, [1], {1: ENTITY_STATE_BYTES}).drop("pdu_type", "family", "error")
+    selected = frames.filter(F.col("error").isNull() & (F.col("pdu_type") == 1) & (F.col("length") >= ENTITY_STATE_BYTES)).drop("pdu_type", "family", "error")
     if not keep_frame:
         return map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"))
     keep = [c for c in selected.columns if c not in ("frame",)] + ["frame"]
@@ -373,12 +394,9 @@ def _weapon_batch(batch: pa.RecordBatch):
     return np.arange(n), arrays
 
 
-def dis_weapon_events(frames: DataFrame) -> DataFrame:
+def dis_weapon_events(files: DataFrame) -> DataFrame:
     """One row per fire (type 2, length >= 96) or detonation (type 3, length >= 104) PDU."""
-    selected = good_frames(frames, [2, 3], {2: 96, 3: 104}).select("path", "offset", "timestamp", "pdu_type", "frame")
-    return map_batches(
-        selected, _weapon_batch, WEAPON_DDL, consumed=("frame", "pdu_type"), keep=["path", "offset", "timestamp"]
-    )
+    return decode_pdus(files, _weapon_batch, WEAPON_DDL, {2: 96, 3: 104}).drop("pdu_type")
 
 
 # ---------------------------------------------------------------- emissions
@@ -438,14 +456,13 @@ def _emission_batch(batch: pa.RecordBatch):
     return np.asarray(index, dtype=np.int64), [pa.array(list(c), type=t) for c, t in zip(columns, _EMISSION_TYPES)]
 
 
-def dis_emissions(frames: DataFrame) -> DataFrame:
+def dis_emissions(files: DataFrame) -> DataFrame:
     """Electromagnetic-emission PDUs (type 23), one row per system, beam and target.
 
     Systems without beams and beams without targets keep one row with NULLs;
     a frame whose counted lists run past its end gives no rows.
     """
-    selected = good_frames(frames, [23]).select("path", "offset", "frame")
-    return map_batches(selected, _emission_batch, EMISSION_DDL, consumed=("frame",), keep=["path", "offset"])
+    return decode_pdus(files, _emission_batch, EMISSION_DDL, {23: HEADER_BYTES}).drop("timestamp", "pdu_type")
 
 
 # ---------------------------------------------------------------- radio
@@ -458,7 +475,6 @@ def _radio_batch(batch: pa.RecordBatch):
     n = len(starts)
     kinds = batch.column("pdu_type").to_numpy(zero_copy_only=False)
     tx = kinds == 25
-    width = np.where(tx, 104, 32)
     mat = gather_rows(data, starts, 32)
     full = np.zeros((n, 104), dtype=np.uint8)
     if tx.any():
@@ -467,7 +483,6 @@ def _radio_batch(batch: pa.RecordBatch):
     bits = field(mat, 28, ">u2").astype(np.int64)
     data_len = np.where(tx, 0, np.minimum((bits + 7) // 8, np.maximum(sizes - 32, 0)))
     sig = ~tx
-    del width
     arrays = [
         pa.array(field(mat, 12, ">u2").astype(np.int32)),
         pa.array(field(mat, 14, ">u2").astype(np.int32)),
@@ -486,12 +501,9 @@ def _radio_batch(batch: pa.RecordBatch):
     return np.arange(n), arrays
 
 
-def dis_radio_traffic(frames: DataFrame) -> DataFrame:
+def dis_radio_traffic(files: DataFrame) -> DataFrame:
     """Transmitter (25, length >= 104) and signal (26, length >= 32) PDUs as one radio table."""
-    selected = good_frames(frames, [25, 26], {25: 104, 26: 32}).select("path", "offset", "pdu_type", "frame")
-    return map_batches(
-        selected, _radio_batch, RADIO_DDL, consumed=("frame",), keep=["path", "offset", "pdu_type"]
-    )
+    return decode_pdus(files, _radio_batch, RADIO_DDL, {25: 104, 26: 32}).drop("timestamp")
 
 
 # ---------------------------------------------------------------- set data
@@ -539,14 +551,13 @@ def _datum_batch(batch: pa.RecordBatch):
     return np.asarray(index, dtype=np.int64), [pa.array(list(c), type=t) for c, t in zip(columns, _DATUM_TYPES)]
 
 
-def dis_datums(frames: DataFrame) -> DataFrame:
+def dis_datums(files: DataFrame) -> DataFrame:
     """Set-data PDUs (type 19), one row per fixed or variable datum.
 
     Variable datum lengths are in bits and values are padded to 64 bits; reading
     stops at the first datum that would run past the frame.
     """
-    selected = good_frames(frames, [19]).select("path", "offset", "frame")
-    return map_batches(selected, _datum_batch, DATUM_DDL, consumed=("frame",), keep=["path", "offset"])
+    return decode_pdus(files, _datum_batch, DATUM_DDL, {19: HEADER_BYTES}).drop("timestamp", "pdu_type")
 
 
 # ---------------------------------------------------------------- census

@@ -288,6 +288,19 @@ def decode_proto_frames(frames: DataFrame) -> DataFrame:
     return map_batches(good, _decode_batch, DECODED_DDL, consumed=("frame",))
 
 
+def decode_proto_files(files: DataFrame) -> DataFrame:
+    """``decode_proto_frames(proto_frames(files))`` in one Arrow pass, without shipping the frames' bytes."""
+
+    def run(batch: pa.RecordBatch):
+        rows, (offset, length, frame, error) = _frame_batch(batch)
+        good = np.flatnonzero(error.is_null().to_numpy(zero_copy_only=False))
+        at = pa.array(good, type=pa.int64())
+        _, decoded = _decode_batch(pa.RecordBatch.from_arrays([frame.take(at)], ["frame"]))
+        return rows[good], [offset.take(at), length.take(at), *decoded]
+
+    return map_batches(files.drop("length"), run, f"offset bigint, length bigint, {DECODED_DDL}", consumed=("content",))
+
+
 def protobuf_messages(decoded: DataFrame, processed_at: Column) -> DataFrame:
     """The warehouse's protobuf table from decoded frames that carry ``exercise_id``."""
     return decoded.filter("parsed").select(

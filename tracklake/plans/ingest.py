@@ -40,13 +40,13 @@ def _decoded_captures(spark: SparkSession, meta: DataFrame, capture_files: DataF
     listing = file_sources.discover_captures(meta, capture_files)
     listing.write.parquet(f"{staging}/discovery")
     found = spark.read.schema(listing.schema).parquet(f"{staging}/discovery")
-    content = capture_files.select("path", "modification_time", "content")
-    dis_files = found.filter(F.col("capture_type") == "DIS").select("exercise_id", "path").join(content, "path")
-    pb_files = found.filter(F.col("capture_type") == "PROTO").select("exercise_id", "path").join(
-        content.select("path", "content"), "path"
+    content = capture_files.select("path", "content")
+    dis_files, pb_files = (
+        file_sources.with_content(found.filter(F.col("capture_type") == kind).select("exercise_id", "path"), content)
+        for kind in ("DIS", "PROTO")
     )
     dis_rows = dis.dis_messages(dis.entity_states_from_files(dis_files), processed_at)
-    pb_rows = proto.protobuf_messages(proto.decode_proto_frames(proto.proto_frames(pb_files)), processed_at)
+    pb_rows = proto.protobuf_messages(proto.decode_proto_files(pb_files), processed_at)
     return found, dis_rows, pb_rows
 
 

@@ -60,6 +60,19 @@ def simulations(exercise_meta: DataFrame) -> DataFrame:
     )
 
 
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def with_content(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``chosen`` rows of a written file listing, joined to their files' bytes by ``path``.
+
+    A listing of up to a million rows (some 200 MB) is sent to every executor, so that the bytes stay
+    where they are read. Only beyond that are files shuffled to their listing.
+    """
+    small = chosen.count() <= MAX_BROADCAST_FILES
+    return files.join(F.broadcast(chosen) if small else chosen, "path")
+
+
 SEGMENT_NAME = r"(?i)^session-(pdus|proto)_([0-9]+)\.(bin|pb)$"
 
 
