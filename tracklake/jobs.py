@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import analytics, catalog, dis, documents, geo, metrics, proto, sessions
+from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
 from tracklake.plans import catalog_apply, health
@@ -166,6 +166,17 @@ def fire_detonation_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return analytics.fire_detonation_outcomes(dis_weapon_events(spark, base))
 
 
+def force_engagement_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Who shot at whom, by force, in each exercise."""
+    files = discovered_files(spark, base, "DIS", once=True)
+    return engagements.force_engagement_matrix(dis.dis_weapon_events(files), dis.entity_states_from_files(files))
+
+
+def opposing_force_contacts(spark: SparkSession, base: str, radius: float = 5000.0) -> DataFrame:
+    """Friendly and opposing entities that came within ``radius`` metres of each other."""
+    return engagements.opposing_force_contacts(dis.entity_states_from_files(discovered_files(spark, base, "DIS", once=True)), radius)
+
+
 def capture_error_quarantine(spark: SparkSession, base: str, quarantine_root: str | None = None) -> DataFrame:
     """Framing failures written to their own quarantine table, read back."""
     dis_fr = dis.dis_headers(_with_length(dis_files, spark, base))
@@ -201,6 +212,11 @@ def extract_pdf_text(spark: SparkSession, base: str) -> DataFrame:
     return documents.extract_pdf_text(selected, _read(spark, base, "document_files"))
 
 
+def document_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Terms of all exercise documents, for finding the exercises whose papers mention one."""
+    return documents.document_search_index(select_pdf_documents(spark, base), _read(spark, base, "document_files"))
+
+
 def normalize_document_text(spark: SparkSession, base: str) -> DataFrame:
     return documents.normalize_document_text(_read(spark, base, "documents"))
 
@@ -313,6 +329,14 @@ def link_simulations(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def catalog_consistency_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Where manifests, exercise metadata and stored files disagree."""
+    return catalog_audit.catalog_consistency_audit(
+        _read(spark, base, "manifest_entries"), _read(spark, base, "exercise_meta"),
+        _read(spark, base, "document_files").select("path"), _read(spark, base, "capture_files").select("path", "length"),
+    )
+
+
 def ready_exercises(spark: SparkSession, base: str) -> DataFrame:
     return catalog.ready_exercises(_read(spark, base, "manifest_entries"), _read(spark, base, "exercise_meta"))
 
@@ -375,6 +399,11 @@ def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return sessions.delivery_reconciliation(_read(spark, base, "sent_messages"), _events(spark, base))
 
 
+def delivery_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per sender run and minute, the messages delivered and how long delivery took."""
+    return sessions.delivery_latency(_read(spark, base, "sent_messages"), _events(spark, base))
+
+
 # ---------------------------------------------------------------- metrics
 
 DEFAULT_AS_OF = "2026-11-15 12:00:00"
@@ -604,6 +633,19 @@ def stream_entity_states(
     return runner.read_sink(spark, f"{root}/rows", stream.schema)
 
 
+def live_operating_picture(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Where every unit was in each minute, from the live event stream.
+
+    The stream only decodes and appends, so it keeps no state and drops no late event; a restart
+    with the same ``output_root`` goes on where it stopped. The picture is drawn from what is stored.
+    """
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "operating-picture")
+    reports = entities_stream.position_reports(read_table_stream(spark, base, "collector_events"))
+    runner.run_available(reports, f"{root}/reports", f"{root}/checkpoint")
+    return entities_stream.operating_picture(runner.read_sink(spark, f"{root}/reports", reports.schema))
+
+
 def stream_session_summaries(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
     """Run the live session stream over a finished event table until it is drained; the sessions' metadata records."""
     prepare(spark)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.dis import exercise_of_path
@@ -10,23 +10,26 @@ from tracklake.operators.dis import exercise_of_path
 ENTITY_KEY = ["site", "application", "entity"]
 
 
-def entity_last_position(entity_states: DataFrame) -> DataFrame:
-    """Reports per exercise and entity, and the position of the latest report.
-
-    The latest report is the greatest by (file modification time, segment number
-    with NULL first, path, offset). ``max_by`` aggregates partially before the
-    shuffle, so a busy entity never gathers its rows in one place.
-    """
-    order = F.struct(
+def report_order() -> Column:
+    """Order of an entity's reports: file modification time, segment number with NULL first, path, offset."""
+    return F.struct(
         F.col("modification_time"),
         F.coalesce(F.col("segment_no"), F.lit(-1)),
         F.col("path"),
         F.col("offset"),
     )
+
+
+def entity_last_position(entity_states: DataFrame) -> DataFrame:
+    """Reports per exercise and entity, and the position of the latest report.
+
+    The latest report is the greatest by ``report_order``. ``max_by`` aggregates partially before the
+    shuffle, so a busy entity never gathers its rows in one place.
+    """
     last = F.struct("x", "y", "z", "timestamp")
     return (
         entity_states.groupBy("exercise_id", *ENTITY_KEY)
-        .agg(F.count(F.lit(1)).alias("reports"), F.max_by(last, order).alias("last"))
+        .agg(F.count(F.lit(1)).alias("reports"), F.max_by(last, report_order()).alias("last"))
         .select(
             "exercise_id",
             *ENTITY_KEY,

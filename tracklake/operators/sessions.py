@@ -14,6 +14,9 @@ is spread over many buckets instead of landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -431,6 +434,29 @@ def received_entity_states(events: DataFrame, whole_frames: bool = True) -> Data
     return dis_entity_states(frames)
 
 
+DELIVERY_KEYS = {"dis": ["entity", "dis_timestamp", "x", "y", "z"], "proto": ["context", "client_id"]}
+
+
+def received_messages(events: DataFrame) -> dict[str, DataFrame]:
+    """Per protocol, each message that the collectors received, decoded to its delivery key."""
+    from tracklake.operators.proto import decode_proto_frames
+
+    states = received_entity_states(events, whole_frames=False).withColumnRenamed("timestamp", "dis_timestamp")
+    messages = dedupe_events(
+        events.filter((F.col("kind") == "message") & ~F.col("collector").contains("dis") & F.col("payload").isNotNull()).select(
+            "event_id", "arrived_at", F.substring(F.col("payload"), 5, 1 << 30).alias("frame")
+        )
+    ).withColumn("error", F.lit(None).cast("string"))
+    decoded = decode_proto_frames(messages).filter("parsed").withColumn("context", F.col("context").cast("long"))
+    found = {"dis": states, "proto": decoded}
+    return {protocol: found[protocol].select("event_id", "arrived_at", *key) for protocol, key in DELIVERY_KEYS.items()}
+
+
+def _has_key(protocol: str):
+    """Whether a sent message has all fields of its delivery key."""
+    return reduce(and_, [F.col(k).isNotNull() for k in DELIVERY_KEYS[protocol]])
+
+
 def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
     """Sent, received, lost and surplus messages per sender run.
 
@@ -439,30 +465,17 @@ def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
     per key before they meet the runs' distinct keys, so runs that share keys don't
     multiply events.
     """
-    from tracklake.operators.proto import decode_proto_frames
+    received = received_messages(events)
 
-    dis_key = ["entity", "dis_timestamp", "x", "y", "z"]
-    proto_key = ["context", "client_id"]
-    got_dis = received_entity_states(events, whole_frames=False).select(
-        "event_id", F.col("entity"), F.col("timestamp").alias("dis_timestamp"), "x", "y", "z"
-    )
-    pb_msgs = dedupe_events(
-        events.filter((F.col("kind") == "message") & ~F.col("collector").contains("dis") & F.col("payload").isNotNull()).select(
-            "event_id", F.substring(F.col("payload"), 5, 1 << 30).alias("frame")
-        )
-    ).select("event_id", F.lit(0).cast("long").alias("offset"), "frame", F.lit(None).cast("string").alias("error"))
-    got_pb = decode_proto_frames(pb_msgs).filter("parsed").select("event_id", F.col("context").cast("long").alias("context"), "client_id")
-
-    def side(protocol: str, key: list[str], received: DataFrame) -> DataFrame:
+    def side(protocol: str) -> DataFrame:
+        key, messages = DELIVERY_KEYS[protocol], received[protocol]
         rows = sent.filter(F.col("protocol") == protocol)
-        has_key = F.lit(True)
-        for k in key:
-            has_key = has_key & F.col(k).isNotNull()
+        has_key = _has_key(protocol)
         counts = rows.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("sent"), F.count_if(~has_key).alias("unkeyed")
         )
-        keys = rows.filter(has_key).select("run_id", *[F.col(k).cast(received.schema[k].dataType).alias(k) for k in key]).distinct()
-        hits = received.groupBy(*key).agg(F.count(F.lit(1)).alias("_hits"))
+        keys = rows.filter(has_key).select("run_id", *[F.col(k).cast(messages.schema[k].dataType).alias(k) for k in key]).distinct()
+        hits = messages.groupBy(*key).agg(F.count(F.lit(1)).alias("_hits"))
         per_run = keys.join(hits, key, "left").groupBy("run_id").agg(
             F.sum("_hits").alias("received"), F.count(F.lit(1)).alias("_keys"), F.count_if(F.col("_hits").isNull()).alias("lost")
         )
@@ -481,4 +494,50 @@ def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
             (received_n - (keys_n - lost_n)).alias("surplus"),
         )
 
-    return side("dis", dis_key, got_dis).unionByName(side("proto", proto_key, got_pb))
+    return side("dis").unionByName(side("proto"))
+
+
+DELIVERY_SLACK = 5 * 60 * 1_000_000  # microseconds
+
+
+def delivery_latency(sent: DataFrame, events: DataFrame) -> DataFrame:
+    """Per sender run and minute: messages offered and delivered, and how long delivery took.
+
+    A sent message is matched to the nearest received one with its key, at most five minutes away.
+    Both sides are laid on one time line per key, cut into five-minute slots so that a busy key
+    spreads over many tasks; received messages are copied to the slots beside their own.
+    """
+    received = received_messages(events)
+
+    def latencies(protocol: str) -> DataFrame:
+        key = DELIVERY_KEYS[protocol]
+        messages = received[protocol]
+        types = {k: messages.schema[k].dataType for k in key}
+        offered = sent.filter(F.col("protocol") == protocol)
+        unkeyed = offered.filter(~_has_key(protocol)).select("run_id", "sent_at", F.lit(None).cast("long").alias("latency"))
+        at = F.unix_micros("sent_at")
+        rows = offered.filter(_has_key(protocol)).select(
+            *[F.col(k).cast(types[k]).alias(k) for k in key], F.floor(at / DELIVERY_SLACK).alias("slot"), at.alias("at"),
+            F.lit(None).cast("long").alias("arrival"), "run_id", "sent_at",
+        )
+        at = F.unix_micros("arrived_at")
+        slot = F.floor(at / DELIVERY_SLACK)
+        arrivals = messages.select(*key, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), at.alias("at")).distinct()
+        line = rows.unionByName(arrivals.withColumn("arrival", F.col("at")), allowMissingColumns=True)
+        by_key = Window.partitionBy(*key, "slot")
+        before = F.last("arrival", ignorenulls=True).over(by_key.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        after = F.last("arrival", ignorenulls=True).over(by_key.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        near = line.select("run_id", "sent_at", "at", before.alias("_before"), after.alias("_after")).filter("run_id is not null")
+        early, late = F.col("_before") - F.col("at"), F.col("_after") - F.col("at")
+        latency = F.when(early.isNull() | (late <= -early), late).otherwise(early)
+        keyed = near.select("run_id", "sent_at", F.when(F.abs(latency) <= DELIVERY_SLACK, latency).alias("latency"))
+        return keyed.unionByName(unkeyed)
+
+    ms = F.col("latency") / 1000.0
+    return latencies("dis").unionByName(latencies("proto")).groupBy("run_id", F.date_trunc("minute", "sent_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.count("latency").alias("delivered"),
+        (F.sum("latency") / F.count("latency") / 1000.0).alias("mean_ms"),
+        F.expr("percentile_disc(0.95) within group (order by latency)").alias("_p95"),
+        F.max(ms).alias("max_ms"),
+    ).select("run_id", "minute", "sent", "delivered", "mean_ms", (F.col("_p95") / 1000.0).alias("p95_ms"), "max_ms")
