@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
-from tracklake.plans import catalog_apply, health
+from tracklake.plans import catalog_apply, health, health_history
 from tracklake.plans import ingest as ingest_plan
 from tracklake.sources import csv_logs, export, warehouse
 from tracklake.sources.tables import read_table, read_table_stream
@@ -597,6 +597,15 @@ def metrics_health_run(
     return warehouse.snapshot(spark, written, "health-run")
 
 
+def health_incidents(
+    spark: SparkSession, base: str, start: str = metrics.DEFAULT_TICK_RANGE[0], end: str = metrics.DEFAULT_TICK_RANGE[1]
+) -> DataFrame:
+    """Every period between ``start`` and ``end`` in which the health checks found the platform unhealthy."""
+    first, last = map(health_history.tick_number, (start, end))
+    _values, status = health_history.tick_values(_health_inputs(spark, base), first, last)
+    return health_history.health_incidents(status)
+
+
 def default_ticks(day: str = "2026-11-01") -> list[str]:
     """Every 20 minutes over one UTC day."""
     import datetime as dt
@@ -609,12 +618,14 @@ def upsert_metrics(
     spark: SparkSession, base: str, experiment_id: str = DEFAULT_EXPERIMENT, ticks: list[str] | None = None,
     warehouse_root: str | None = None,
 ) -> DataFrame:
-    """Health runs at every tick upserted in order, then the last tick written again."""
+    """Health runs at every tick upserted, then the last tick written again.
+
+    Rows of different ticks never share a key, so all ticks are computed and upserted together.
+    """
     ticks = ticks or default_ticks()
     root = _warehouse(spark, warehouse_root, "warehouse")
     inputs = _health_inputs(spark, base)
-    staged = health.stage_ticks(spark, inputs, ticks, experiment_id, warehouse.fresh_location(spark, "health-ticks"))
-    health.store_metrics(spark, staged, root)
+    health.store_metrics(spark, health_history.metric_rows(inputs, ticks, experiment_id), root)
     health.store_metrics(spark, health.health_rows(*inputs, ticks[-1], experiment_id), root)
     return warehouse.snapshot(spark, health.read_metrics(spark, root), "metrics-table")
 

@@ -55,8 +55,14 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
         & (F.col("captured_at") > t - F.expr(CONTAINER_WINDOW))
         & (F.col("captured_at") <= t)
     )
+    return first_usage(lines, components).select(F.inline(usage_rows(components)))
+
+
+def first_usage(lines: DataFrame, components: list[str], *by: str) -> DataFrame:
+    """CPU and memory of each component's first usable line, as structs ``m0``, ``m1``, ..., per group."""
     trimmed = F.trim(F.col("line"))
     parsed = lines.select(
+        *by,
         "line_no",
         "line_id",
         F.when(trimmed.startswith("{"), F.from_json(F.col("line"), "Container string, Name string, CPUPerc string, MemUsage string")).alias("j"),
@@ -71,7 +77,7 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
         .otherwise(F.lit(0.0))
     )
     usable = parsed.select(
-        "line_no", "line_id",
+        *by, "line_no", "line_id",
         F.lower(F.coalesce(F.col("j.Container"), F.lit(""))).alias("_c"),
         F.lower(F.coalesce(F.col("j.Name"), F.lit(""))).alias("_n"),
         cpu.alias("_cpu"),
@@ -82,8 +88,12 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
     for i, comp in enumerate(components):
         hit = F.col("_c").contains(comp.lower()) | F.col("_n").contains(comp.lower())
         aggs.append(F.min_by(F.struct("_cpu", "_mem"), F.when(hit, order)).alias(f"m{i}"))
-    picked = usable.agg(*aggs)
-    rows = F.array(
+    return usable.groupBy(*by).agg(*aggs)
+
+
+def usage_rows(components: list[str]) -> Column:
+    """The structs of ``first_usage`` as an array of rows, one per component."""
+    return F.array(
         *[
             F.struct(
                 F.lit(comp).alias("component"),
@@ -93,7 +103,6 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
             for i, comp in enumerate(components)
         ]
     )
-    return picked.select(F.inline(rows))
 
 
 # ---------------------------------------------------------------- access log
@@ -155,17 +164,24 @@ def access_log_kpis(service_logs: DataFrame, as_of, candidates: list[str] | None
         .orderBy(rank).limit(1).select("file")
     )
     last_lines = lines.join(F.broadcast(chosen), "file").orderBy(F.col("line_no").desc(), F.col("line_id").desc()).limit(tail)
-    kept = parse_access_log(last_lines).filter(~F.col("is_blank"))
+    return access_stats(parse_access_log(last_lines))
+
+
+def access_stats(lines: DataFrame, *by: str) -> DataFrame:
+    """Success rate and response times over parsed access lines, per group."""
+    kept = lines.withColumn("status", F.when(~F.col("is_blank"), F.col("status")))
+    request = F.when(~F.col("is_blank"), F.col("file"))
     good_time = F.when((F.col("response_time") > 0) & (F.col("response_time") < 60), F.col("response_time"))
-    stats = kept.agg(
-        F.first("file", ignorenulls=True).alias("file"),
-        F.count(F.lit(1)).alias("requests"),
+    stats = kept.groupBy(*by).agg(
+        F.max(request).alias("file"),
+        F.count(request).alias("requests"),
         F.count_if((F.col("status") >= 200) & (F.col("status") < 400)).alias("_ok"),
         F.avg(good_time).alias("_mean"),
         F.min(good_time).alias("_min"),
         F.max(good_time).alias("_max"),
     )
     return stats.select(
+        *by,
         "file",
         "requests",
         _ratio(F.col("_ok"), F.col("requests"), 2).alias("response_success"),
@@ -195,14 +211,20 @@ def workflow_run_kpis(workflow_runs: DataFrame, as_of, limit: int = 100) -> Data
         .orderBy(F.col("start_date").desc(), F.col("run_id").desc())
         .limit(limit)
     )
+    return run_stats(recent)
+
+
+def run_stats(runs: DataFrame, *by: str) -> DataFrame:
+    """Success share and mean minutes of successful runs, per group."""
     ok = F.col("state") == "success"
     minutes = (F.unix_micros("end_date") - F.unix_micros("start_date")) / 60_000_000.0
     bounded = F.when(ok & (minutes > 0) & (minutes < 1440), minutes)
-    return recent.agg(
+    return runs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.count_if(ok).alias("_ok"),
         F.avg(bounded).alias("_mean"),
     ).select(
+        *by,
         "total_runs",
         _ratio(F.col("_ok"), F.col("total_runs"), 2).alias("proexec_success"),
         F.coalesce(round_places("_mean", 2), F.lit(0.0)).alias("proexec_time"),
@@ -240,16 +262,22 @@ def query_job_kpis(query_jobs: DataFrame, as_of, limit: int = 500) -> DataFrame:
     t = _ts(as_of)
     first = query_jobs.orderBy("list_position", "job_id").limit(limit)
     recent = first.filter((F.col("start_time") >= _epoch_ms(t - F.expr(LOOKBACK))) & (F.col("start_time") <= _epoch_ms(t)))
+    return query_stats(recent)
+
+
+def query_stats(jobs: DataFrame, *by: str) -> DataFrame:
+    """Completed share, failures and mean seconds of query jobs, per group."""
     state = F.upper(F.col("job_state"))
     done = state == "COMPLETED"
     seconds = (F.col("end_time") - F.col("start_time")) / 1000.0
     bounded = F.when(done & (seconds >= 0.1) & (seconds <= 600), seconds)
-    return recent.agg(
+    return jobs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_jobs"),
         F.count_if(done).alias("_ok"),
         F.count_if(state.isin("FAILED", "CANCELLED")).alias("failed_jobs"),
         F.avg(bounded).alias("_mean"),
     ).select(
+        *by,
         "total_jobs",
         _ratio(F.col("_ok"), F.col("total_jobs"), 2).alias("query_success"),
         "failed_jobs",
@@ -307,33 +335,41 @@ def storage_usage_sampled(bucket_objects: DataFrame, listed: int = 50, sampled:
 def modelled_throughput(storage: DataFrame, service_logs: DataFrame, as_of) -> DataFrame:
     """Modelled storage and cluster speeds (formulas, not measurements)."""
     t = _ts(as_of)
-    hour = F.hour(t)
-    factor = F.when((hour >= 8) & (hour <= 18), 1.5).when((hour >= 19) & (hour <= 23), 1.0).otherwise(0.3)
     latest = (
         service_logs.filter((F.col("source") == "cluster_status") & (F.col("captured_at") <= t))
         .orderBy(F.col("captured_at").desc(), F.col("line_no").desc(), F.col("line_id").desc())
         .limit(1)
-        .select(F.from_json("line", "cores int, workers array<struct<state:string>>").alias("j"))
-        .select(
-            F.coalesce(F.col("j.cores"), F.lit(0)).alias("cores"),
-            F.coalesce(F.size(F.filter("j.workers", lambda w: w["state"] == "ALIVE")), F.lit(0)).alias("alive"),
-        )
+        .select(cluster_size(F.col("line")).alias("j")).select("j.*")
     )
     g = storage.select((F.col("bronze_storage_used") + F.col("warehouse_storage_used")).alias("g"))
     facts = g.select("g", F.lit(None).cast("int").alias("cores"), F.lit(None).cast("int").alias("alive")).unionByName(
         latest.select(F.lit(None).cast("double").alias("g"), "cores", "alive")
     )
     one = facts.agg(F.max("g").alias("g"), F.max("cores").alias("cores"), F.max("alive").alias("alive"))
+    return one.select(*modelled_speeds(t))
+
+
+def cluster_size(line: Column) -> Column:
+    """Cores and live workers that a cluster status line names, 0 where it does not parse."""
+    j = F.from_json(line, "cores int, workers array<struct<state:string>>")
+    alive = F.size(F.filter(j["workers"], lambda w: w["state"] == "ALIVE"))
+    return F.struct(F.coalesce(j["cores"], F.lit(0)).alias("cores"), F.coalesce(alive, F.lit(0)).alias("alive"))
+
+
+def modelled_speeds(t: Column) -> list[Column]:
+    """Speeds at time ``t`` from the stored gigabytes ``g``, ``cores`` and ``alive`` workers."""
+    hour = F.hour(t)
+    factor = F.when((hour >= 8) & (hour <= 18), 1.5).when((hour >= 19) & (hour <= 23), 1.0).otherwise(0.3)
     g = F.coalesce(F.col("g"), F.lit(0.0))
     cores = F.coalesce(F.col("cores"), F.lit(0))
     alive = F.greatest(F.coalesce(F.col("alive"), F.lit(0)), F.lit(0))
     both = (cores > 0) & (alive > 0)
-    return one.select(
+    return [
         F.when(g > 0, round_places(F.least(150.0 * g, F.lit(2000.0)) * factor, 2)).otherwise(0.0).alias("minio_read_speed"),
         F.when(g > 0, round_places(F.least(75.0 * g, F.lit(1000.0)) * factor, 2)).otherwise(0.0).alias("minio_write_speed"),
         F.when(both, round_places((cores * alive * 50).cast("double"), 2)).otherwise(0.0).alias("spark_read_speed"),
         F.when(both, round_places((cores * alive * 25).cast("double"), 2)).otherwise(0.0).alias("spark_write_speed"),
-    )
+    ]
 
 
 # ---------------------------------------------------------------- long format
@@ -423,14 +459,7 @@ def system_health(values: DataFrame, activity: DataFrame) -> DataFrame:
     ``values`` are the component KPI rows of ``component_values``; ``activity``
     has one row per component with a boolean ``active``.
     """
-    name = F.col("metric_name")
-    rates = ["response_success", "proexec_success", "proexecjob_success", "query_success"]
-    totals = values.agg(
-        F.sum(F.when(name == "cpu_usage", F.col("value"))).alias("cpu_total"),
-        F.sum(F.when(name == "memory_usage", F.col("value"))).alias("memory_total"),
-        F.sum(F.when(name.isin("bronze_storage_used", "warehouse_storage_used"), F.col("value"))).alias("storage_total"),
-        (F.sum(F.when(name.isin(rates), F.col("value"))) / 4.0).alias("avg_success_rate"),
-    )
+    totals = system_totals(values)
     active = activity.agg(F.count_if("active").cast("int").alias("active_components"))
     row = totals.select("*", F.lit(None).cast("int").alias("active_components")).unionByName(
         active.select(
@@ -446,20 +475,37 @@ def system_health(values: DataFrame, activity: DataFrame) -> DataFrame:
         F.coalesce("avg_success_rate", F.lit(0.0)).alias("avg_success_rate"),
         F.coalesce("active_components", F.lit(0)).alias("active_components"),
     )
-    status = (
+    return out.withColumn("health_status", health_status())
+
+
+def system_totals(values: DataFrame, *by: str) -> DataFrame:
+    """Total CPU, memory and storage and the mean of the four success rates, per group."""
+    name = F.col("metric_name")
+    rates = ["response_success", "proexec_success", "proexecjob_success", "query_success"]
+    return values.groupBy(*by).agg(
+        F.sum(F.when(name == "cpu_usage", F.col("value"))).alias("cpu_total"),
+        F.sum(F.when(name == "memory_usage", F.col("value"))).alias("memory_total"),
+        F.sum(F.when(name.isin("bronze_storage_used", "warehouse_storage_used"), F.col("value"))).alias("storage_total"),
+        (F.sum(F.when(name.isin(rates), F.col("value"))) / 4.0).alias("avg_success_rate"),
+    )
+
+
+def health_status() -> Column:
+    """The first health rule that fires on the system totals."""
+    return (
         F.when(F.col("cpu_total") > 80, STATUS_CPU)
         .when(F.col("memory_total") > 15, STATUS_MEMORY)
         .when(F.col("avg_success_rate") < 70, STATUS_PERFORMANCE)
         .when(F.col("active_components") < 4, STATUS_OFFLINE)
         .otherwise(STATUS_HEALTHY)
     )
-    return out.withColumn("health_status", status)
 
 
-def health_as_metrics(health: DataFrame) -> DataFrame:
+def health_as_metrics(health: DataFrame, *by: str) -> DataFrame:
     """System totals as ``system_aggregate`` component values."""
     names = ["cpu_total", "memory_total", "storage_total", "avg_success_rate", "active_components"]
     return health.select(
+        *by,
         F.inline(
             F.array(
                 *[

@@ -83,23 +83,3 @@ METRICS_SCHEMA = (
 def read_metrics(spark: SparkSession, warehouse_root: str) -> DataFrame | None:
     table = read_saved(spark, warehouse_root, METRICS_TABLE, schema=METRICS_SCHEMA)
     return None if table is None else table.select(*METRICS_COLUMNS)
-
-
-def stage_ticks(spark: SparkSession, inputs: tuple, ticks: list[str], experiment_id: str, staging: str, parallel: int = 8) -> DataFrame:
-    """Health-run rows of many ticks, computed as independent Spark jobs and staged.
-
-    Each tick is a small plan of its own; up to ``parallel`` of them run at
-    once from driver threads (Spark schedules concurrent jobs), and each writes
-    its rows to its own staging folder. Rows of distinct ticks never share a
-    key, so the staged union is what applying them in order would leave.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def run(item):
-        k, tick = item
-        health_rows(*inputs, tick, experiment_id).write.mode("overwrite").parquet(f"{staging}/tick={k:05d}")
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(run, list(enumerate(ticks))))
-    schema = "experiment_id string, component string, collection_timestamp timestamp, metric_name string, metric_value decimal(15,6), unit string, created_at timestamp, tick int"
-    return spark.read.schema(schema).parquet(staging).drop("tick")
