@@ -545,11 +545,13 @@ FROM ids LEFT JOIN d ON d.exercise_id = ids.exercise_id
 def export_captures(spark: SparkSession, base: str, out_prefix: str = "export/", export_root: str | None = None) -> DataFrame:
     """Entity states written back as one DIS capture per source file."""
     root = export_root or warehouse.fresh_location(spark, "exports")
-    states = dis.dis_entity_states(dis.dis_frames(dis_files(spark, base)), keep_frame=True)
-    written = export.export_captures(states, root, out_prefix)
-    staged = warehouse.fresh_location(spark, "export-listing")
-    written.write.parquet(staged)
-    return spark.read.parquet(staged)
+    return warehouse.snapshot(spark, export.export_files(dis_files(spark, base), export.encode_dis_file, root, out_prefix), "export-listing")
+
+
+def export_protobuf_captures(spark: SparkSession, base: str, out_prefix: str = "export/", export_root: str | None = None) -> DataFrame:
+    """Unit knowledge updates written back as one protobuf capture per source file."""
+    root = export_root or warehouse.fresh_location(spark, "exports")
+    return warehouse.snapshot(spark, export.export_files(proto_files(spark, base), export.encode_proto_file, root, out_prefix), "export-listing")
 
 
 def collector_metric_logs(spark: SparkSession, base: str, log_root: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ function reports, per output row, which input row it came from).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +28,13 @@ def ddl_fields(ddl: str) -> list[T.StructField]:
     return list(T.StructType.fromDDL(ddl).fields)
 
 
+def column_names(ddl: str) -> list[str]:
+    """Column names of a ``'name type, ...'`` DDL string, also inside tasks, where Spark's parser is out of reach."""
+    while "<" in ddl:
+        ddl = re.sub(r"<[^<>]*>", "", ddl)
+    return [column.split()[0] for column in ddl.split(",")]
+
+
 def map_batches(
     df: DataFrame,
     fn: BatchFn,

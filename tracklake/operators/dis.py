@@ -14,11 +14,12 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.binary import binary_buffers, field, gather_rows, slices_to_binary
-from tracklake.operators.arrow_ops import map_batches
+from tracklake.operators.arrow_ops import column_names, map_batches
 
 HEADER_BYTES = 12
 ENTITY_STATE_BYTES = 144
@@ -294,6 +295,19 @@ def _entity_state_batch(batch: pa.RecordBatch):
     return np.arange(len(starts)), _entity_state_arrays(data, starts, declared)
 
 
+def entity_states_of_file(content: bytes) -> pa.Table:
+    """One capture file's entity states in file order, with each source frame as ``template``."""
+    _, arrays = _frame_batch(pa.RecordBatch.from_arrays([pa.array([content], type=pa.binary())], ["content"]))
+    frames = pa.RecordBatch.from_arrays(arrays, column_names(FRAME_DDL))
+    whole = pc.and_(pc.equal(frames["pdu_type"], 1), pc.greater_equal(frames["length"], ENTITY_STATE_BYTES))
+    frames = frames.filter(pc.and_(whole, pc.is_null(frames["error"])))
+    _, states = _entity_state_batch(frames)
+    table = pa.Table.from_arrays(states, column_names(ENTITY_STATE_DDL))
+    for name in ("offset", "version", "dis_exercise", "timestamp", "length"):
+        table = table.append_column(name, frames[name])
+    return table.append_column("template", frames["frame"])
+
+
 HEADER_DDL = "offset bigint, version int, dis_exercise int, timestamp bigint"
 
 
@@ -324,20 +338,15 @@ def entity_states_from_files(files: DataFrame) -> DataFrame:
     return map_batches(files, _file_entity_state_batch, f"{HEADER_DDL}, {ENTITY_STATE_DDL}", consumed=("content",))
 
 
-def dis_entity_states(frames: DataFrame, keep_frame: bool = False) -> DataFrame:
+def dis_entity_states(frames: DataFrame) -> DataFrame:
     """Full entity-state rows (type 1, declared length at least 144) from ``dis_frames`` rows.
 
     Carries every frame column except the frame bytes and header fields that are
-    not part of the track (pdu_type, family, length, error). With
-    ``keep_frame`` the declared ``length`` and the source bytes (``template``)
-    stay on each row, for writing the PDUs back out.
+    not part of the track (pdu_type, family, length, error).
     """
-    selected = frames.filter(F.col("error").isNull() & (F.col("pdu_type") == 1) & (F.col("length") >= ENTITY_STATE_BYTES)).drop("pdu_type", "family", "error")
-    if not keep_frame:
-        return map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"))
-    keep = [c for c in selected.columns if c not in ("frame",)] + ["frame"]
-    out = map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"), keep=keep)
-    return out.withColumnRenamed("frame", "template")
+    whole = (F.col("pdu_type") == 1) & (F.col("length") >= ENTITY_STATE_BYTES)
+    selected = frames.filter(F.col("error").isNull() & whole).drop("pdu_type", "family", "error")
+    return map_batches(selected, _entity_state_batch, ENTITY_STATE_DDL, consumed=("frame", "length"))
 
 
 def dis_messages(entity_states: DataFrame, processed_at: Column) -> DataFrame:

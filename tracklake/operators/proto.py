@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.binary import binary_buffers, slices_to_binary
-from tracklake.operators.arrow_ops import map_batches
+from tracklake.operators.arrow_ops import column_names, map_batches
 
 MAX_FRAME_BYTES = 1_000_000
 
@@ -288,6 +288,15 @@ def decode_proto_frames(frames: DataFrame) -> DataFrame:
     return map_batches(good, _decode_batch, DECODED_DDL, consumed=("frame",))
 
 
+def updates_of_file(content: bytes) -> list[dict]:
+    """Decoded unit knowledge updates of one capture file, in file order."""
+    _, (_offset, _length, frames, _error) = _frame_batch(pa.RecordBatch.from_arrays([pa.array([content], type=pa.binary())], ["content"]))
+    names = column_names(DECODED_DDL)
+    decoded = (decode_sim_to_client(b) for b in frames.to_pylist() if b is not None)
+    rows = (dict(zip(names, row)) for row in decoded if row is not None)
+    return [row for row in rows if row["has_update"]]
+
+
 def decode_proto_files(files: DataFrame) -> DataFrame:
     """``decode_proto_frames(proto_frames(files))`` in one Arrow pass, without shipping the frames' bytes."""
 
