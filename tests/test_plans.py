@@ -59,8 +59,13 @@ def test_capture_bytes_stay_where_they_are_read(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for job in (jobs.dis_messages, jobs.protobuf_messages, jobs.dis_weapon_events):
-            plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
-            assert "hashpartitioning" not in plan and plan.count("MapInArrow") == 1, job.__name__
+        decoded = {
+            "dis_messages": jobs.listed_dis_messages(spark, base, jobs.discovered_listing(spark, base, "DIS")),
+            "protobuf_messages": jobs.listed_protobuf_messages(spark, base, jobs.discovered_listing(spark, base, "PROTO")),
+            "dis_weapon_events": jobs.dis_weapon_events(spark, base),
+        }
+        for name, rows in decoded.items():
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning" not in plan and plan.count("MapInArrow") == 1, name
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -61,17 +61,24 @@ def proto_files(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) ->
     return files.filter(_suffix(F.col("path"), ".pb")).select("path", *extra, "content")
 
 
-def discovered_files(spark: SparkSession, base: str, capture_type: str, once: bool = False) -> DataFrame:
-    """Captures chosen by discovery for each simulation, with their bytes.
+def discovered_listing(spark: SparkSession, base: str, capture_type: str, once: bool = False) -> DataFrame:
+    """Captures chosen by discovery for each simulation, written so that their number is known before they meet the bytes.
 
-    A file that lies in several simulations of an exercise appears for each, or with ``once`` a
-    single time. The listing is written first, so that its size is known before it meets the bytes.
+    A file that lies in several simulations of an exercise appears for each, or with ``once`` a single time.
     """
-    files = _read(spark, base, "capture_files")
-    found = file_sources.discover_captures(_read(spark, base, "exercise_meta"), files)
+    found = file_sources.discover_captures(_read(spark, base, "exercise_meta"), _read(spark, base, "capture_files"))
     chosen = found.filter(F.col("capture_type") == capture_type).select("exercise_id", "path", "segment_no")
-    chosen = warehouse.snapshot(spark, chosen.distinct() if once else chosen, "discovery")
-    return file_sources.with_content(chosen, files.select("path", "modification_time", "content"))
+    return warehouse.snapshot(spark, chosen.distinct() if once else chosen, "discovery")
+
+
+def listed_files(spark: SparkSession, base: str, listing: DataFrame) -> DataFrame:
+    """The captures of a written listing with their bytes."""
+    return file_sources.with_content(listing, _read(spark, base, "capture_files").select("path", "modification_time", "content"))
+
+
+def discovered_files(spark: SparkSession, base: str, capture_type: str, once: bool = False) -> DataFrame:
+    """Captures chosen by discovery for each simulation, with their bytes."""
+    return listed_files(spark, base, discovered_listing(spark, base, capture_type, once))
 
 
 def all_entity_states(spark: SparkSession, base: str) -> DataFrame:
@@ -84,10 +91,11 @@ def exercise_entity_states(spark: SparkSession, base: str) -> DataFrame:
     return dis.entity_states_from_files(discovered_files(spark, base, "DIS"))
 
 
-def exercise_proto_decoded(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded protobuf frames of the captures discovery assigns to each exercise."""
-    files = discovered_files(spark, base, "PROTO").select("exercise_id", "path", "content")
-    return proto.decode_proto_files(files)
+def _with_failures(spark: SparkSession, listing: DataFrame, rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` written under ``root``, beside ``failed_exercises``: those whose captures gave none."""
+    rows = _written(spark, rows, f"{root}/rows")
+    _written(spark, ingest_plan.exercises_without_rows(listing, rows), f"{root}/failed_exercises")
+    return rows
 
 
 # ---------------------------------------------------------------- sources
@@ -112,8 +120,16 @@ def dis_entity_states(spark: SparkSession, base: str) -> DataFrame:
     return all_entity_states(spark, base)
 
 
-def dis_messages(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
-    return dis.dis_messages(exercise_entity_states(spark, base), _ts(processed_at))
+def dis_messages(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, output_root: str | None = None) -> DataFrame:
+    """Entity states of every exercise's DIS captures; exercises without any are listed in ``failed_exercises``."""
+    listing = discovered_listing(spark, base, "DIS")
+    rows = listed_dis_messages(spark, base, listing, processed_at)
+    return _with_failures(spark, listing, rows, output_root or warehouse.fresh_location(spark, "dis-messages"))
+
+
+def listed_dis_messages(spark: SparkSession, base: str, listing: DataFrame, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
+    """Entity states of the captures of a written listing."""
+    return dis.dis_messages(dis.entity_states_from_files(listed_files(spark, base, listing)), _ts(processed_at))
 
 
 def dis_type_census(spark: SparkSession, base: str) -> DataFrame:
@@ -143,8 +159,17 @@ def proto_frames(spark: SparkSession, base: str) -> DataFrame:
     return proto.proto_frames(proto_files(spark, base))
 
 
-def protobuf_messages(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
-    return proto.protobuf_messages(exercise_proto_decoded(spark, base), _ts(processed_at))
+def protobuf_messages(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, output_root: str | None = None) -> DataFrame:
+    """Messages of every exercise's protobuf captures; exercises without any are listed in ``failed_exercises``."""
+    listing = discovered_listing(spark, base, "PROTO")
+    rows = listed_protobuf_messages(spark, base, listing, processed_at)
+    return _with_failures(spark, listing, rows, output_root or warehouse.fresh_location(spark, "protobuf-messages"))
+
+
+def listed_protobuf_messages(spark: SparkSession, base: str, listing: DataFrame, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
+    """Messages of the captures of a written listing."""
+    files = listed_files(spark, base, listing).select("exercise_id", "path", "content")
+    return proto.protobuf_messages(proto.decode_proto_files(files), _ts(processed_at))
 
 
 def proto_type_census(spark: SparkSession, base: str) -> DataFrame:
@@ -183,8 +208,7 @@ def capture_error_quarantine(spark: SparkSession, base: str, quarantine_root: st
     pb_fr = proto.proto_frames(_with_length(proto_files, spark, base))
     root = quarantine_root or warehouse.fresh_location(spark, "quarantine")
     rows = analytics.capture_error_quarantine(dis_fr, pb_fr)
-    rows.write.mode("overwrite").parquet(f"{root}/capture_errors")
-    return spark.read.schema(rows.schema).parquet(f"{root}/capture_errors")
+    return _written(spark, rows, f"{root}/capture_errors")
 
 
 def _with_length(reader, spark: SparkSession, base: str) -> DataFrame:
@@ -221,10 +245,14 @@ def normalize_document_text(spark: SparkSession, base: str) -> DataFrame:
     return documents.normalize_document_text(_read(spark, base, "documents"))
 
 
-def pdf_documents(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT) -> DataFrame:
+def pdf_documents(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED_AT, warehouse_root: str | None = None) -> DataFrame:
+    """Texts of all catalog PDFs, written to the warehouse by exercise and read back."""
     selected = documents.select_pdf_documents(_read(spark, base, "exercise_meta"))
     extracted = documents.extract_pdf_text(selected, _read(spark, base, "document_files"))
-    return documents.pdf_documents(selected, extracted, _ts(processed_at))
+    rows = warehouse.snapshot(spark, documents.pdf_documents(selected, extracted, _ts(processed_at)), "pdf-texts")
+    root = _warehouse(spark, warehouse_root, "warehouse")
+    written = warehouse.save_table(rows, root, "pdf_documents")
+    return warehouse.read_saved(spark, root, "pdf_documents", rows.columns, rows.schema) if written else rows
 
 
 # ---------------------------------------------------------------- geodesy
@@ -292,7 +320,7 @@ def register_exercises(spark: SparkSession, base: str, output_root: str | None =
     """The created list after registrations; fresh metadata records are written beside it."""
     requests = _read(spark, base, "exercise_requests")
     root = output_root or warehouse.fresh_location(spark, "registrations")
-    catalog.registered_metadata(requests).write.mode("overwrite").parquet(f"{root}/exercise_meta")
+    catalog.registered_metadata(requests).write.parquet(f"{root}/exercise_meta")
     return catalog.register_exercises(requests, _read(spark, base, "manifest_entries"))
 
 
@@ -501,13 +529,9 @@ def save_warehouse_table(spark: SparkSession, base: str, processed_at=DEFAULT_PR
     """Write the DIS table, rewrite it with the same rows, skip an empty write; read it back."""
     root = _warehouse(spark, warehouse_root, "warehouse")
     rows = dis_messages(spark, base, processed_at)
-    staged = warehouse.fresh_location(spark, "dis-rows")
-    rows.write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    ordered = rows.select(*[c for c in rows.columns if c != "exercise_id"], "exercise_id")
-    warehouse.save_table(ordered, root, "dis_messages")
-    warehouse.save_table(ordered, root, "dis_messages")
-    warehouse.save_table(ordered.limit(0), root, "dis_messages")
+    warehouse.save_table(rows, root, "dis_messages")
+    warehouse.save_table(rows, root, "dis_messages")
+    warehouse.save_table(rows.limit(0), root, "dis_messages")
     return warehouse.read_saved(spark, root, "dis_messages", schema=rows.schema).select(*rows.columns)
 
 
@@ -683,7 +707,8 @@ def _replayed_requests(spark: SparkSession, base: str, root: str) -> tuple[DataF
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
+    """``rows`` written to a new folder and read back; an existing folder is an error, never replaced."""
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

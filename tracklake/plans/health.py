@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators import metrics
-from tracklake.sources.warehouse import read_saved, upsert
+from tracklake.sources.warehouse import WAREHOUSE_TABLES, read_saved, upsert
 
 METRICS_TABLE = "metrics_collection"
 METRICS_KEY = ["experiment_id", "component", "collection_timestamp", "metric_name"]
@@ -74,12 +74,6 @@ def store_metrics(spark: SparkSession, rows: DataFrame, warehouse_root: str) ->
     upsert(spark, keyed, warehouse_root, METRICS_TABLE, METRICS_KEY, METRICS_PARTITIONS)
 
 
-METRICS_SCHEMA = (
-    "experiment_id string, component string, collection_timestamp timestamp, metric_name string, "
-    "metric_value decimal(15,6), unit string, created_at timestamp, collection_date date"
-)
-
-
 def read_metrics(spark: SparkSession, warehouse_root: str) -> DataFrame | None:
-    table = read_saved(spark, warehouse_root, METRICS_TABLE, schema=METRICS_SCHEMA)
+    table = read_saved(spark, warehouse_root, METRICS_TABLE, schema=WAREHOUSE_TABLES[METRICS_TABLE])
     return None if table is None else table.select(*METRICS_COLUMNS)

@@ -5,9 +5,9 @@ Steps, as one job per run:
 1. Ready exercises come from the manifest and metadata (``ready_exercises``).
 2. Discovery lists each simulation's captures; an exercise with a simulation
    without captures fails.
-3. DIS and protobuf captures are decoded once and written, partitioned by
-   exercise, to a staging folder under the shared checkpoint root; row counts
-   come from the staged rows, so nothing is decoded twice.
+3. DIS and protobuf captures are decoded once and written to a staging folder
+   under the shared checkpoint root; row counts come from the staged rows, so
+   nothing is decoded twice. The folder is removed at the end.
 4. Exercises whose chosen DIS or protobuf files gave no rows fail; the others
    have their partitions of ``dis_messages``, ``protobuf_messages`` and
    ``pdf_documents`` replaced (dynamic partition overwrite).
@@ -18,15 +18,12 @@ Rerunning over the same input rewrites the same partitions with the same rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators import catalog, dis, documents, proto
-from tracklake.session import checkpoint_root
 from tracklake.sources import files as file_sources
-from tracklake.sources.warehouse import save_table
+from tracklake.sources.warehouse import WAREHOUSE_TABLES, save_table, snapshot, staging_folder
 
 STATUS_DDL = "exercise_id string, status string, dis_rows bigint, protobuf_rows bigint, pdf_rows bigint"
 
@@ -70,6 +67,11 @@ def save_manifest(spark: SparkSession, manifest: DataFrame, warehouse_root: str)
     manifest.write.mode("overwrite").parquet(f"{folder}/v{versions[-1] + 1 if versions else 1}")
 
 
+def exercises_without_rows(listing: DataFrame, rows: DataFrame) -> DataFrame:
+    """Exercises with captures in ``listing`` of which none gave a row; their ingest fails."""
+    return listing.select("exercise_id").distinct().join(rows.select("exercise_id").distinct(), "exercise_id", "left_anti")
+
+
 def ingest(
     spark: SparkSession,
     manifest: DataFrame,
@@ -86,53 +88,40 @@ def ingest(
         ready = ready.filter("selected")
     ready_ids = ready.select("exercise_id").distinct()
     meta = exercise_meta.join(ready_ids, "exercise_id", "left_semi")
-    staging = f"{checkpoint_root(spark)}/ingest-staging-{uuid.uuid4().hex[:12]}"
-    found, dis_rows, pb_rows = _decoded_captures(spark, meta, capture_files, processed_at, staging)
-    dis_rows.write.partitionBy("exercise_id").parquet(f"{staging}/dis_messages")
-    pb_rows.write.partitionBy("exercise_id").parquet(f"{staging}/protobuf_messages")
-    selected_docs = documents.select_pdf_documents(meta)
-    extracted = documents.extract_pdf_text(selected_docs, document_files)
-    documents.pdf_documents(selected_docs, extracted, processed_at).write.partitionBy("exercise_id").parquet(
-        f"{staging}/pdf_documents"
-    )
-    staged_dis = spark.read.schema(dis_rows.schema).parquet(f"{staging}/dis_messages")
-    staged_pb = spark.read.schema(pb_rows.schema).parquet(f"{staging}/protobuf_messages")
-    staged_pdf = spark.read.schema(
-        "exercise_id string, document_name string, extracted_text string, status string, processed_at timestamp"
-    ).parquet(f"{staging}/pdf_documents")
-
-    per_exercise = found.groupBy("exercise_id").agg(
-        F.count_if(F.col("path").isNull()).alias("_empty_sims"),
-        F.count_if(F.col("capture_type") == "DIS").alias("_dis_files"),
-        F.count_if(F.col("capture_type") == "PROTO").alias("_pb_files"),
-    )
-    counts = (
-        ready_ids.join(per_exercise, "exercise_id", "left")
-        .join(staged_dis.groupBy("exercise_id").agg(F.count(F.lit(1)).alias("_dis")), "exercise_id", "left")
-        .join(staged_pb.groupBy("exercise_id").agg(F.count(F.lit(1)).alias("_pb")), "exercise_id", "left")
-        .join(staged_pdf.groupBy("exercise_id").agg(F.count(F.lit(1)).alias("_pdf")), "exercise_id", "left")
-        .fillna(0, ["_empty_sims", "_dis_files", "_pb_files", "_dis", "_pb", "_pdf"])
-    )
-    failed = (F.col("_empty_sims") > 0) | ((F.col("_dis_files") > 0) & (F.col("_dis") == 0)) | (
-        (F.col("_pb_files") > 0) & (F.col("_pb") == 0)
-    )
-    zero = F.lit(0).cast("long")
-    outcome = counts.select(
-        "exercise_id",
-        F.when(failed, "failed").otherwise("processed").alias("status"),
-        F.when(failed, zero).otherwise(F.col("_dis")).cast("long").alias("dis_rows"),
-        F.when(failed, zero).otherwise(F.col("_pb")).cast("long").alias("protobuf_rows"),
-        F.when(failed, zero).otherwise(F.col("_pdf")).cast("long").alias("pdf_rows"),
-    )
-    outcome.write.parquet(f"{staging}/outcome")
-    outcome = spark.read.parquet(f"{staging}/outcome")
-    done = outcome.filter(F.col("status") == "processed").select("exercise_id")
-
-    for name, staged in (("dis_messages", staged_dis), ("protobuf_messages", staged_pb), ("pdf_documents", staged_pdf)):
-        rows = staged.join(done, "exercise_id", "left_semi")
-        save_table(rows.select(*[c for c in staged.columns if c != "exercise_id"], "exercise_id"), warehouse_root, name)
+    with staging_folder(spark, "ingest") as staging:
+        found, dis_rows, pb_rows = _decoded_captures(spark, meta, capture_files, processed_at, staging)
+        selected_docs = documents.select_pdf_documents(meta)
+        extracted = documents.extract_pdf_text(selected_docs, document_files)
+        staged = {}
+        for name, rows in (
+            ("dis_messages", dis_rows),
+            ("protobuf_messages", pb_rows),
+            ("pdf_documents", documents.pdf_documents(selected_docs, extracted, processed_at)),
+        ):
+            rows.write.parquet(f"{staging}/{name}")
+            staged[name] = spark.read.schema(WAREHOUSE_TABLES[name]).parquet(f"{staging}/{name}")
+        outcome = snapshot(spark, _outcome(ready_ids, found, staged), "ingest-outcome")
+        done = outcome.filter(F.col("status") == "processed").select("exercise_id")
+        for name, rows in staged.items():
+            save_table(rows.join(done, "exercise_id", "left_semi"), warehouse_root, name)
 
     save_manifest(spark, catalog.advance_manifest(manifest, done, processed_at), warehouse_root)
     new_manifest = catalog.mark_processed(manifest, done, processed_at)
     new_manifest.write.mode("overwrite").parquet(f"{warehouse_root.rstrip('/')}/exercise_manifest")
     return outcome
+
+
+def _outcome(ready_ids: DataFrame, found: DataFrame, staged: dict[str, DataFrame]) -> DataFrame:
+    """Status and written row counts of every ready exercise."""
+    failed = found.filter("path is null").select("exercise_id")
+    for kind, name in (("DIS", "dis_messages"), ("PROTO", "protobuf_messages")):
+        failed = failed.union(exercises_without_rows(found.filter(F.col("capture_type") == kind), staged[name]))
+    out = ready_ids.join(failed.distinct().withColumn("failed", F.lit(True)), "exercise_id", "left")
+    counts = {"dis_rows": "dis_messages", "protobuf_rows": "protobuf_messages", "pdf_rows": "pdf_documents"}
+    for column, name in counts.items():
+        out = out.join(staged[name].groupBy("exercise_id").agg(F.count("*").alias(column)), "exercise_id", "left")
+    return out.select(
+        "exercise_id",
+        F.when(F.col("failed"), "failed").otherwise("processed").alias("status"),
+        *[F.when(F.col("failed"), F.lit(0)).otherwise(F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in counts],
+    )
