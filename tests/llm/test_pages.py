@@ -21,6 +21,12 @@ def test_declared_parts_are_left_out():
     assert main_text('a "b" <p title="x>y">c') == 'a "b"\n\nc'
 
 
+def test_stray_quotes_and_tags_without_an_end():
+    assert main_text("""<p title=it's>One</p><p>don't <a href="x"">stop</a> 2 > 1</p><p data-x = "1 > 0">Two""") == "One\n\ndon't stop 2 > 1\n\nTwo"
+    assert main_text("<p>One</p><p class='cut") == "One"
+    assert main_text("<p>One</p>" + "<p a='" * 50_000) == "One"
+
+
 def test_repeated_branches_of_a_host_are_left_out(spark):
     def page(k: int) -> str:
         return f"<body><div class=top><span>Welcome to our site</span></div><div class=txt><p>Story number {k}</p><p>{'so ' * k}it went</p></div></body>"

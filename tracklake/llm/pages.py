@@ -46,8 +46,9 @@ NOISE_WORDS = frozenset(
 CONTENT = frozenset(["article", "main"])
 _CLOSES_ITSELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 _HOLDS_PARAGRAPHS = frozenset("html body div section article main td th li dd blockquote figure header footer aside nav form".split())
+#: Comments, tags and declarations. Quotes only hold a ``>`` after an equals sign, and a tag without an end takes the rest of the page.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|<[!?][^>]*>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*>""", re.S
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _RAW_END = {t: re.compile(f"</{t}(?=[\\s/>])", re.I) for t in RAW}
