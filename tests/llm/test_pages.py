@@ -55,6 +55,14 @@ def test_archives_round_trip(spark):
     assert archives.archive_and_read_back(spark, frame.limit(0)).count() == 0
 
 
+def test_tasks_go_on_after_a_full_package(spark, tmp_path):
+    frame = spark.range(0, 100, 1, 2).selectExpr("id page_id", "'u' url", "concat('page ', id) html")
+    packages = archives.write_archives(spark, frame, str(tmp_path), most_bytes=1000)
+    sizes = [r["records"] for r in packages.collect()]
+    assert sum(sizes) == 100 and len(sizes) > 2 and max(sizes) > 1
+    assert sorted(r["page_id"] for r in archives.read_archives(spark, packages).collect()) == list(range(100))
+
+
 def test_directory_with_more_members_than_a_plain_zip_can_count():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
 import json
 import struct
 import uuid
@@ -143,9 +144,11 @@ def read_package(source: BinaryIO, size: int) -> Iterator[bytes]:
         k = stop
 
 
-def write_archives(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+def write_archives(spark: SparkSession, pages: DataFrame, root: str, most_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write every row of ``pages(page_id, url, html)`` to packages under ``root``; returns (path, records).
 
+    A task starts a new package when one holds ``most_bytes``.
+
     Of equal payloads of at least 100 bytes, only the page with the smallest
     page_id gets a response record, the others revisit it. A null html is an empty
     payload. Rows repeated under that smallest page_id are all responses, and so are pages without page_id.
@@ -175,17 +178,13 @@ def write_archives(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
         while (first := next(left, None)) is not None:
             path = f"{folder}/{uuid.uuid4().hex}.wacz"
             with open_output(path) as out:
-                n = write_package(out, _chain(first, left))
+                # chain(), unlike a generator, leaves ``left`` open when a full package drops it.
+                n = write_package(out, itertools.chain([first], left), most_bytes)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [n]})
 
     return snapshot(spark, rows.mapInArrow(work, "path string, records long"), "packages")
 
 
-def _chain(first, rest: Iterator) -> Iterator:
-    yield first
-    yield from rest
-
-
 def read_archives(spark: SparkSession, packages: DataFrame) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every record in ``packages(path)``."""
     prepare(spark)
