@@ -7,7 +7,7 @@ import io
 import zipfile
 
 from tracklake.llm import archives
-from tracklake.llm.pages import extract, main_text
+from tracklake.llm.pages import extract, main_text, read_page
 
 
 def test_declared_parts_are_left_out():
@@ -42,6 +42,19 @@ def test_repeated_branches_of_a_host_are_left_out(spark):
     assert extract(spark, pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    def page(k: int, token: int, box: str) -> str:
+        return f"<html><head><script>var t={token}</script></head><body data-t={token}><{box}><p>Story {k} went on</p></{box}></body></html>"
+
+    rows = [(k, f"https://one-{box}.example/?t={k}", page(1, k, box)) for box in ("article", "div") for k in range(8)]
+    rows += [(k, f"https://five-{box}.example/?t={k}", page(k % 5, k, box)) for box in ("article", "div") for k in range(5000)]
+    got = extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == len(rows)
+    assert all(r["text"] == f"Story {r['page_id'] % 5 if 'five' in r['url'] else 1} went on" for r in got)
+    low = frozenset(e.path[-1] for e in read_page(page(1, 1, "article"))[1])
+    assert main_text(page(1, 1, "article"), low) == "Story 1 went on"
+
+
 def test_archives_round_trip(spark):
     long, short = "ä" * 60, "b" * 99
     pages = [(5, "u", long), (3, None, long), (9, "u", long), (1, "u", short), (2, "u", short), (4, "u", None), (6, "u\r\nX: y", "\r\n\r\n" * 40), (7, "u", "")]

@@ -60,6 +60,7 @@ class Element:
     path: tuple[int, ...]
     noise: bool
     content: bool
+    repeated: bool = False
     shape: list[str] = field(default_factory=list)
 
 
@@ -74,7 +75,7 @@ def _open(tag: str, attributes: str, parent: Element, low: frozenset[int]) -> El
     if len(path) < _DEEPEST:
         label = f"{path[-1] if path else 0}/{tag}.{'.'.join(words)}"
         path = (*path, xxhash.xxh64_intdigest(label.encode()) >> 1)
-    return Element(tag, path, noise or (not content and path[-1] in low), content)
+    return Element(tag, path, noise, content, parent.repeated or path[-1] in low)
 
 
 @dataclass
@@ -86,7 +87,7 @@ class Block:
 
 
 def read_page(source: str, low: frozenset[int] = frozenset()) -> tuple[list[Block], list[Element]]:
-    """Text blocks and elements of a page in their order; elements at paths in ``low`` count as noise."""
+    """Text blocks and elements of a page in their order; elements at and below paths in ``low`` are marked as repeated."""
     root = Element("", (), False, False)
     stack, blocks, elements = [root], [], []
     pieces: list[str] = []
@@ -147,12 +148,23 @@ def read_page(source: str, low: frozenset[int] = frozenset()) -> tuple[list[Bloc
     return blocks, elements
 
 
-def main_text(source: str | None, low: frozenset[int] = frozenset()) -> str:
-    """The page's article, blocks joined by an empty line. If the page marks an article or main part, only what is inside."""
-    blocks, _ = read_page(source or "", low)
+def _declared(blocks: list[Block]) -> list[Block]:
+    """What the page doesn't declare as noise. If it marks an article or main part, only what is inside."""
     kept = [b for b in blocks if not b.owner.noise]
-    marked = [b for b in kept if b.owner.content]
-    return "\n\n".join(b.text for b in marked or kept)
+    return [b for b in kept if b.owner.content] or kept
+
+
+def main_text(source: str | None, low: frozenset[int] = frozenset()) -> str:
+    """The page's article without branches in ``low``, blocks joined by an empty line.
+
+    A marked article or main part stays whole, and so does a page that is repeated from its root on.
+    """
+    blocks, elements = read_page(source or "", low)
+    kept = _declared(blocks)
+    whole = elements and elements[0].tag in ("html", "body") and elements[0].repeated
+    if not whole:
+        kept = [b for b in kept if b.owner.content or not b.owner.repeated]
+    return "\n\n".join(b.text for b in kept)
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +173,8 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "html"):
             rows = set()
             for host, source in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                page = xxhash.xxh64_intdigest(source.encode()) >> 1
                 blocks, elements = read_page(source)
+                page = xxhash.xxh64_intdigest("\n".join(b.text for b in _declared(blocks)).encode()) >> 1
                 shapes: dict[tuple[int, ...], list[str]] = {}
                 for e in elements:
                     shapes.setdefault(e.path, []).extend(e.shape)
@@ -181,7 +193,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     With m pages that have the node, presentation is worth the entropy, to the base m,
     of its variants, and content 1 less the mean entropy of its texts over the
     pages. The node gets the larger, and a branch the largest of the node and all below
-    it. Pages with the same html count once.
+    it. Pages with the same text, apart from what they declare as noise, count once: copies of
+    a page often differ in scripts, attributes or adverts.
     """
     raw = pages.filter("host <> '' and html is not null").select("host", "html").mapInArrow(
         _nodes, "host string, path array<long>, kind int, value long, page long"
