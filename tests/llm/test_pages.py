@@ -42,6 +42,20 @@ def test_repeated_branches_of_a_host_are_left_out(spark):
     assert extract(spark, pages.limit(0)).count() == 0
 
 
+def test_words_on_wrappers_keep_the_article():
+    for wrapper in (
+        'body class="no-sidebar"', 'body class="sidebar"', 'div class="overflow-hidden"', 'div style="overflow: hidden"', "form", 'div class="banner"',
+        'article class="category-social"', 'article class="social"', 'main id="widget"', 'div class="content-sidebar-wrap"',
+    ):
+        page = f"<{wrapper}><article><p>Story</p><div class='cookie-notice'>We use cookies</div></article></{wrapper.split()[0]}>"
+        assert main_text(page) == "Story", wrapper
+        assert main_text(page.replace("article>", "section>")) == ("" if wrapper in ("form", 'div class="banner"') else "Story"), wrapper
+    assert main_text("<main><h1>Title</h1><form><article>Story</article><nav>Home</nav></form></main>") == "Title\n\nStory"
+    comments = "<section id=comments><article class=comment-body>Nice</article><article>Post</article></section>"
+    assert main_text(f"<main><article>Story{comments}</article>{comments}</main><div class=related-posts><article>More</article></div>") == "Story"
+    assert main_text("<div class='site-header'>Site</div><div class='has-header'><p hidden>x</p>Story</div>") == "Story"
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     def page(k: int, token: int, box: str) -> str:
         return f"<html><head><script>var t={token}</script></head><body data-t={token}><{box}><p>Story {k} went on</p></{box}></body></html>"

@@ -43,14 +43,22 @@ NOISE_WORDS = frozenset(
     "social cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login comment comments "
     "disqus respond replies reply pagination pager toolbar search copyright contentinfo skip".split()
 )
+#: Words that may stand beside a noise word in one class, id or role: "site-footer" is noise, "no-sidebar" is not.
+BOX_WORDS = frozenset(
+    "area articles bar block body bottom box btn button component container entry fixed form global group header icon icons "
+    "inner item items left link links list main message outer page panel post posts primary right secondary section site "
+    "sticky text title to top wrap wrapper".split()
+)
 CONTENT = frozenset(["article", "main"])
+_HEADER = frozenset(["header"])
 _CLOSES_ITSELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 _HOLDS_PARAGRAPHS = frozenset("html body div section article main td th li dd blockquote figure header footer aside nav form".split())
 #: Comments, tags and declarations. Quotes only hold a ``>`` after an equals sign, and a tag without an end takes the rest of the page.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*>""", re.S
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_TELLING = frozenset("class id role itemprop hidden".split())
 _RAW_END = {t: re.compile(f"</{t}(?=[\\s/>])", re.I) for t in RAW}
 
 
@@ -61,21 +69,43 @@ class Element:
     noise: bool
     content: bool
     repeated: bool = False
+    #: Inside an article, not only a main part.
+    article: bool = False
+    #: Noise by its words or as a form, and around a declared article: both may describe a page's outer wrapper.
+    doubtful: bool = False
+    wraps: bool = False
     shape: list[str] = field(default_factory=list)
 
 
-def _open(tag: str, attributes: str, parent: Element, low: frozenset[int]) -> Element:
-    """The element of a start tag, with its node in the tree and what it declares about itself."""
-    values = " ".join((v or k).strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)) if attributes else ""
+def _names_noise(values: str, more: frozenset[str]) -> bool:
+    """Whether a class, id or role among ``values`` consists of noise words, alone or with words for boxes."""
+    for name in values.split():
+        words = set(re.findall(r"[^\W\d_]+", name))
+        if name == "hidden" or words & (NOISE_WORDS | more) and words <= NOISE_WORDS | BOX_WORDS | more:
+            return True
+    return False
+
+
+def _open(tag: str, attributes: str, parent: Element, low: frozenset[int], wrapper: bool) -> Element:
+    """The element of a start tag, with its node in the tree and what it declares about itself.
+
+    Words never make noise of the page's root, its main part or an article that isn't inside another one, nor of a ``wrapper``.
+    """
+    found = _ATTRIBUTE.findall(attributes) if attributes else ()
+    values = " ".join((v or k).strip("\"'").lower() for k, v in found if k.lower() in _TELLING)
     words = re.findall(r"[a-z]+", values)
-    content = parent.content or tag in CONTENT or "articlebody" in words
-    noise = parent.noise or tag in NOISE or "hidden" in words or not NOISE_WORDS.isdisjoint(words)
-    noise = noise or (tag == "header" or words[-1:] == ["header"]) and not parent.content
+    declared = tag in CONTENT or "articlebody" in words
+    content = parent.content or declared
+    doubtful = tag == "form"
+    if words and tag not in ("html", "body", "main") and not (declared and not parent.article):
+        doubtful = doubtful or _names_noise(values, frozenset() if parent.content else _HEADER)
+    noise = parent.noise or tag in NOISE and tag != "form" or tag == "header" and not parent.content or doubtful and not wrapper
     path = parent.path
     if len(path) < _DEEPEST:
         label = f"{path[-1] if path else 0}/{tag}.{'.'.join(words)}"
         path = (*path, xxhash.xxh64_intdigest(label.encode()) >> 1)
-    return Element(tag, path, noise, content, parent.repeated or path[-1] in low)
+    article = parent.article or declared and tag != "main"
+    return Element(tag, path, noise, content, parent.repeated or path[-1] in low, article, doubtful)
 
 
 @dataclass
@@ -87,7 +117,18 @@ class Block:
 
 
 def read_page(source: str, low: frozenset[int] = frozenset()) -> tuple[list[Block], list[Element]]:
-    """Text blocks and elements of a page in their order; elements at and below paths in ``low`` are marked as repeated."""
+    """Text blocks and elements of a page in their order; elements at and below paths in ``low`` are marked as repeated.
+
+    If no article is left, forms and elements with noise words that hold one count as its wrappers, not as noise.
+    """
+    blocks, elements = _read(source, low, frozenset())
+    wrappers = frozenset(k for k, e in enumerate(elements) if e.doubtful and e.wraps)
+    if wrappers and not any(b.owner.article and not b.owner.noise for b in blocks):
+        return _read(source, low, wrappers)
+    return blocks, elements
+
+
+def _read(source: str, low: frozenset[int], wrappers: frozenset[int]) -> tuple[list[Block], list[Element]]:
     root = Element("", (), False, False)
     stack, blocks, elements = [root], [], []
     pieces: list[str] = []
@@ -135,7 +176,10 @@ def read_page(source: str, low: frozenset[int] = frozenset()) -> tuple[list[Bloc
             close(tag, _CLOSES_ITSELF[tag])
         if tag in VOID:
             continue
-        element = _open(tag, found[3], stack[-1], low)
+        element = _open(tag, found[3], stack[-1], low, len(elements) in wrappers)
+        if (element.content and not stack[-1].content or element.article and not stack[-1].article) and not element.doubtful:
+            for outer in stack:
+                outer.wraps = True
         if tag not in stack[-1].shape[-1:]:
             stack[-1].shape.append(tag)
         elements.append(element)
