@@ -56,6 +56,17 @@ def test_words_on_wrappers_keep_the_article():
     assert main_text("<div class='site-header'>Site</div><div class='has-header'><p hidden>x</p>Story</div>") == "Story"
 
 
+def test_repeated_branches_inside_an_article_are_left_out(spark):
+    def page(k: int, box: str) -> str:
+        story = f"<h1>Story {k}</h1><p>It went <em>on</em> for <a href=/{k}>{k}</a> days</p><p><b>Then</b> {k} more</p>"
+        return f"<html><body><{box}><div class=x><p>Support our site</p></div>{story}<div><a>Read more</a></div></{box}></body></html>"
+
+    rows = [(k, f"https://{box}.example/{k}", page(k, box)) for box in ("article", "main", "div") for k in range(20)]
+    for r in extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        k = r["page_id"]
+        assert r["text"] == f"Story {k}\n\nIt went on for {k} days\n\nThen {k} more"
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     def page(k: int, token: int, box: str) -> str:
         return f"<html><head><script>var t={token}</script></head><body data-t={token}><{box}><p>Story {k} went on</p></{box}></body></html>"

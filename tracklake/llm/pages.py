@@ -26,6 +26,8 @@ from tracklake.sources.warehouse import snapshot
 
 LEAST_IMPORTANCE = 0.2
 LEAST_PAGES = 5
+#: Share of a declared article that must be left after its repeated branches went; with less, the page is a copy of others.
+LEAST_LEFT = 0.1
 _DEEPEST = 40
 
 #: Elements without content, elements whose content is no markup, and elements inside a line.
@@ -201,14 +203,16 @@ def _declared(blocks: list[Block]) -> list[Block]:
 def main_text(source: str | None, low: frozenset[int] = frozenset()) -> str:
     """The page's article without branches in ``low``, blocks joined by an empty line.
 
-    A marked article or main part stays whole, and so does a page that is repeated from its root on.
+    An article or main part of which hardly anything would be left stays whole, and so does a page that is repeated from its root on.
     """
     blocks, elements = read_page(source or "", low)
-    kept = _declared(blocks)
-    whole = elements and elements[0].tag in ("html", "body") and elements[0].repeated
-    if not whole:
-        kept = [b for b in kept if b.owner.content or not b.owner.repeated]
-    return "\n\n".join(b.text for b in kept)
+    declared = _declared(blocks)
+    kept = [b for b in declared if not b.owner.repeated]
+    if declared and declared[0].owner.content:
+        whole = sum(len(b.text) for b in kept) < LEAST_LEFT * sum(len(b.text) for b in declared)
+    else:
+        whole = elements and elements[0].tag in ("html", "body") and elements[0].repeated
+    return "\n\n".join(b.text for b in (declared if whole else kept))
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,8 +273,8 @@ def extract(spark: SparkSession, pages: DataFrame, least_importance: float = LEA
     Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by an empty line. A null or empty html gives an
     empty text. Branches are judged on hosts with at least ``LEAST_PAGES`` different pages
-    that have them; pages without a host are only cleaned of what they declare. A part that is
-    declared as article is never judged. Other columns are not read.
+    that have them, also inside a declared article; pages without a host are only cleaned of what they
+    declare. Other columns are not read.
     """
     prepare(spark)
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
