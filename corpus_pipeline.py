@@ -14,40 +14,58 @@ from tracklake.sources.tables import read_table
 from tracklake.sources.warehouse import snapshot
 
 LEAST_LANGUAGE_SCORE = 0.3
+ROW = "_row"
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``rejected``; rows without doc_id stay.
+def _keyed(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a key of its own for every row, as doc_id may be null or repeated. Written, so that the keys stay."""
+    return snapshot(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), f"{name}-input")
 
-    The ids are written first, so that Spark knows their size and only broadcasts a small table.
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    """The texts, each under its row's key instead of its doc_id."""
+    return keyed.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(spark: SparkSession, keyed: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The documents of ``keyed`` less the rows whose key is in ``rejected.doc_id``.
+
+    The keys are written first, so that Spark knows their size and only broadcasts a small table.
     """
-    ids = snapshot(spark, rejected.select("doc_id").filter("doc_id is not null").distinct(), name)
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    rows = snapshot(spark, rejected.select(F.col("doc_id").alias(ROW)).distinct(), name)
+    return keyed.join(rows, ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents without letters and those whose language can't be told."""
-    found = language.identify(spark, docs, language.fit(spark, docs))
+    keyed = _keyed(spark, docs, "language")
+    found = language.identify(spark, _texts(keyed), language.fit(spark, docs))
     bad = found.filter((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return _without(spark, docs, bad, "unknown-languages")
+    return _without(spark, keyed, bad, "unknown-languages")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
+    keyed = _keyed(spark, docs, "quality")
     model = quality.fit(spark, docs, read_table(spark, tables, "labels"))
-    return _without(spark, docs, quality.score(spark, docs, model).filter("predicted = 0"), "poor-quality")
+    return _without(spark, keyed, quality.score(spark, _texts(keyed), model).filter("predicted = 0"), "poor-quality")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates."""
-    found = simhash.near_duplicates(spark, docs)
-    return _without(spark, docs, found.filter("doc_id <> component_id"), "near-duplicates")
+    """Keeps one row of each group of near duplicates: of the smallest doc_id, or without doc_id if none has one."""
+    keyed = _keyed(spark, docs, "near-duplicates")
+    found = simhash.near_duplicates(spark, _texts(keyed)).select(F.col("doc_id").alias(ROW), "component_id")
+    found = snapshot(spark, found.join(keyed.select(ROW, "doc_id"), ROW), "near-duplicate-groups")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    others = found.join(first.select(f"first.{ROW}"), ROW, "left_anti")
+    return _without(spark, keyed, others.select(F.col(ROW).alias("doc_id")), "near-duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    found = contamination.find_leaks(spark, docs, read_table(spark, tables, "benchmark"))
-    return _without(spark, docs, found, "benchmark-leaks")
+    """Drops documents that hold a benchmark item, also one without item_id."""
+    keyed = _keyed(spark, docs, "benchmark")
+    items = read_table(spark, tables, "benchmark").select(F.coalesce("item_id", F.lit(-1)).alias("item_id"), "text")
+    return _without(spark, keyed, contamination.find_leaks(spark, _texts(keyed), items), "benchmark-leaks")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
