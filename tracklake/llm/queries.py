@@ -3,13 +3,30 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import archives, contamination, language, licenses, mixing, neighbours, pages, quality, simhash, tokens
+from tracklake.llm import (
+    archives,
+    contamination,
+    filter_audit,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    pages,
+    quality,
+    simhash,
+    tokens,
+    toxicity,
+)
 from tracklake.sources.tables import read_table
 
+#: The result of ``filter_interactions`` in DuckDB's SQL.
+FILTER_INTERACTIONS_SQL = resources.files(__package__).joinpath("filter_audit.sql").read_text(encoding="utf-8")
+
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its group of near duplicates."""
@@ -64,3 +81,14 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's size and target."""
     planned = mixing.copies(spark, read_table(spark, tables, "documents"))
     return planned.withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity score and its toxic passages, learned from the labelled documents."""
+    docs = read_table(spark, tables, "documents")
+    return toxicity.score(spark, docs, toxicity.fit(spark, docs, read_table(spark, tables, "labels")))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove in each language, for every order of applying them."""
+    return filter_audit.audit(spark, read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
