@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions
+from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions, tracks
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
 from tracklake.plans import catalog_apply, health, health_history
@@ -202,6 +202,46 @@ def opposing_force_contacts(spark: SparkSession, base: str, radius: float = 5000
     return engagements.opposing_force_contacts(dis.entity_states_from_files(discovered_files(spark, base, "DIS", once=True)), radius)
 
 
+def exercise_position_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Timed position reports of every exercise, each DIS capture once."""
+    return tracks.position_reports(discovered_files(spark, base, "DIS", once=True))
+
+
+def stored_position_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Timed position reports of all ``.bin`` captures."""
+    files = dis_files(spark, base, ("modification_time",))
+    return tracks.position_reports(files.withColumn("segment_no", file_sources.segment_number(F.col("path"))))
+
+
+def entity_positions_per_second(spark: SparkSession, base: str, hold: float = 12.0) -> DataFrame:
+    """Every entity's position at each full second, by dead reckoning from its last report."""
+    return tracks.entity_positions_per_second(exercise_position_reports(spark, base), hold)
+
+
+def unit_formations(spark: SparkSession, base: str, radius: float = 2000.0, min_size: int = 3) -> DataFrame:
+    """Groups of entities of one force that stand or move together, in each minute of an exercise."""
+    return tracks.unit_formations(exercise_position_reports(spark, base), radius, min_size)
+
+
+def simplified_tracks(spark: SparkSession, base: str, tolerance: float = 25.0) -> DataFrame:
+    """Few reports that draw every entity's track to within ``tolerance`` metres."""
+    return tracks.simplified_tracks(stored_position_reports(spark, base), tolerance)
+
+
+def smoothed_tracks(spark: SparkSession, base: str) -> DataFrame:
+    """Smoothed positions of all reports, with impossible jumps marked."""
+    return tracks.smoothed_tracks(stored_position_reports(spark, base))
+
+
+def engagement_sequences(spark: SparkSession, base: str, limit: float = 60.0) -> DataFrame:
+    """Every shot, with the emission before it and the hit after it."""
+    files = discovered_files(spark, base, "DIS", once=True)
+    time = tracks.frame_time_ms(F.col("timestamp"), F.col("modification_time")).alias("time_ms")
+    return engagements.engagement_sequences(
+        dis.dis_weapon_events(files).select("*", time), dis.timed_emissions(files).select("*", time), limit
+    )
+
+
 def capture_error_quarantine(spark: SparkSession, base: str, quarantine_root: str | None = None) -> DataFrame:
     """Framing failures written to their own quarantine table, read back."""
     dis_fr = dis.dis_headers(_with_length(dis_files, spark, base))

@@ -471,7 +471,12 @@ def dis_emissions(files: DataFrame) -> DataFrame:
     Systems without beams and beams without targets keep one row with NULLs;
     a frame whose counted lists run past its end gives no rows.
     """
-    return decode_pdus(files, _emission_batch, EMISSION_DDL, {23: HEADER_BYTES}).drop("timestamp", "pdu_type")
+    return timed_emissions(files).drop("timestamp")
+
+
+def timed_emissions(files: DataFrame) -> DataFrame:
+    """``dis_emissions`` with the header's timestamp."""
+    return decode_pdus(files, _emission_batch, EMISSION_DDL, {23: HEADER_BYTES}).drop("pdu_type")
 
 
 # ---------------------------------------------------------------- radio

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.analytics import ENTITY_KEY, report_order
+from tracklake.operators.tracks import in_slots
 
 FRIENDLY, OPPOSING = 1, 2
 ENTITY_IMPACT = 1
@@ -80,3 +81,32 @@ def opposing_force_contacts(entity_states: DataFrame, radius: float = 5000.0) ->
         .groupBy("exercise_id", "friendly", "opposing")
         .agg(F.count(F.lit(1)).alias("contacts"), F.min("distance").alias("min_distance"))
     )
+
+
+def engagement_sequences(weapon_events: DataFrame, emissions: DataFrame, limit: float = 60.0) -> DataFrame:
+    """Every shot with the shooter's last emission before it and the hit that followed, each at most ``limit`` seconds away.
+
+    Both inputs need ``time_ms``. A shooter's emissions, shots and hits are laid on one time line. A shot's emission is the last one before
+    it; its hit is the next event among shots and hits, so that a further shot ends the search.
+    """
+    limit_ms = int(limit * 1000)
+    frame = ["exercise_id", "time_ms", "path", "offset"]
+    emitted = emissions.select(*frame, *[F.col(f"emitter_{a}").alias(b) for a, b in zip(("site", "app", "entity"), ENTITY_KEY)], F.lit("emission").alias("kind"))
+    is_fire = F.col("event_type") == "fire"
+    shots = weapon_events.filter(is_fire | (F.col("result") == ENTITY_IMPACT)).select(
+        *frame, *[F.col(f"firing_{a}").alias(b) for a, b in zip(("site", "app", "entity"), ENTITY_KEY)],
+        F.when(is_fire, "fire").otherwise("hit").alias("kind"),
+    )
+    line = in_slots(emitted.distinct().unionByName(shots), limit_ms)
+    by_shooter = Window.partitionBy("exercise_id", *ENTITY_KEY, "slot").orderBy("time_ms", "path", "offset")
+    event = F.struct("time_ms", "path", "offset", "kind")
+    emission = F.last(F.when(F.col("kind") == "emission", event), ignorenulls=True).over(by_shooter.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.first(F.when(F.col("kind") != "emission", event), ignorenulls=True).over(by_shooter.rowsBetween(1, Window.unboundedFollowing))
+    fires = line.withColumn("_emission", emission).withColumn("_hit", following).filter("own and kind = 'fire'")
+    before = F.when(F.col("time_ms") - F.col("_emission.time_ms") <= limit_ms, F.col("_emission"))
+    after = F.when((F.col("_hit.kind") == "hit") & (F.col("_hit.time_ms") - F.col("time_ms") <= limit_ms), F.col("_hit"))
+    return fires.select(
+        "exercise_id", F.col("path").alias("fire_path"), F.col("offset").alias("fire_offset"), F.timestamp_millis("time_ms").alias("fired_at"),
+        *ENTITY_KEY, before["path"].alias("emission_path"), before["offset"].alias("emission_offset"),
+        after["path"].alias("hit_path"), after["offset"].alias("hit_offset"), (before.isNotNull() & after.isNotNull()).alias("complete"),
+    )
