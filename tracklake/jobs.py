@@ -12,6 +12,8 @@ Python stage receives the fewest columns it needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tracklake.plans import catalog_apply, health, health_history
 from tracklake.plans import ingest as ingest_plan
 from tracklake.sources import csv_logs, export, warehouse
 from tracklake.sources.tables import read_table, read_table_stream
+from tracklake.streaming import alarms
 from tracklake.streaming import capture as capture_stream
 from tracklake.streaming import entities as entities_stream
 from tracklake.streaming import runner
@@ -674,8 +677,6 @@ def health_incidents(
 
 def default_ticks(day: str = "2026-11-01") -> list[str]:
     """Every 20 minutes over one UTC day."""
-    import datetime as dt
-
     start = dt.datetime.fromisoformat(day)
     return [(start + dt.timedelta(minutes=20 * k)).strftime("%Y-%m-%d %H:%M:%S") for k in range(72)]
 
@@ -738,6 +739,34 @@ def collector_stream_capture(spark: SparkSession, base: str, output_root: str |
     return capture_stream.segment_listing(spark, root)
 
 
+def lost_message_alarms(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Run the live loss alarm over finished tables until both are drained; one row per message that no collector received."""
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "lost-messages")
+    ends = [_read(spark, base, t).agg(F.max(c)).first()[0] for t, c in (("sent_messages", "sent_at"), ("collector_events", "arrived_at"))]
+    last = max((t for t in ends if t is not None), default=dt.datetime(1970, 1, 1))
+    sent = alarms.sent_keys(read_table_stream(spark, base, "sent_messages"))
+    received = alarms.received_keys(read_table_stream(spark, base, "collector_events"))
+    stream = alarms.lost_messages(*alarms.finished_keys(spark, sent, received, last, root))
+    runner.run_available(stream, f"{root}/alarms", f"{root}/checkpoint")
+    return runner.read_sink(spark, f"{root}/alarms", stream.schema)
+
+
+def silent_collector_alarms(spark: SparkSession, base: str, silence: float = 30.0, output_root: str | None = None) -> DataFrame:
+    """Run the collector watchdog over a finished event table until it is drained; one row per silence.
+
+    A silence that nothing ends counts if the table goes on beyond its alarm.
+    """
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "silent-collectors")
+    stream = alarms.silence_alarms(runner.finished_events(spark, base, root), silence)
+    with alarms.rocksdb_state(spark):
+        runner.run_available(stream, f"{root}/alarms", f"{root}/checkpoint")
+    last = _read(spark, base, "collector_events").agg(F.max("arrived_at")).first()[0]
+    found = alarms.alarms_with_ends(runner.read_sink(spark, f"{root}/alarms", stream.schema))
+    return found.filter(F.col("ended_at").isNotNull() | (F.col("alarm_at") < F.lit(last)))
+
+
 def _replayed_requests(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Catalog requests with their exercise's state on arrival, and the outcome of every linked path; both written under ``root``."""
     meta = _read(spark, base, "exercise_meta")
