@@ -135,7 +135,8 @@ def _walk_dis(data: np.ndarray, offsets: np.ndarray):
     return rows.astype(np.int64), start_arr, np.asarray(sizes, dtype=np.int64), codes
 
 
-def _frame_batch(batch: pa.RecordBatch, with_bytes: bool = True):
+def split_frames(batch: pa.RecordBatch, with_bytes: bool = True):
+    """File index and ``FRAME_DDL`` columns of every frame in the ``content`` of a batch of files."""
     data, offsets = binary_buffers(batch.column("content"))
     rows, starts, sizes, codes = _walk_dis(data, offsets)
     has_header = codes != 1
@@ -162,6 +163,20 @@ def _frame_batch(batch: pa.RecordBatch, with_bytes: bool = True):
     return rows, arrays
 
 
+def frames_of_types(contents: pa.Array, types: list[int] | None = None) -> tuple[np.ndarray, list[pa.Array]]:
+    """File index, then offset, PDU type, bytes and error of the frames of ``types`` (all by default) and of every error."""
+    data, offsets = binary_buffers(contents)
+    rows, starts, sizes, codes = _walk_dis(data, offsets)
+    whole = codes == 0
+    kinds = np.zeros(len(rows), dtype=np.int32)
+    kinds[whole] = data[starts[whole] + 2]
+    if types is not None:
+        keep = ~whole | np.isin(kinds, types)
+        rows, starts, sizes, codes, whole, kinds = (a[keep] for a in (rows, starts, sizes, codes, whole, kinds))
+    error = pa.array(_ERRORS[codes.astype(np.int64)], type=pa.string())
+    return rows, [pa.array(starts - offsets[rows], pa.int64()), pa.array(kinds, mask=~whole), slices_to_binary(data, starts, sizes), error]
+
+
 def dis_frames(files: DataFrame) -> DataFrame:
     """Split DIS capture files into PDU frames on each header's declared length.
 
@@ -170,13 +185,13 @@ def dis_frames(files: DataFrame) -> DataFrame:
     (``truncated`` or ``bad_length``) carrying the remaining bytes, and the walk
     of that file ends. Empty files give no rows; there is no cap on frames.
     """
-    return map_batches(files, _frame_batch, FRAME_DDL, consumed=("content",))
+    return map_batches(files, split_frames, FRAME_DDL, consumed=("content",))
 
 
 def dis_headers(files: DataFrame) -> DataFrame:
     """``dis_frames`` without the frames' bytes, for counting."""
     return map_batches(
-        files, functools.partial(_frame_batch, with_bytes=False), FRAME_DDL.replace("frame binary, ", ""), consumed=("content",)
+        files, functools.partial(split_frames, with_bytes=False), FRAME_DDL.replace("frame binary, ", ""), consumed=("content",)
     )
 
 
@@ -297,7 +312,7 @@ def _entity_state_batch(batch: pa.RecordBatch):
 
 def entity_states_of_file(content: bytes) -> pa.Table:
     """One capture file's entity states in file order, with each source frame as ``template``."""
-    _, arrays = _frame_batch(pa.RecordBatch.from_arrays([pa.array([content], type=pa.binary())], ["content"]))
+    _, arrays = split_frames(pa.RecordBatch.from_arrays([pa.array([content], type=pa.binary())], ["content"]))
     frames = pa.RecordBatch.from_arrays(arrays, column_names(FRAME_DDL))
     whole = pc.and_(pc.equal(frames["pdu_type"], 1), pc.greater_equal(frames["length"], ENTITY_STATE_BYTES))
     frames = frames.filter(pc.and_(whole, pc.is_null(frames["error"])))

@@ -24,6 +24,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,17 @@ def _frame_batch(batch: pa.RecordBatch):
     return rows, arrays
 
 
+def messages_of_types(contents: pa.Array, types: list[int] | None = None) -> tuple[np.ndarray, list[pa.Array]]:
+    """File index, then offset, content field number, bytes and error of the messages of ``types`` (all by default) and of every error."""
+    rows, (offset, _length, frame, error) = _frame_batch(pa.RecordBatch.from_arrays([contents], ["content"]))
+    decoded = (decode_sim_to_client(b) if b is not None else None for b in frame.to_pylist())
+    kinds = pa.array([d[-1] if d else None for d in decoded], pa.int32())
+    if types is not None:
+        keep = pc.or_(error.is_valid(), pc.is_in(kinds, pa.array(types, pa.int32())))
+        rows, (offset, kinds, frame, error) = rows[keep.to_numpy(zero_copy_only=False)], [c.filter(keep) for c in (offset, kinds, frame, error)]
+    return rows, [offset, kinds, frame, error]
+
+
 def proto_frames(files: DataFrame) -> DataFrame:
     """Split protobuf capture files on their 4-byte big-endian length prefixes.
 
