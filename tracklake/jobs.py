@@ -292,7 +292,7 @@ def pdf_documents(spark: SparkSession, base: str, processed_at=DEFAULT_PROCESSED
     """Texts of all catalog PDFs, written to the warehouse by exercise and read back."""
     selected = documents.select_pdf_documents(_read(spark, base, "exercise_meta"))
     extracted = documents.extract_pdf_text(selected, _read(spark, base, "document_files"))
-    rows = warehouse.snapshot(spark, documents.pdf_documents(selected, extracted, _ts(processed_at)), "pdf-texts")
+    rows = documents.pdf_documents(selected, extracted, _ts(processed_at))
     root = _warehouse(spark, warehouse_root, "warehouse")
     written = warehouse.save_table(rows, root, "pdf_documents")
     return warehouse.read_saved(spark, root, "pdf_documents", rows.columns, rows.schema) if written else rows
@@ -384,7 +384,14 @@ def patch_exercises(spark: SparkSession, base: str) -> DataFrame:
     return catalog.patch_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "exercise_meta"))
 
 
-def delete_exercises(spark: SparkSession, base: str) -> DataFrame:
+def delete_exercises(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """The exercise manifest after all delete requests; the metadata and stored files that they leave are written beside it."""
+    root = output_root or warehouse.fresh_location(spark, "deletions")
+    gone = catalog.deleted_ids(_read(spark, base, "exercise_requests"))
+    _read(spark, base, "exercise_meta").join(gone, "exercise_id", "left_anti").write.parquet(f"{root}/exercise_meta")
+    for name in ("capture_files", "document_files"):
+        kept = catalog.files_without(_read(spark, base, name).select("path", "modification_time", "length"), gone)
+        kept.write.parquet(f"{root}/{name}")
     return catalog.delete_exercises(_read(spark, base, "exercise_requests"), _read(spark, base, "manifest_entries"))
 
 
@@ -392,7 +399,15 @@ def attach_documents(spark: SparkSession, base: str) -> DataFrame:
     return catalog.attach_documents(_read(spark, base, "exercise_requests"), _read(spark, base, "exercise_meta"))
 
 
-def link_simulations(spark: SparkSession, base: str) -> DataFrame:
+def link_simulations(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """The outcome of every path of the link requests; the catalog and files that they leave are written beside it."""
+    root = output_root or warehouse.fresh_location(spark, "links")
+    replayed, links = _replayed_requests(spark, base, root, "link_simulations")
+    meta, manifest = _read(spark, base, "exercise_meta"), _read(spark, base, "manifest_entries")
+    captures, papers = (_read(spark, base, t).select("path", "length") for t in ("capture_files", "document_files"))
+    catalog_apply.new_metadata(replayed, links, meta).write.parquet(f"{root}/exercise_meta")
+    catalog_apply.new_manifests(replayed, links, manifest).write.parquet(f"{root}/manifest_entries")
+    catalog_apply.stored_files(replayed, links, captures, papers).write.parquet(f"{root}/stored_files")
     return catalog.link_simulations(
         _read(spark, base, "exercise_requests"),
         _read(spark, base, "exercise_meta"),
@@ -400,6 +415,12 @@ def link_simulations(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def skipped_captures(spark: SparkSession, base: str) -> DataFrame:
+    """Captures that the ingest leaves out of the exercises that are ready for it, and why."""
+    meta = _read(spark, base, "exercise_meta")
+    return file_sources.skipped_captures(meta.join(ready_exercises(spark, base), "exercise_id", "left_semi"), _read(spark, base, "capture_files"))
+
+
 def catalog_consistency_audit(spark: SparkSession, base: str) -> DataFrame:
     """Where manifests, exercise metadata and stored files disagree."""
     return catalog_audit.catalog_consistency_audit(
@@ -438,8 +459,11 @@ def collector_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.collector_sessions(_events(spark, base))
 
 
-def stream_capture_segments(spark: SparkSession, base: str) -> DataFrame:
-    return sessions.stream_capture_segments(_events(spark, base))
+def stream_capture_segments(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """Run the event stream up to now and return every session's 30-second segments; a further run with the same root goes on."""
+    prepare(spark)
+    root = output_root or warehouse.fresh_location(spark, "capture-segments")
+    return sessions_stream.capture_segments_so_far(spark, read_table_stream(spark, base, "collector_events"), root)
 
 
 def session_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -646,8 +670,14 @@ def metrics_to_long(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, experim
     return metrics.metrics_to_long(values, experiment_id, as_of)
 
 
-def system_health(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def system_health(
+    spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, experiment_id: str = DEFAULT_EXPERIMENT, warehouse_root: str | None = None
+) -> DataFrame:
+    """System totals and status, with the totals stored in the metrics table as component ``system_aggregate``."""
     _values, status = health.component_kpis(*_health_inputs(spark, base), as_of)
+    status = warehouse.snapshot(spark, status, "system-health")
+    totals = metrics.metrics_to_long(metrics.health_as_metrics(status), experiment_id, as_of)
+    health.store_metrics(spark, totals, _warehouse(spark, warehouse_root, "warehouse"))
     return status
 
 
@@ -767,10 +797,12 @@ def silent_collector_alarms(spark: SparkSession, base: str, silence: float = 30.
     return found.filter(F.col("ended_at").isNotNull() | (F.col("alarm_at") < F.lit(last)))
 
 
-def _replayed_requests(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Catalog requests with their exercise's state on arrival, and the outcome of every linked path; both written under ``root``."""
+def _replayed_requests(spark: SparkSession, base: str, root: str, action: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Catalog requests (of one ``action``) with their exercise's state on arrival, and the outcome of every linked path; both written under ``root``."""
     meta = _read(spark, base, "exercise_meta")
-    replayed = _written(spark, catalog_apply.timeline(_read(spark, base, "exercise_requests"), meta), f"{root}/requests")
+    requests = _read(spark, base, "exercise_requests")
+    requests = requests.filter(F.col("action") == action) if action else requests
+    replayed = _written(spark, catalog_apply.timeline(requests, meta), f"{root}/requests")
     files = _read(spark, base, "capture_files").select("path")
     return replayed, _written(spark, catalog_apply.links_of(replayed, meta, files), f"{root}/links")
 

@@ -242,6 +242,12 @@ def delete_exercises(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def files_without(files: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Stored files that don't lie in the folder of one of the ``exercises``; the listing's rows are never copied, only their folders."""
+    below = files.select("path", F.explode(ids_between(F.col("path"), "/")).alias("exercise_id"))
+    return files.join(below.join(exercises, "exercise_id").select("path").distinct(), "path", "left_anti")
+
+
 def attach_documents(requests: DataFrame, exercise_meta: DataFrame) -> DataFrame:
     """Accepted document uploads with their derived path and final array position."""
     attach = unique_requests(requests).filter(
@@ -349,8 +355,8 @@ def ready_exercises(manifest: DataFrame, exercise_meta: DataFrame) -> DataFrame:
         F.col("exercise_id").alias("_id")
     )
     ready = created.join(meta, created.id == meta._id).select(F.col("id").alias("exercise_id"), "position", "entry_id")
-    last = Window.orderBy(F.col("position").desc(), F.col("entry_id").desc())
-    return ready.select("exercise_id", "position", (F.row_number().over(last) == 1).alias("selected"))
+    place = F.struct("position", "entry_id")
+    return ready.select("exercise_id", "position", (place == ready.select(F.max(place)).scalar()).alias("selected"))
 
 
 def advance_manifest(manifest: DataFrame, moved: DataFrame, processed_at: Column) -> DataFrame:

@@ -82,12 +82,16 @@ def ingest(
     processed_at: Column,
     only_selected: bool = False,
 ) -> DataFrame:
-    """Ingest ready exercises (or only the selected one) and return their outcome rows."""
+    """Ingest ready exercises (or only the selected one) and return their outcome rows.
+
+    Captures that are left out are recorded in the warehouse's ``skipped_captures``.
+    """
     ready = catalog.ready_exercises(manifest, exercise_meta)
     if only_selected:
         ready = ready.filter("selected")
     ready_ids = ready.select("exercise_id").distinct()
     meta = exercise_meta.join(ready_ids, "exercise_id", "left_semi")
+    save_table(file_sources.skipped_captures(meta, capture_files), warehouse_root, "skipped_captures")
     with staging_folder(spark, "ingest") as staging:
         found, dis_rows, pb_rows = _decoded_captures(spark, meta, capture_files, processed_at, staging)
         selected_docs = documents.select_pdf_documents(meta)

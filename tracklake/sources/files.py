@@ -60,16 +60,17 @@ def simulations(exercise_meta: DataFrame) -> DataFrame:
     )
 
 
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_BYTES = 200 << 20
 
 
 def with_content(chosen: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``chosen`` rows of a written file listing, joined to their files' bytes by ``path``.
+    """The ``chosen`` rows of a file listing, joined to their files' bytes by ``path``.
 
-    A listing of up to a million rows (some 200 MB) is sent to every executor, so that the bytes stay
-    where they are read. Only beyond that are files shuffled to their listing.
+    A listing of up to 200 MB is sent to every executor, so that the bytes stay where they are read. Only beyond
+    that are files shuffled to their listing.
     """
-    small = chosen.count() <= MAX_BROADCAST_FILES
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in chosen.columns), F.lit(64))
+    small = (chosen.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
     return files.join(F.broadcast(chosen) if small else chosen, "path")
 
 
@@ -82,6 +83,15 @@ def segment_number(path):
     return F.when(digits != "", digits).try_cast("int")
 
 
+def captures_by_folder(files: DataFrame) -> DataFrame:
+    """Every ``.bin`` (DIS) and ``.pb`` (PROTO) file of any case, once for each folder above it."""
+    lowered = F.lower(F.col("path"))
+    kind = F.when(lowered.endswith(".bin"), F.lit("DIS")).when(lowered.endswith(".pb"), F.lit("PROTO"))
+    return files.select("path", "length", kind.alias("capture_type")).filter("capture_type is not null").select(
+        "path", "length", "capture_type", F.explode(path_prefixes(F.col("path"))).alias("folder")
+    )
+
+
 def discover_captures(exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
     """Capture files of every simulation, with its DIS or PROTO decision.
 
@@ -93,16 +103,7 @@ def discover_captures(exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
     file gives one row with the file columns NULL.
     """
     sims = simulations(exercise_meta)
-    lowered = F.lower(F.col("path"))
-    candidates = (
-        files.select("path", "length")
-        .withColumn(
-            "capture_type",
-            F.when(lowered.endswith(".bin"), F.lit("DIS")).when(lowered.endswith(".pb"), F.lit("PROTO")),
-        )
-        .filter(F.col("capture_type").isNotNull() & (F.col("length") <= MAX_INPUT_BYTES))
-        .select("path", "length", "capture_type", F.explode(path_prefixes(F.col("path"))).alias("folder"))
-    )
+    candidates = captures_by_folder(files.filter(F.col("length") <= MAX_INPUT_BYTES))
     matched = sims.join(candidates, sims.simulation_path == candidates.folder, "inner").drop("folder")
     has_dis = Window.partitionBy("exercise_id", "simulation_index")
     kept = matched.withColumn(
@@ -118,3 +119,16 @@ def discover_captures(exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
     )
     out = sims.join(kept, ["exercise_id", "simulation_index"], "left")
     return out.select("exercise_id", "simulation_path", "path", "capture_type", "length", "segment_no")
+
+
+def skipped_captures(exercise_meta: DataFrame, files: DataFrame) -> DataFrame:
+    """Captures below an exercise's simulations that ``discover_captures`` leaves out, and why.
+
+    ``too_large`` files exceed 100 MiB; ``dis_preferred`` ones are protobuf captures of a simulation that has DIS captures.
+    """
+    sims = simulations(exercise_meta).select("exercise_id", "simulation_path").distinct()
+    found = sims.join(captures_by_folder(files), F.col("simulation_path") == F.col("folder"))
+    fits = F.col("length") <= MAX_INPUT_BYTES
+    has_dis = F.max(fits & (F.col("capture_type") == "DIS")).over(Window.partitionBy("exercise_id", "simulation_path"))
+    reason = F.when(~fits, "too_large").when((F.col("capture_type") == "PROTO") & has_dis, "dis_preferred")
+    return found.select("exercise_id", "simulation_path", "path", "length", reason.alias("reason")).filter("reason is not null")
