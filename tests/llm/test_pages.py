@@ -101,6 +101,13 @@ def test_tasks_go_on_after_a_full_package(spark, tmp_path):
     assert sorted(r["page_id"] for r in archives.read_archives(spark, packages).collect()) == list(range(100))
 
 
+def test_packages_are_read_side_by_side(spark, tmp_path):
+    frame = spark.range(0, 64, 1, 4).selectExpr("id page_id", "'u' url", "concat('page ', id) html")
+    packages = archives.write_archives(spark, frame, str(tmp_path), most_bytes=1)
+    rows = archives.read_archives(spark, packages).selectExpr("page_id", "spark_partition_id() task").collect()
+    assert packages.count() == 64 == len(rows) and len({r["task"] for r in rows}) > 30
+
+
 def test_directory_with_more_members_than_a_plain_zip_can_count():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -104,6 +105,30 @@ def test_notices_match_brute_force(spark):
         for t in licenses.NOTICES:
             need = set(licenses.ascii_words(t.text))
             blocks = [{w.encode() for w in own[k : k + 2 * join.step]} for k in range(0, max(1, len(own)), join.step)]
-            if any(len(need & b) >= t.share * len(need) - 1e-9 for b in blocks):
+            if any(len(need & b) >= t.share * len(need) - 1e-9 and set(licenses.ascii_words(t.names)) <= b for b in blocks):
                 found.add(t.label)
         assert r["labels"] == ",".join(sorted(found))
+
+
+def test_no_license_without_its_name(spark):
+    texts = {
+        "It is released under the Apache License.": "", "Subject to the terms of the Eclipse Public License v. 2.0.": "",
+        "Driver's license requirements were released under the new rules.": "", "Released under the MIT license.": "mit",
+        "Licensed under the Apache License, 2.0": "apache-2.0", "under the GNU General Public License": "gpl",
+        "Subject to the Mozilla Public License, v. 2.0, terms of the": "mpl-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {list(texts)[r["doc_id"]]: r["labels"] for r in licenses.find_notices(spark, docs).collect()} == texts
+
+
+def test_long_runs_take_seconds():
+    """Pieces made up for the test; the long parts are merged as the short ones are, and a million characters stay quick."""
+    pieces = [(p, -float(k)) for k, p in enumerate("aa aaa ab ba abab b a aaaa ▁a ▁ c".split())]
+    merger, draw = tokens.PairMerger(pieces), random.Random(9)
+    for _ in range(300):
+        word = "".join(draw.choice("aaabbcé") for _ in range(draw.randrange(1, 40)))
+        symbol = [merger.ids.get(c, -1) for c in word]
+        weight = [len(c.encode()) for c in word]
+        assert merger._count_long(symbol, weight) == merger.count([word])[0]
+    start = time.time()
+    assert merger.count(["a" * 1_000_000, "é" * 1_000_000]).tolist() == [250_000, 2_000_000] and time.time() - start < 60

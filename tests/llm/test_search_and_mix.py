@@ -64,6 +64,17 @@ def test_leaks(spark):
     assert contamination.find_leaks(spark, docs, items.limit(0)).count() == 0
 
 
+def test_unrelated_items_change_no_leak(spark):
+    """Made-up items: one whose halves stand far apart in a text, alone and beside a very long one."""
+    words = [f"w{k}" for k in range(60)]
+    apart = " ".join(words[:30] + ["x"] * 900 + words[30:])
+    docs = spark.createDataFrame([(1, apart), (2, " ".join(words))], "doc_id long, text string")
+    items = [(1, " ".join(words)), (2, " ".join(f"v{k}" for k in range(1500)))]
+    for own in (items[:1], items):
+        found = contamination.find_leaks(spark, docs, spark.createDataFrame(own, "item_id long, text string")).collect()
+        assert [(r["doc_id"], r["item_id"]) for r in found] == [(2, 1)]
+
+
 def shared_out(sizes: list[int]) -> list[float]:
     """Targets by handing out the excess again and again."""
     weight, most = [k % 3 + 1 for k in range(len(sizes))], [3.0 * s for s in sizes]
@@ -97,3 +108,13 @@ def test_mix_meets_targets(spark):
     mixed = mixing.mix(spark, docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in got)
     assert mixing.mix(spark, docs.limit(0)).count() == 0
+
+
+def test_mix_without_ids_and_with_any_column_names(spark):
+    rows = [(None, "a" if k % 3 else "b", f"word{k} more words", k) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, _size long").selectExpr("*", "_size _copies", "_size row", "_size _source")
+    for name in ("a", "b"):
+        own = [r for r in mixing.copies(spark, docs).filter(f"source_size = {6000 if name == 'a' else 3000}").collect()]
+        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.1)
+    mixed = mixing.mix(spark, docs)
+    assert mixed.columns == docs.columns and mixed.filter("_size <> _copies or row <> _size or text not like concat('word', row, ' %')").isEmpty()

@@ -205,7 +205,8 @@ def read_archives(spark: SparkSession, packages: DataFrame) -> DataFrame:
                             rows = []
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return packages.select("path").repartition("path").mapInArrow(
+    # A stated number of partitions keeps Spark from merging the small listing into one task.
+    return packages.select("path").repartition(max(1, packages.count()), "path").mapInArrow(
         work, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 

@@ -46,15 +46,27 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return question, answer
 
 
+def passage_step(words: int) -> int:
+    """Half the passage in which an item of so many words is looked for: 64 words, 256, 1024 and so on.
+
+    It depends on the item alone, so that other items of the benchmark don't change where it is found.
+    """
+    step = 64
+    while step < words:
+        step *= 4
+    return step
+
+
 class ItemIndex:
     """BM25 postings of some test items, in blocks with the largest weight of each word."""
 
-    def __init__(self, items: list[tuple[int, str]], frequency: dict[bytes, int], total: int, mean_words: float):
+    def __init__(self, items: list[tuple[int, str]], frequency: dict[bytes, int], total: int, mean_words: float, step: int = 64):
+        #: Words of half a passage, at least as many as any item has.
+        self.step = step
         self.ids = [i for i, _ in items]
         self.words = [ascii_words(t) for _, t in items]
         self.parts = [tuple(map(shingles, question_and_answer(t))) for _, t in items]
         self.whole = [shingles(w) for w in self.words]
-        self.longest = max(map(len, self.words), default=1)
         self.term: dict[bytes, int] = {}
         postings: list[list[tuple[int, float]]] = []
         for at, words in enumerate(self.words):
@@ -137,7 +149,7 @@ class ItemIndex:
 
 def _leaks(index: ItemIndex, texts: list[list[bytes]], threshold: float) -> Iterator[tuple[int, int, float, float, float, float]]:
     """(text, item id, score, overlap, question overlap, answer overlap) of everything that is verified."""
-    size, unknown = index.longest, len(index.block_max) - 1
+    size, unknown = index.step, len(index.block_max) - 1
     terms = np.fromiter((index.term.get(w, unknown) for words in texts for w in words), dtype=np.int64)
     steps = [(k, s) for k, words in enumerate(texts) for s in range(0, len(words), size)]
     begin = np.cumsum([0, *map(len, texts)])
@@ -186,8 +198,13 @@ def find_leaks(
         rows = sorted((r["item_id"], r["text"]) for r in own.collect() if r["item_id"] is not None and ascii_words(r["text"]))
         counts = frequency if passes == 1 else frequency.join(_frequency(own).select("word"), "word", "left_semi")
         counted = {r["word"].encode(): r["n"] for r in counts.collect()}
-        cuts = range(0, len(rows), ITEMS_PER_INDEX)
-        indexes = [ItemIndex(rows[c : c + ITEMS_PER_INDEX], counted, total, mean_words) for c in cuts]
+        by_step: dict[int, list[tuple[int, str]]] = {}
+        for row in rows:
+            by_step.setdefault(passage_step(len(ascii_words(row[1]))), []).append(row)
+        indexes = [
+            ItemIndex(own[c : c + ITEMS_PER_INDEX], counted, total, mean_words, step)
+            for step, own in sorted(by_step.items()) for c in range(0, len(own), ITEMS_PER_INDEX)
+        ]
         found.append(_search_texts(spark, docs, indexes, threshold))
     out = found[0]
     for more in found[1:]:

@@ -25,12 +25,16 @@ from tracklake.session import prepare
 
 @dataclass(frozen=True)
 class Template:
-    """A notice to find: its words, the least share of them a block must hold, and whether they must be consecutive."""
+    """A notice to find: its words, the least share of them a block must hold, and whether they must be consecutive.
+
+    ``names`` are words that tell it from notices of other licenses; a block must hold them all.
+    """
 
     label: str
     text: str
     share: float = 0.8
     phrase: bool = False
+    names: str = ""
 
 
 PHRASES = [
@@ -40,14 +44,14 @@ PHRASES = [
 ]
 #: Usual wordings of notices.
 NOTICES = [
-    Template("mit", "released under the MIT License"),
+    Template("mit", "released under the MIT License", names="MIT License"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    Template("apache-2.0", "licensed under the Apache License Version 2.0"),
+    Template("apache-2.0", "licensed under the Apache License Version 2.0", names="Apache License"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     Template("cc-by-nc", "licensed under CC BY-NC 4.0", 1.0),
     Template("cc-by-sa", "licensed under CC BY-SA 4.0", 1.0),
-    Template("gpl", "licensed under the GNU General Public License"),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License v 2.0"),
+    Template("gpl", "licensed under the GNU General Public License", names="GNU General Public License"),
+    Template("mpl-2.0", "subject to the terms of the Mozilla Public License v 2.0", names="Mozilla Public License"),
 ]
 
 
@@ -67,6 +71,7 @@ class TemplateJoin:
         vocabulary = sorted(set().union(*self.words), key=lambda w: (frequency.get(w, 0), w))
         self.order = {w: k for k, w in enumerate(vocabulary)}
         self.sorted = [sorted({self.order[w] for w in own}) for own in self.words]
+        self.names = [{self.order[w] for w in ascii_words(t.names)} for t in templates]
         self.need = [math.ceil(t.share * len(own) - 1e-9) for t, own in zip(templates, self.sorted)]
         self.prefix: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, (own, need) in enumerate(zip(self.sorted, self.need)):
@@ -95,7 +100,7 @@ class TemplateJoin:
                     if min(len(own) - at, len(tokens) - place) < need:
                         continue
                     common = len(set(own).intersection(tokens))
-                    if common >= need:
+                    if common >= need and self.names[t].issubset(tokens):
                         starts = self._places(self.words[t], block, base) if self.templates[t].phrase else ()
                         if starts or not self.templates[t].phrase:
                             yield Match(self.templates[t], common / len(own), starts)

@@ -2,7 +2,7 @@
 
 Everything is DataFrame expressions. A source's repetition rate is its target
 over its size. Each document is taken floor(rate) times, and once more with a
-probability equal to the fraction, decided by a hash of its id, so reruns agree.
+probability equal to the fraction, decided by a hash of its id and text, so reruns agree.
 """
 
 from __future__ import annotations
@@ -53,12 +53,12 @@ ADDED = ["size", "source_size", "target", "copies"]
 
 
 def _planned(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``ADDED``, each under its name after an underscore."""
+    """``docs(doc_id, source, text)``, and ``row`` if there, with the columns of ``ADDED``, each under its name after an underscore."""
     sized = docs.withColumn("_size", word_count(F.col("text").cast("string")))
     totals = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
     targets = snapshot(spark, source_targets(totals), "source-targets").toDF("_source", "_source_size", "_target")
     rate = F.coalesce(F.try_divide("_target", "_source_size"), F.lit(0.0))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source")
@@ -71,8 +71,8 @@ def copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``size`` is the number of words between ASCII white space (null text: 0), and
     ``copies`` how often the mix takes the document. A source without words has
-    the target 0 and gives none. Rows repeated under one doc_id, or without
-    doc_id, are decided alike. Other columns than doc_id, source and text are not read.
+    the target 0 and gives none. Rows that are equal in doc_id and text are
+    decided alike. Other columns than doc_id, source and text are not read.
     """
     planned = _planned(spark, docs.select("doc_id", "source", "text"))
     return planned.select("doc_id", *[F.col(f"_{c}").alias(c) for c in ADDED])
@@ -80,5 +80,5 @@ def copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as its source's rate asks, with its own columns."""
-    taken = _planned(spark, docs).filter("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    taken = _planned(spark, docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).filter("_copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")

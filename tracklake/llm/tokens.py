@@ -1,13 +1,15 @@
 """Token counts under a byte-pair vocabulary, many words at a time.
 
 Texts are cut into pre-tokens that no vocabulary entry spans. The distinct pre-tokens
-of a batch lie one after another in numpy arrays of symbols. Every round finds
-each pre-token's pair with the lowest rank and merges all of them at once,
-until no pair is left; the surviving symbols are the tokens.
+of a batch lie one after another in numpy arrays of symbols, cut wherever two characters stand
+side by side in no vocabulary entry. Every round finds each part's pair with the lowest rank and merges all of them at once,
+until no pair is left; the surviving symbols are the tokens. The few parts that are still very long
+would take too many rounds and are merged alone, in the same order, with a priority queue.
 """
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import re
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from tracklake.session import prepare
 SPACE = "▁"
 TOKEN_LIMIT = 4096
 _CACHE_WORDS = 300_000
+_LONG_PART = 1000
 _NO_PAIR = np.iinfo(np.int64).max
 _PRETOKEN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -46,6 +49,9 @@ class PairMerger:
         self.keys, self.levels, self.merged = np.array(pairs, dtype=np.int64).reshape(-1, 3).T.copy()
         self.known = np.array([s in scores for s in symbols])
         self.size = len(symbols)
+        beside = {self.ids[a] * self.size + self.ids[b] for p in scores for a, b in itertools.pairwise(p)}
+        self.beside = np.array(sorted(beside), dtype=np.int64)
+        self.pairs: dict[int, tuple[int, int]] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of each pair; the rank of a pair that doesn't merge is ``_NO_PAIR``."""
@@ -61,9 +67,61 @@ class PairMerger:
         symbol = np.fromiter((self.ids.get(c, -1) for c in chars), dtype=np.int64, count=len(chars))
         code = np.frombuffer(chars.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         width = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
-        total = np.zeros(len(words), dtype=np.int64)
-        word = np.repeat(np.arange(len(words)), sizes)
+        owner = np.repeat(np.arange(len(words)), sizes)
         weight = np.where((symbol >= 0) & self.known[symbol], 1, width)
+        joined = (owner[1:] == owner[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0)
+        joined &= np.isin(symbol[:-1] * self.size + symbol[1:], self.beside)
+        word = np.concatenate([[0], np.cumsum(~joined)]) if len(chars) else owner
+        parts = np.flatnonzero(np.concatenate([[True], ~joined])) if len(chars) else owner
+        of_part, lengths = owner[parts], np.diff(np.append(parts, len(chars)))
+        total = np.zeros(len(parts), dtype=np.int64)
+        long = np.flatnonzero(lengths > _LONG_PART)
+        for k in long:
+            at = slice(parts[k], parts[k] + lengths[k])
+            total[k] = self._count_long(symbol[at].tolist(), weight[at].tolist())
+        if len(long):
+            short = np.repeat(lengths <= _LONG_PART, lengths)
+            symbol, weight, word = symbol[short], weight[short], word[short]
+        self._count_parts(symbol, weight, word, total)
+        return np.bincount(of_part, total, len(words)).astype(np.int64)
+
+    def _count_long(self, symbol: list[int], weight: list[int]) -> int:
+        """Tokens of one part: always merges the pair with the lowest rank, the first one among equals."""
+        if not self.pairs:
+            for key, level, merged in zip(self.keys.tolist(), self.levels.tolist(), self.merged.tolist()):
+                self.pairs.setdefault(key, (level, merged))
+        end = len(symbol)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        queue: list[tuple[int, int, int]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < end:
+                key = symbol[at] * self.size + symbol[after[at]]
+                if key in self.pairs:
+                    queue.append((self.pairs[key][0], at, key))
+
+        for at in range(end):
+            offer(at)
+        heapq.heapify(queue)
+        while queue:
+            _, at, key = heapq.heappop(queue)
+            gone = after[at]
+            if symbol[at] < 0 or gone >= end or symbol[at] * self.size + symbol[gone] != key:
+                continue
+            symbol[at], symbol[gone] = self.pairs[key][1], -1
+            weight[at], weight[gone] = 1, 0
+            after[at] = after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+            for place in (before[at], at):
+                known = len(queue)
+                offer(place)
+                if len(queue) > known:
+                    heapq.heappush(queue, queue.pop())
+        return sum(weight)
+
+    def _count_parts(self, symbol: np.ndarray, weight: np.ndarray, word: np.ndarray, total: np.ndarray) -> None:
+        """Adds the tokens of every part to ``total``; ``word`` numbers the part of each symbol."""
         rank, merged = self._next(symbol, word)
         while len(word):
             starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
@@ -82,7 +140,6 @@ class PairMerger:
             around = np.union1d(changed, np.maximum(changed - 1, 0))
             if len(around):
                 rank[around], merged[around] = self._next(symbol, word, around)
-        return total
 
     def _next(self, symbol: np.ndarray, word: np.ndarray, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging the symbols at ``at`` (default: all) with their successors in the same word."""
