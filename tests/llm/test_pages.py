@@ -49,13 +49,24 @@ def test_words_on_wrappers_keep_the_article():
     ):
         page = f"<{wrapper}><article><p>Story</p><div class='cookie-notice'>We use cookies</div></article></{wrapper.split()[0]}>"
         assert main_text(page) == "Story", wrapper
-        assert main_text(page.replace("article>", "section>")) == ("" if wrapper in ("form", 'div class="banner"') else "Story"), wrapper
+        assert main_text(page.replace("article>", "section>")) == ("" if wrapper == 'div class="banner"' else "Story"), wrapper
     assert main_text("<main><h1>Title</h1><form><article>Story</article><nav>Home</nav></form></main>") == "Title\n\nStory"
     comments = "<section id=comments><article class=comment-body>Nice</article><article>Post</article></section>"
     assert main_text(f"<main><article>Story{comments}</article>{comments}</main><div class=related-posts><article>More</article></div>") == "Story"
     assert main_text("<div class='site-header'>Site</div><div class='has-header'><p hidden>x</p>Story</div>") == "Story"
 
 
+def test_forms_count_by_what_they_hold():
+    story = "<div><h1>Title</h1><p>" + "Long story. " * 40 + "</p></div>"
+    want = "Title\n\n" + " ".join(["Long story."] * 40)
+    assert main_text('<body><form id="aspnetForm"><input type="hidden" name="state"><div><h1>Title</h1><p>Long story</p></div></form></body>') == "Title\n\nLong story"
+    assert main_text(f"<body><form><input name=q><button>Go</button>{story}</form></body>") == want
+    ask = "<form><p>Leave your address to hear from us</p><input type=email><select><option>Daily<option>Weekly</select><button>Join</button></form>"
+    assert main_text(f"<body>{story}{ask}</body>") == main_text(f"<article>{story}{ask}</article>") == want
+    assert main_text("<div class='post-header'><h1>Title</h1></div><p>Story</p><div class='post-footer'>x</div>") == "Title\n\nStory"
+    assert main_text("<div class='site-header title'>Site</div><p>Story</p>") == "Story"
+
+
 def test_repeated_branches_inside_an_article_are_left_out(spark):
     def page(k: int, box: str) -> str:
         story = f"<h1>Story {k}</h1><p>It went <em>on</em> for <a href=/{k}>{k}</a> days</p><p><b>Then</b> {k} more</p>"

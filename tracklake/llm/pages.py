@@ -38,7 +38,7 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr script style noscript template iframe".split()
 )
 #: Elements, and words in class, id or role, that never belong to an article.
-NOISE = frozenset("head nav footer aside form button select script style noscript template iframe textarea svg menu dialog".split())
+NOISE = frozenset("head nav footer aside button select script style noscript template iframe textarea svg menu dialog".split())
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs masthead footer sidebar aside complementary widget related recommended share sharing "
@@ -53,6 +53,11 @@ BOX_WORDS = frozenset(
 )
 CONTENT = frozenset(["article", "main"])
 _HEADER = frozenset(["header"])
+#: Words that make a header an article's own: "post-header" holds its title, "site-header" the site's name.
+_ARTICLE_PARTS = frozenset("post posts entry articles item title text".split())
+#: Form fields that a reader fills in or presses, and how many words of text each may have before the form counts as a page's wrapper.
+_FIELDS = frozenset("input select textarea button".split())
+_FIELD_WORDS = 20
 _CLOSES_ITSELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 _HOLDS_PARAGRAPHS = frozenset("html body div section article main td th li dd blockquote figure header footer aside nav form".split())
 #: Comments, tags and declarations. Quotes only hold a ``>`` after an equals sign, and a tag without an end takes the rest of the page.
@@ -73,7 +78,11 @@ class Element:
     repeated: bool = False
     #: Inside an article, not only a main part.
     article: bool = False
-    #: Noise by its words or as a form, and around a declared article: both may describe a page's outer wrapper.
+    #: The form that this element is or stands in, and what a form holds: fields, and words outside of noise.
+    form: Element | None = None
+    fields: int = 0
+    text_words: int = 0
+    #: Noise by its words, and around a declared article: both may describe a page's outer wrapper.
     doubtful: bool = False
     wraps: bool = False
     shape: list[str] = field(default_factory=list)
@@ -83,6 +92,8 @@ def _names_noise(values: str, more: frozenset[str]) -> bool:
     """Whether a class, id or role among ``values`` consists of noise words, alone or with words for boxes."""
     for name in values.split():
         words = set(re.findall(r"[^\W\d_]+", name))
+        if words & more and words & _ARTICLE_PARTS and not words & NOISE_WORDS:
+            continue
         if name == "hidden" or words & (NOISE_WORDS | more) and words <= NOISE_WORDS | BOX_WORDS | more:
             return True
     return False
@@ -98,16 +109,21 @@ def _open(tag: str, attributes: str, parent: Element, low: frozenset[int], wrapp
     words = re.findall(r"[a-z]+", values)
     declared = tag in CONTENT or "articlebody" in words
     content = parent.content or declared
-    doubtful = tag == "form"
+    doubtful = False
     if words and tag not in ("html", "body", "main") and not (declared and not parent.article):
-        doubtful = doubtful or _names_noise(values, frozenset() if parent.content else _HEADER)
-    noise = parent.noise or tag in NOISE and tag != "form" or tag == "header" and not parent.content or doubtful and not wrapper
+        doubtful = _names_noise(values, frozenset() if parent.content else _HEADER)
+    noise = parent.noise or tag in NOISE or tag == "header" and not parent.content or doubtful and not wrapper
     path = parent.path
     if len(path) < _DEEPEST:
         label = f"{path[-1] if path else 0}/{tag}.{'.'.join(words)}"
         path = (*path, xxhash.xxh64_intdigest(label.encode()) >> 1)
     article = parent.article or declared and tag != "main"
-    return Element(tag, path, noise, content, parent.repeated or path[-1] in low, article, doubtful)
+    element = Element(tag, path, noise, content, parent.repeated or path[-1] in low, article, parent.form, doubtful=doubtful)
+    if tag == "form":
+        element.form = element
+    elif tag in _FIELDS and element.form and "hidden" not in attributes.lower():
+        element.form.fields += 1
+    return element
 
 
 @dataclass
@@ -121,7 +137,8 @@ class Block:
 def read_page(source: str, low: frozenset[int] = frozenset()) -> tuple[list[Block], list[Element]]:
     """Text blocks and elements of a page in their order; elements at and below paths in ``low`` are marked as repeated.
 
-    If no article is left, forms and elements with noise words that hold one count as its wrappers, not as noise.
+    If no article is left, elements with noise words that hold one count as its wrappers, not as noise. A form is noise if
+    it holds little text for its fields; one around a whole page isn't.
     """
     blocks, elements = _read(source, low, frozenset())
     wrappers = frozenset(k for k, e in enumerate(elements) if e.doubtful and e.wraps)
@@ -140,6 +157,8 @@ def _read(source: str, low: frozenset[int], wrappers: frozenset[int]) -> tuple[l
         text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
         if text:
             blocks.append(Block(text, owner))
+            if owner.form and not owner.noise:
+                owner.form.text_words += len(text.split())
         pieces.clear()
 
     def add(text: str) -> None:
@@ -177,6 +196,8 @@ def _read(source: str, low: frozenset[int], wrappers: frozenset[int]) -> tuple[l
         if tag in _CLOSES_ITSELF:
             close(tag, _CLOSES_ITSELF[tag])
         if tag in VOID:
+            if tag == "input":
+                _open(tag, found[3], stack[-1], low, False)
             continue
         element = _open(tag, found[3], stack[-1], low, len(elements) in wrappers)
         if (element.content and not stack[-1].content or element.article and not stack[-1].article) and not element.doubtful:
@@ -191,6 +212,10 @@ def _read(source: str, low: frozenset[int], wrappers: frozenset[int]) -> tuple[l
         stack.append(element)
     add(source[at:])
     end_block()
+    for element in elements:
+        form = element.form
+        if form and not form.wraps and form.text_words < _FIELD_WORDS * form.fields:
+            element.noise = True
     return blocks, elements
 
 
