@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions, tracks
+from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions, tracks, trends
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
 from tracklake.plans import catalog_apply, health, health_history
@@ -705,6 +705,17 @@ def health_incidents(
     return health_history.health_incidents(status)
 
 
+def log_line_templates(spark: SparkSession, base: str) -> DataFrame:
+    """The platform's log lines grouped by wording."""
+    return trends.log_line_templates(_read(spark, base, "service_logs"))
+
+
+def kpi_change_points(spark: SparkSession, base: str) -> DataFrame:
+    """The hours at which the level of a platform KPI shifted."""
+    inputs = [_read(spark, base, t) for t in ("service_logs", "workflow_runs", "spark_apps", "query_jobs")]
+    return trends.kpi_change_points(trends.hourly_series(*inputs))
+
+
 def default_ticks(day: str = "2026-11-01") -> list[str]:
     """Every 20 minutes over one UTC day."""
     start = dt.datetime.fromisoformat(day)

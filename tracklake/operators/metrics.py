@@ -58,16 +58,20 @@ def container_usage(service_logs: DataFrame, as_of, components: list[str] | None
     return first_usage(lines, components).select(F.inline(usage_rows(components)))
 
 
+def container_stats(line: Column) -> Column:
+    """Container, Name, CPUPerc and MemUsage of a container statistics line, NULL if it isn't a JSON object."""
+    fields = F.from_json(line, "Container string, Name string, CPUPerc string, MemUsage string")
+    return F.when(F.trim(line).startswith("{"), fields)
+
+
+def cpu_percent(stats: Column) -> Column:
+    return F.replace(stats["CPUPerc"], F.lit("%"), F.lit("")).try_cast("double")
+
+
 def first_usage(lines: DataFrame, components: list[str], *by: str) -> DataFrame:
     """CPU and memory of each component's first usable line, as structs ``m0``, ``m1``, ..., per group."""
-    trimmed = F.trim(F.col("line"))
-    parsed = lines.select(
-        *by,
-        "line_no",
-        "line_id",
-        F.when(trimmed.startswith("{"), F.from_json(F.col("line"), "Container string, Name string, CPUPerc string, MemUsage string")).alias("j"),
-    )
-    cpu = F.replace(F.col("j.CPUPerc"), F.lit("%"), F.lit("")).try_cast("double")
+    parsed = lines.select(*by, "line_no", "line_id", container_stats(F.col("line")).alias("j"))
+    cpu = cpu_percent(F.col("j"))
     mem_text = F.trim(F.split(F.coalesce(F.col("j.MemUsage"), F.lit("0B / 0B")), " / ", 2).getItem(0))
     mem_num = F.regexp_replace(mem_text, r"[^0-9.]", "").try_cast("double")
     mem = (
