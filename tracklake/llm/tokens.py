@@ -25,7 +25,7 @@ from tracklake.session import prepare
 SPACE = "▁"
 TOKEN_LIMIT = 4096
 _CACHE_WORDS = 300_000
-_LONG_PART = 1000
+_WIDE_WORD, _LONG_PART = 64, 1000
 _NO_PAIR = np.iinfo(np.int64).max
 _PRETOKEN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -69,8 +69,11 @@ class PairMerger:
         width = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
         owner = np.repeat(np.arange(len(words)), sizes)
         weight = np.where((symbol >= 0) & self.known[symbol], 1, width)
-        joined = (owner[1:] == owner[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0)
-        joined &= np.isin(symbol[:-1] * self.size + symbol[1:], self.beside)
+        joined = owner[1:] == owner[:-1]
+        # Only words of many characters need cutting; others take few rounds as they are.
+        wide = np.flatnonzero(joined & (np.repeat(sizes, sizes)[1:] > _WIDE_WORD)) if sizes.max(initial=0) > _WIDE_WORD else []
+        if len(wide):
+            joined[wide] = np.isin(symbol[wide] * self.size + symbol[wide + 1], self.beside)
         word = np.concatenate([[0], np.cumsum(~joined)]) if len(chars) else owner
         parts = np.flatnonzero(np.concatenate([[True], ~joined])) if len(chars) else owner
         of_part, lengths = owner[parts], np.diff(np.append(parts, len(chars)))
