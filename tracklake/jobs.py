@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tracklake.operators import analytics, catalog, catalog_audit, dis, documents, engagements, geo, metrics, proto, sessions, tracks, trends
 from tracklake.session import prepare
 from tracklake.sources import files as file_sources
-from tracklake.plans import catalog_apply, health, health_history
+from tracklake.plans import after_action, catalog_apply, health, health_history
 from tracklake.plans import ingest as ingest_plan
-from tracklake.sources import csv_logs, export, warehouse
+from tracklake.sources import catalog_json, csv_logs, export, warehouse
 from tracklake.sources.tables import read_table, read_table_stream
 from tracklake.streaming import alarms
 from tracklake.streaming import capture as capture_stream
@@ -245,6 +245,15 @@ def engagement_sequences(spark: SparkSession, base: str, limit: float = 60.0) ->
     )
 
 
+def after_action_package(
+    spark: SparkSession, base: str, output_root: str | None = None, exercise_ids: list[str] | None = None
+) -> DataFrame:
+    """Positions, formations, engagements and contacts of all (or some) exercises as tables, with a summary row for each exercise."""
+    listing = discovered_listing(spark, base, "DIS", once=True)
+    files = listed_files(spark, base, listing if exercise_ids is None else listing.filter(F.col("exercise_id").isin(exercise_ids)))
+    return after_action.after_action_package(spark, files, output_root or warehouse.fresh_location(spark, "after-action"))
+
+
 def capture_error_quarantine(spark: SparkSession, base: str, quarantine_root: str | None = None) -> DataFrame:
     """Framing failures written to their own quarantine table, read back."""
     dis_fr = dis.dis_headers(_with_length(dis_files, spark, base))
@@ -415,6 +424,12 @@ def link_simulations(spark: SparkSession, base: str, output_root: str | None = N
     )
 
 
+def publish_catalog_files(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    """The catalog's manifests and metadata as the JSON files that other services read, as found after writing them."""
+    files = catalog_json.catalog_files(_read(spark, base, "manifest_entries"), _read(spark, base, "exercise_meta"))
+    return catalog_json.publish_catalog(spark, files, output_root or warehouse.fresh_location(spark, "catalog-files"))
+
+
 def skipped_captures(spark: SparkSession, base: str) -> DataFrame:
     """Captures that the ingest leaves out of the exercises that are ready for it, and why."""
     meta = _read(spark, base, "exercise_meta")
@@ -716,6 +731,12 @@ def kpi_change_points(spark: SparkSession, base: str) -> DataFrame:
     return trends.kpi_change_points(trends.hourly_series(*inputs))
 
 
+def load_test_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every load-test run with its deliveries and the platform's health right after it."""
+    runs = sessions.load_test_runs(_read(spark, base, "sent_messages"), _read(spark, base, "collector_events"))
+    return health_history.health_after(spark, _health_inputs(spark, base), runs)
+
+
 def default_ticks(day: str = "2026-11-01") -> list[str]:
     """Every 20 minutes over one UTC day."""
     start = dt.datetime.fromisoformat(day)

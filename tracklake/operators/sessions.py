@@ -500,8 +500,8 @@ def delivery_reconciliation(sent: DataFrame, events: DataFrame) -> DataFrame:
 DELIVERY_SLACK = 5 * 60 * 1_000_000  # microseconds
 
 
-def delivery_latency(sent: DataFrame, events: DataFrame) -> DataFrame:
-    """Per sender run and minute: messages offered and delivered, and how long delivery took.
+def message_latencies(sent: DataFrame, events: DataFrame) -> DataFrame:
+    """(protocol, run_id, sent_at, latency) of every sent message; the latency is in microseconds, NULL if it wasn't delivered.
 
     A sent message is matched to the nearest received one with its key, at most five minutes away.
     Both sides are laid on one time line per key, cut into five-minute slots so that a busy key
@@ -531,13 +531,36 @@ def delivery_latency(sent: DataFrame, events: DataFrame) -> DataFrame:
         early, late = F.col("_before") - F.col("at"), F.col("_after") - F.col("at")
         latency = F.when(early.isNull() | (late <= -early), late).otherwise(early)
         keyed = near.select("run_id", "sent_at", F.when(F.abs(latency) <= DELIVERY_SLACK, latency).alias("latency"))
-        return keyed.unionByName(unkeyed)
+        return keyed.unionByName(unkeyed).withColumn("protocol", F.lit(protocol))
+
+    return latencies("dis").unionByName(latencies("proto"))
 
+
+def delivery_latency(sent: DataFrame, events: DataFrame) -> DataFrame:
+    """Per sender run and minute: messages offered and delivered, and how long delivery took."""
     ms = F.col("latency") / 1000.0
-    return latencies("dis").unionByName(latencies("proto")).groupBy("run_id", F.date_trunc("minute", "sent_at").alias("minute")).agg(
+    return message_latencies(sent, events).groupBy("run_id", F.date_trunc("minute", "sent_at").alias("minute")).agg(
         F.count(F.lit(1)).alias("sent"),
         F.count("latency").alias("delivered"),
         (F.sum("latency") / F.count("latency") / 1000.0).alias("mean_ms"),
         F.expr("percentile_disc(0.95) within group (order by latency)").alias("_p95"),
         F.max(ms).alias("max_ms"),
     ).select("run_id", "minute", "sent", "delivered", "mean_ms", (F.col("_p95") / 1000.0).alias("p95_ms"), "max_ms")
+
+
+def load_test_runs(sent: DataFrame, events: DataFrame) -> DataFrame:
+    """Every load-test run: when it ran, what it offered, what arrived and how fast, per run and protocol."""
+    unkeyed = (F.col("protocol") == "dis") & ~_has_key("dis") | (F.col("protocol") == "proto") & ~_has_key("proto")
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000
+    runs = sent.groupBy("run_id", "protocol").agg(
+        F.min("run_started_at").alias("started_at"), F.max("sent_at").alias("ended_at"), F.count("*").alias("sent"),
+        F.sum("size_bytes").cast("long").alias("bytes"), F.count_if(unkeyed).alias("unkeyed"),
+    ).withColumn("rate", F.when(seconds > 0, F.col("sent") / seconds))
+    arrived = message_latencies(sent, events).groupBy("run_id", "protocol").agg(
+        F.count("latency").alias("delivered"), F.expr("percentile_disc(0.95) within group (order by latency)").alias("_p95")
+    )
+    delivered = F.coalesce("delivered", F.lit(0))
+    return runs.join(arrived, ["run_id", "protocol"], "left").select(
+        "run_id", "protocol", "started_at", "ended_at", "sent", "rate", "bytes", "unkeyed", delivered.alias("delivered"),
+        (F.col("sent") - F.col("unkeyed") - delivered).alias("lost"), (F.col("_p95") / 1000.0).alias("p95_ms"),
+    )

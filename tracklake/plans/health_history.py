@@ -12,11 +12,12 @@ import heapq
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators import metrics
 from tracklake.operators.metrics import TICK_SECONDS, WINDOW_TICKS
+from tracklake.sources.warehouse import snapshot
 
 TICK_US = TICK_SECONDS * 1_000_000
 
@@ -193,3 +194,13 @@ def health_incidents(health: DataFrame) -> DataFrame:
         )
         .select("started_at", "ended_at", "health_status", "ticks", "max_cpu_total", "max_memory_total", "min_avg_success_rate")
     )
+
+
+def health_after(spark: SparkSession, inputs: tuple[DataFrame, ...], runs: DataFrame) -> DataFrame:
+    """``runs`` with ``checked_at``, the first tick that isn't before their ``ended_at``, and the platform's totals and status then."""
+    runs = snapshot(spark, runs.withColumn("checked_at", F.timestamp_micros(F.ceil(F.unix_micros("ended_at") / TICK_US) * TICK_US)), "runs")
+    first, last = runs.agg(*[(F.unix_micros(f("checked_at")) / TICK_US).cast("long") for f in (F.min, F.max)]).first()
+    if first is None:
+        first, last = 0, 0
+    health = tick_values(inputs, first, last)[1].select(F.col("tick").alias("checked_at"), "cpu_total", "memory_total", "health_status")
+    return runs.join(health, "checked_at", "left").select(*runs.columns, "cpu_total", "memory_total", "health_status")

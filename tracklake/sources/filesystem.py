@@ -29,7 +29,12 @@ def open_uri(uri: str):
     """The ``pyarrow`` file system of a resolved URI and the path inside it."""
     import pyarrow.fs as pafs
 
-    return pafs.FileSystem.from_uri(normal_uri(uri)) if "://" in normal_uri(uri) else (pafs.LocalFileSystem(), uri)
+    store = re.match(r"[\w.+-]+://[^/]*", normal_uri(uri))
+    if not store:
+        return pafs.LocalFileSystem(), uri
+    # Only the store is read as a URI: a path may hold spaces, accents and percent signs of its own.
+    fs, start = pafs.FileSystem.from_uri(store[0] + "/")
+    return fs, start.rstrip("/") + normal_uri(uri)[store.end() :]
 
 
 def open_output(uri: str):
