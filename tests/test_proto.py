@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import struct
 
+import pyarrow as pa
+
 from tracklake.operators import proto
 
 GOLDEN = bytes.fromhex(
@@ -73,6 +76,29 @@ def test_decoder_cases():
     assert empty[0] and empty[11] == 0
 
 
+def odd_frames(draw: random.Random) -> list[bytes]:
+    """Frames made up for the test: whole, with unknown, repeated or missing parts, with groups, and damaged."""
+    group = field(5, 3, field(1, 0, varint(draw.getrandbits(64)))) + field(5, 4, b"")
+    unknown = [field(9, 1, b"12345678"), field(9, 5, b"1234"), msg(9, b"text"), field(9, 0, varint(draw.getrandbits(64))), group]
+    body = update(draw.getrandbits(40), draw.getrandbits(32), -draw.getrandbits(20), (draw.random(), float("inf")), draw.random())
+    parts = [msg(43, body), msg(43, update(position=None)), msg(43, msg(1, b"")), msg(12, b""), field(43, 0, b"\x01"), *unknown]
+    content = b"".join(draw.choices(parts, k=draw.randint(0, 3)))
+    whole = sim_to_client(content, context=draw.getrandbits(40)) + b"".join(draw.choices([*unknown, msg(2, content)], k=draw.randint(0, 2)))
+    damaged = bytearray(whole)
+    damaged[draw.randrange(len(damaged))] = draw.getrandbits(8)
+    return [whole, bytes(damaged), whole[: draw.randrange(len(whole))], whole + field(9, 0, b"\x01") * draw.choice([0, 0, 70])]
+
+
+def test_frames_decoded_together_equal_frames_decoded_alone():
+    draw = random.Random(4)
+    frames = [f for _ in range(1500) for f in odd_frames(draw)] + [None, b"", GOLDEN[4:]]
+    batch = pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
+    got = zip(*(column.to_pylist() for column in proto._decode_batch(batch)[1]))
+    want = [proto.decode_sim_to_client(f or b"") or (False,) + (None,) * 11 for f in frames]
+    assert repr(list(got)) == repr(want)  # nan differs from itself
+    assert 1000 < sum(row[0] for row in want) < len(frames) - 1000 and sum(bool(row[3]) for row in want) > 500
+
+
 def test_framing_stops_with_one_error(spark):
     good = sim_to_client(msg(43, update()))
     files = {

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.binary import binary_buffers, slices_to_binary
+from tracklake.functions.binary import binary_buffers, field, gather_rows, slices_to_binary
 from tracklake.operators.arrow_ops import column_names, map_batches
 
 MAX_FRAME_BYTES = 1_000_000
@@ -99,8 +99,8 @@ def _frame_batch(batch: pa.RecordBatch):
 def messages_of_types(contents: pa.Array, types: list[int] | None = None) -> tuple[np.ndarray, list[pa.Array]]:
     """File index, then offset, content field number, bytes and error of the messages of ``types`` (all by default) and of every error."""
     rows, (offset, _length, frame, error) = _frame_batch(pa.RecordBatch.from_arrays([contents], ["content"]))
-    decoded = (decode_sim_to_client(b) if b is not None else None for b in frame.to_pylist())
-    kinds = pa.array([d[-1] if d else None for d in decoded], pa.int32())
+    decoded = decode_together(frame)
+    kinds = pa.array(decoded["field_number"], mask=~decoded["parsed"])
     if types is not None:
         keep = pc.or_(error.is_valid(), pc.is_in(kinds, pa.array(types, pa.int32())))
         rows, (offset, kinds, frame, error) = rows[keep.to_numpy(zero_copy_only=False)], [c.filter(keep) for c in (offset, kinds, frame, error)]
@@ -273,21 +273,117 @@ def decode_sim_to_client(b: bytes) -> tuple | None:
         return None
 
 
-_NOT_PARSED = (False, None, None, None, None, None, None, None, None, None, None, None)
-_DECODED_TYPES = [
-    pa.bool_(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(),
-    pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.int32(),
-]
+# ---------------------------------------------------------------- all frames of a batch at once
+
+#: A message with more fields than this is read on its own, so that one long message doesn't hold up the others.
+_MOST_FIELDS = 64
+_COLUMN_TYPES = dict(
+    parsed=np.bool_, context=np.int32, client_id=np.int32, has_update=np.bool_, has_position=np.bool_,
+    knowledge_id=np.int64, knowledge_group_id=np.int64, latitude=np.float64, longitude=np.float64,
+    altitude=np.float64, timestamp=np.int64, field_number=np.int32,
+)
+_OF_EVERY_MESSAGE = ("context", "client_id", "has_update", "field_number")
+
+
+def _varints(data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The varint at each position, the position behind it, and whether it is whole."""
+    values, at, whole = np.zeros(len(at), dtype=np.uint64), at.copy(), np.zeros(len(at), dtype=bool)
+    todo = np.arange(len(at))
+    for shift in range(0, 64, 7):
+        todo = todo[at[todo] < ends[todo]]
+        if not len(todo):
+            break
+        byte = data[at[todo]]
+        values[todo] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+        at[todo] += 1
+        whole[todo] = byte < 0x80
+        todo = todo[byte >= 0x80]
+    return values, at, whole
+
+
+def _next_fields(data: np.ndarray, span: np.ndarray, plain: np.ndarray):
+    """The first field of every message, then the second, and so on: rows, numbers, wire types, values, starts and ends.
+
+    ``plain`` turns false for messages that are damaged, hold groups or have too many fields.
+    """
+    at, ends = span[0].copy(), span[1]
+    for _ in range(_MOST_FIELDS):
+        rows = np.flatnonzero(plain & (at < ends))
+        if not len(rows):
+            return
+        end = ends[rows]
+        key, start, ok = _varints(data, at[rows], end)
+        wire, number = (key & np.uint64(7)).astype(np.int64), (key >> np.uint64(3)).astype(np.int64)
+        value, behind, whole = _varints(data, start, end)
+        size = np.minimum(value, np.uint64(1 << 40)).astype(np.int64)
+        stop = np.select([wire == 0, wire == 1, wire == 2, wire == 5], [behind, start + 8, behind + size, start + 4], end + 1)
+        ok &= (number > 0) & (stop <= end) & (whole | (wire == 1) | (wire == 5))
+        plain[rows[~ok]] = False
+        at[rows] = stop
+        yield tuple(c[ok] for c in (rows, number, wire, value, np.where(wire == 2, behind, start), stop))
+    plain[at < ends] = False
+
+
+def decode_together(frames: pa.Array) -> dict[str, np.ndarray]:
+    """``decode_sim_to_client`` of every frame as one array per column; values that it leaves out are zero."""
+    data, offsets = binary_buffers(frames)
+    n = len(offsets) - 1
+    out = {name: np.zeros(n, dtype=t) for name, t in _COLUMN_TYPES.items()}
+    plain = np.ones(n, dtype=bool)
+    message, update, knowledge, group, position = (np.full((2, n), -1, dtype=np.int64) for _ in range(5))
+    has_id, has_group_id, has_latitude, has_longitude = (np.zeros(n, dtype=bool) for _ in range(4))
+
+    def read(span, messages=(), integers=(), floats=(), last=None):
+        for rows, number, wire, value, start, stop in _next_fields(data, span, plain):
+            for wanted, part in messages:
+                hit = (number == wanted) & (wire == 2)
+                plain[rows[hit & (part[0, rows] >= 0)]] = False  # a repeated message merges with the one before
+                part[:, rows[hit]] = start[hit], stop[hit]
+            for wanted, name, kind, seen in integers:
+                hit = (number == wanted) & (wire == 0)
+                out[name][rows[hit]] = value[hit].astype(np.uint32).view(kind)
+                if seen is not None:
+                    seen[rows[hit]] = True
+            for wanted, name, kind, seen in floats:
+                width = np.dtype(kind).itemsize
+                hit = (number == wanted) & (wire == (1 if width == 8 else 5))
+                if hit.any():
+                    out[name][rows[hit]] = field(gather_rows(data, start[hit], width), 0, kind)
+                if seen is not None:
+                    seen[rows[hit]] = True
+            if last:
+                out[last][rows[wire == 2]] = number[wire == 2]
+
+    frame = np.stack([offsets[:-1], offsets[1:]])
+    read(frame, messages=[(2, message)], integers=[(1, "context", np.int32, None), (3, "client_id", np.int32, None)])
+    read(message, messages=[(UNIT_KNOWLEDGE_UPDATE, update)], last="field_number")
+    read(
+        update,
+        messages=[(1, knowledge), (2, group), (8, position)],
+        integers=[(3, "timestamp", np.int32, None)],
+        floats=[(26, "altitude", "<f4", None)],
+    )
+    read(knowledge, integers=[(1, "knowledge_id", np.uint32, has_id)])
+    read(group, integers=[(1, "knowledge_group_id", np.uint32, has_group_id)])
+    read(position, floats=[(1, "latitude", "<f8", has_latitude), (2, "longitude", "<f8", has_longitude)])
+
+    out["has_update"], out["has_position"] = update[0] >= 0, position[0] >= 0
+    whole = has_id & has_group_id & (~out["has_position"] | (has_latitude & has_longitude))
+    out["parsed"] = (message[0] >= 0) & (~out["has_update"] | whole)
+    for k in np.flatnonzero(~plain).tolist():
+        row = decode_sim_to_client(data[offsets[k] : offsets[k + 1]].tobytes()) or (False,) * len(out)
+        for column, value in zip(out.values(), row):
+            column[k] = value or 0
+    return out
 
 
 def _decode_batch(batch: pa.RecordBatch):
-    rows = []
-    for b in batch.column("frame").to_pylist():
-        got = decode_sim_to_client(b) if b is not None else None
-        rows.append(got if got is not None else _NOT_PARSED)
-    columns = list(zip(*rows)) if rows else [()] * len(_DECODED_TYPES)
-    arrays = [pa.array(list(c), type=t) for c, t in zip(columns, _DECODED_TYPES)]
-    return np.arange(len(rows)), arrays
+    decoded = decode_together(batch.column("frame"))
+    unparsed = ~decoded["parsed"]
+    without_update = unparsed | ~decoded["has_update"]
+    masks = {"parsed": None} | dict.fromkeys(_OF_EVERY_MESSAGE, unparsed)
+    arrays = [pa.array(column, mask=masks.get(name, without_update)) for name, column in decoded.items()]
+    return np.arange(batch.num_rows), arrays
 
 
 def decode_proto_frames(frames: DataFrame) -> DataFrame:
@@ -303,10 +399,8 @@ def decode_proto_frames(frames: DataFrame) -> DataFrame:
 def updates_of_file(content: bytes) -> list[dict]:
     """Decoded unit knowledge updates of one capture file, in file order."""
     _, (_offset, _length, frames, _error) = _frame_batch(pa.RecordBatch.from_arrays([pa.array([content], type=pa.binary())], ["content"]))
-    names = column_names(DECODED_DDL)
-    decoded = (decode_sim_to_client(b) for b in frames.to_pylist() if b is not None)
-    rows = (dict(zip(names, row)) for row in decoded if row is not None)
-    return [row for row in rows if row["has_update"]]
+    _, decoded = _decode_batch(pa.RecordBatch.from_arrays([frames], ["frame"]))
+    return [row for row in pa.table(decoded, names=column_names(DECODED_DDL)).to_pylist() if row["has_update"]]
 
 
 def decode_proto_files(files: DataFrame) -> DataFrame:
