@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import random
@@ -73,6 +74,21 @@ def test_events_that_come_a_batch_late():
     assert len(want) > 50 and walk(late, 7) == walk(events, 50) == want
 
 
+def test_messages_with_a_clock_that_is_days_off(spark):
+    """Events made up for the test: messages belong to a session by their place in the order, whatever their time."""
+    day, start = dt.timedelta(days=1), dt.datetime(2026, 3, 10, 12)
+    root = tempfile.mkdtemp(prefix="session-clock-")
+    kinds = [("connect", 0), ("message", 0), ("message", -9), ("message", 9), ("message", 0), ("close", 0), ("message", 0)]
+    rows_in = [(n, "dis-1", "10.0.0.1", kind, start + n * dt.timedelta(seconds=1) + off * day, n, b"abc") for n, (kind, off) in enumerate(kinds, 1)]
+    rows_in.append((99, "~end", None, "close", start + 20 * day, 0, None))
+    schema = "event_id long, collector string, client_ip string, kind string, arrived_at timestamp, seq long, payload binary"
+    spark.createDataFrame(rows_in, schema).write.parquet(f"{root}/in")
+    events = spark.read.parquet(f"{root}/in")
+    got = session_summaries(spark, spark.readStream.schema(events.schema).parquet(f"{root}/in"), root)
+    assert rows(got) == rows(session_summary(events))
+    assert [(r.messages, r.bytes) for r in got.collect()] == [(4, 12)]
+
+
 def test_busy_collectors(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     got = rows(jobs.stream_session_summaries(spark, base))

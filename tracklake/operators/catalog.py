@@ -10,8 +10,7 @@ Order-dependent rules are rewritten as aggregates where the order only picks a
 winner (last non-empty value per field), and as windows over small groups
 (one staged folder, one exercise) where it decides an outcome.
 
-Manifest lists are ranked with a window over the whole list; they hold one row
-per exercise or staged folder, so they stay small next to the capture data.
+Places in the manifest lists are counted range by range (``ranking.ranked``).
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.operators.ranking import ranked
+
 VALID_ORIGINS = ["CA-SUL", "CA-LESTE"]
 VALID_SIMULATION_TYPES = ["viva", "virtual", "construtiva"]
 PATCH_FIELDS = ["name", "description", "simulation_type", "origin", "start_date", "end_date", "trained_force", "wiki_url"]
@@ -109,11 +110,8 @@ def register_exercises(requests: DataFrame, manifest: DataFrame) -> DataFrame:
         "created_at",
         F.lit(None).cast("long").alias("request_id"),
     )
-    both = kept.unionByName(new_entries)
-    order = Window.orderBy("_group", "_k1", "_k2")
-    return both.select(
-        "exercise_id", F.row_number().over(order).cast("int").alias("rank"), "created_at", "request_id"
-    )
+    both = ranked(kept.unionByName(new_entries), ["_group", "_k1", "_k2"])
+    return both.select("exercise_id", F.col("rank").cast("int"), "created_at", "request_id")
 
 
 def registered_metadata(requests: DataFrame) -> DataFrame:
@@ -400,9 +398,8 @@ def mark_processed(manifest: DataFrame, moved: DataFrame, processed_at: Column)
         F.lit("processed").alias("state"), F.lit(0).alias("_g"), "position", "entry_id",
         F.col("id").alias("exercise_id"), "processed_at",
     )
-    rows = staying.unionByName(done).unionByName(leaving)
-    rank = Window.partitionBy("state").orderBy("_g", "position", "entry_id")
-    return rows.select("state", F.row_number().over(rank).cast("int").alias("rank"), "exercise_id", "processed_at")
+    rows = ranked(staying.unionByName(done).unionByName(leaving), ["_g", "position", "entry_id"], within="state")
+    return rows.select("state", F.col("rank").cast("int"), "exercise_id", "processed_at")
 
 
 def staging_manifest(manifest: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -421,7 +418,4 @@ def staging_manifest(manifest: DataFrame, summaries: DataFrame) -> DataFrame:
         F.concat(F.lit("staging/"), F.col("parent_folder"), F.lit("/"), F.col("child_folder")).alias("path"),
         F.col("session_end").alias("created_at"),
     )
-    rank = Window.orderBy("_g", "_k1", "_k2", "_k3")
-    return existing.unionByName(new).select(
-        F.row_number().over(rank).cast("long").alias("rank"), "id", "origin", "path", "created_at"
-    )
+    return ranked(existing.unionByName(new), ["_g", "_k1", "_k2", "_k3"]).select("rank", "id", "origin", "path", "created_at")
