@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_stages_keep_the_columns_and_narrow_the_corpus(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
-    docs = spark.read.parquet(os.path.join(tables, "documents.parquet"))
+    docs = spark.read.parquet(os.path.join(tables, "documents.parquet")).withColumn("_row", F.lit(5)).withColumn("known", F.lit("x"))
     before = {r["doc_id"] for r in docs.select("doc_id").collect()}
     for name, stage in corpus_pipeline.STAGES:
         out = corpus_pipeline.snapshot(spark, stage(spark, docs, tables), name)

@@ -35,6 +35,59 @@ def test_languages_of_held_out_documents(spark):
     assert {r["lang_pred"] for r in language.identify(spark, unlabelled, language.fit(spark, unlabelled)).collect()} == {"und"}
 
 
+def test_languages_never_learned_have_few_known_words(spark):
+    draw = random.Random(3)
+    rows = [(k, in_language(lang, draw), lang) for k, lang in enumerate(["xa", "yo"] * 60)]
+    chinese = "".join(chr(0x4E00 + k) for k in range(40))
+    rows += [(200 + k, " ".join("".join(draw.choice(("", c)) for c in chinese) for _ in range(9)), "zh") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for learned, bound in ((docs, {"most_words": None, "most_grams": None}), (docs.filter("lang <> 'yo'"), {})):
+        found = language.identify(spark, docs, language.fit(spark, learned, **bound)).filter("held_out").join(docs, "doc_id").collect()
+        known = {lang: [r["known"] for r in found if r["lang"] == lang] for lang in ("xa", "yo", "zh")}
+        assert min(known["xa"] + known["zh"]) > 0.7
+        assert min(known["yo"]) > 0.7 if bound else max(known["yo"]) < 0.3
+
+
+def test_every_word_is_scored_by_its_longest_known_parts():
+    """Scores against a plain reading of the rule, with frequencies made up for the test."""
+    draw = np.random.default_rng(5)
+    words = {w: k for k, w in enumerate(["alba", "bora", "ulmo"])}
+    grams = {g: k for k, g in enumerate(["_", "a", "b", "al", "_b", "bor", "ora_", "lmo"])}
+    scores, gram_scores = (draw.standard_normal((n, 2)).astype(np.float32) for n in (len(words), len(grams)))
+    model = language.LanguageModel(["xa", "yo"], words, scores, np.array([[1, 0], [1, 1], [0, 1]], bool), np.array([0.5, 1.0]), grams, gram_scores)
+
+    def alone(word: str) -> np.ndarray:
+        if word in words:
+            return scores[words[word]]
+        for n in (4, 3, 2, 1):
+            own = [grams[g] for k in range(len(word) + 3 - n) if (g := f"_{word}_"[k : k + n]) in grams]
+            if own:
+                return gram_scores[own].mean(axis=0)
+        return np.zeros(2)
+
+    texts = ["alba bora", "albo zora 7 ALBA", "x", "", None, "borabora ulmo qqq"]
+    totals, known = language.Scorer(model).totals(texts)
+    assert np.allclose(totals, [sum((alone(w) for w in re.findall("[a-z]+", (t or "").lower())), np.zeros(2)) for t in texts], atol=1e-5)
+    assert np.allclose(known, [[1, 0.5], [2 / 3, 0], [0, 0], [0, 0], [0, 0], [0, 4 / 15]])
+
+
+def test_quality_of_long_texts(monkeypatch):
+    """A text read piece by piece gets the score of the whole; one for fitting gives evenly spread passages."""
+    import pyarrow as pa
+
+    text = "".join(random.Random(8).choice("abc é#\n") for _ in range(20_000))
+    model = quality.PassageModel()
+    counts, passages = quality.passage_counts(pa.array([text]))
+    whole = model.forward(quality._scaled(counts), passages)["p"]
+    monkeypatch.setattr(quality, "_PIECE_PASSAGES", 3)
+    assert model.scores(pa.array([text])) == pytest.approx(whole, abs=1e-6)
+    assert len(model.scores(pa.array([text, None, ""]))) == 3 and len(model.scores(pa.array([None], pa.string()))) == 1
+    data = text.encode()
+    assert quality.spread_passages(text, 100) == data and quality.spread_passages(None, 4) == b""
+    some = quality.spread_passages(text, 4)
+    assert some[:1024] == data[:1024] and data.endswith(some[3072:]) and 3072 < len(some) <= 4096
+
+
 def test_quality_of_held_out_documents(spark):
     draw = random.Random(2)
     rows = []

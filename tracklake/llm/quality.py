@@ -27,7 +27,10 @@ FEATURES = 256 + PAIR_BUCKETS
 HIDDEN, GATE = 32, 16
 STEPS, BATCH_DOCS, LEARNING_RATE = 1000, 128, 3e-3
 KEEP_SCORE = 0.3
-_FIT_CHARS = 1_000_000
+#: Passages that a text gives to fitting. With ``SAMPLE_DOCS`` texts of ``PASSAGE_BYTES`` each they take at most 400 MB.
+FIT_PASSAGES = 64
+#: Passages encoded at once; a longer text is encoded piece by piece.
+_PIECE_PASSAGES = 2048
 
 
 def passage_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +38,7 @@ def passage_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A passage is ``PASSAGE_BYTES`` of UTF-8, the last one what is left. A null or empty text is one empty passage.
     """
-    data, offsets = binary_buffers(pc.fill_null(texts, "").cast(pa.binary()))
+    data, offsets = binary_buffers(pc.fill_null(texts.cast(pa.binary()), b""))
     offsets = np.asarray(offsets, dtype=np.int64)
     data = np.asarray(data)[offsets[0] : offsets[-1]]
     sizes = np.diff(offsets)
@@ -52,6 +55,26 @@ def passage_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([single, double], axis=1), passages
 
 
+def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Several texts together, or a single one in runs of whole passages."""
+    if len(texts) != 1:
+        yield texts
+        return
+    text, size = texts.cast(pa.binary())[0].as_py() or b"", _PIECE_PASSAGES * PASSAGE_BYTES
+    for start in range(0, max(1, len(text)), size):
+        yield pa.array([text[start : start + size]], pa.binary())
+
+
+def spread_passages(text: str | None, most: int) -> bytes:
+    """The UTF-8 of a text of up to ``most`` passages, or of that many passages evenly spread over a longer one."""
+    data = (text or "").encode()
+    passages = -(-len(data) // PASSAGE_BYTES)
+    if passages <= most:
+        return data
+    starts = np.linspace(0, passages - 1, most).astype(int) * PASSAGE_BYTES
+    return b"".join(data[k : k + PASSAGE_BYTES] for k in starts.tolist())
+
+
 def _scaled(counts: np.ndarray) -> np.ndarray:
     size = np.maximum(1, counts[:, :256].sum(axis=1, keepdims=True))
     return np.sqrt(counts / size, dtype=np.float32)
@@ -70,9 +93,24 @@ class PassageModel:
         self.w = {k: (draw.standard_normal(s) / np.sqrt(s[0])).astype(np.float32) for k, s in shapes.items()}
         self.w |= {"encode_bias": np.zeros(HIDDEN, np.float32), "out_bias": np.zeros(1, np.float32)}
 
+    def encode(self, x: np.ndarray) -> np.ndarray:
+        return np.tanh(x @ self.w["encode"] + self.w["encode_bias"])
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of every text."""
+        encoded, passages = [], []
+        for piece in _pieces(texts):
+            counts, number = passage_counts(piece)
+            encoded.append(self.encode(_scaled(counts)))
+            passages.append(number)
+        number = passages[0] if len(passages) == 1 else np.sum(passages, axis=0)
+        return self.attend(np.concatenate(encoded), number)["p"].astype(np.float64)
+
     def forward(self, x: np.ndarray, passages: np.ndarray) -> dict[str, np.ndarray]:
+        return self.attend(self.encode(x), passages)
+
+    def attend(self, h: np.ndarray, passages: np.ndarray) -> dict[str, np.ndarray]:
         w, starts = self.w, np.cumsum(passages) - passages
-        h = np.tanh(x @ w["encode"] + w["encode_bias"])
         t, g = np.tanh(h @ w["tanh"]), _sigmoid(h @ w["gate"])
         s = (t * g) @ w["attend"]
         e = np.exp(s - np.repeat(np.maximum.reduceat(s, starts), passages))
@@ -114,7 +152,8 @@ class PassageModel:
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            counts, passages = passage_counts(part.column("text"))
+            texts = [spread_passages(t, FIT_PASSAGES) for t in part.column("text").to_pylist()]
+            counts, passages = passage_counts(pa.array(texts, pa.binary()))
             rows = np.split(counts.astype(np.uint16), np.cumsum(passages)[:-1])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("quality"), pa.array([r.tobytes() for r in rows], pa.binary())],
@@ -125,8 +164,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> PassageModel | None:
     """A model of ``labels(doc_id, quality)``, learned from about ``sample_docs`` labelled documents.
 
-    The documents are drawn by a hash of doc_id, never from the held-out fifth,
-    and only texts of up to a million characters are used for fitting. None if no labelled document is left.
+    The documents are drawn by a hash of doc_id, never from the held-out fifth.
+    Each gives up to ``FIT_PASSAGES`` passages, evenly spread over its text. None if no labelled document is left.
     """
     prepare(spark)
     known = labels.select(F.col("doc_id"), F.col("quality").cast("int")).filter(
@@ -137,7 +176,6 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: in
     sample = snapshot(spark, known.filter(draw < share), "quality-sample")
     rows = (
         docs.select("doc_id", F.col("text").cast("string"))
-        .filter(F.coalesce(F.length("text"), F.lit(0)) <= _FIT_CHARS)
         .join(sample, "doc_id")
         .select("doc_id", "quality", "text")
         .mapInArrow(_bags, "doc_id long, quality int, bag binary")
@@ -167,8 +205,7 @@ def score(spark: SparkSession, docs: DataFrame, model: PassageModel | None) -> D
                 if own is None:
                     found = np.full(part.num_rows, 0.5)
                 else:
-                    counts, passages = passage_counts(part.column("text"))
-                    found = own.forward(_scaled(counts), passages)["p"].astype(np.float64)
+                    found = own.scores(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), pa.array(found), pa.array((found >= KEEP_SCORE).astype(np.int32))],
                     ["doc_id", "held_out", "score", "predicted"],
