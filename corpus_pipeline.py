@@ -14,17 +14,19 @@ from tracklake.sources.tables import read_table
 from tracklake.sources.warehouse import snapshot
 
 LEAST_LANGUAGE_SCORE = 0.3
+#: Share of known words, relative to what a text in its language should reach.
+LEAST_KNOWN_WORDS = 0.3
 ROW = "_row"
 
 
 def _keyed(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a key of its own for every row, as doc_id may be null or repeated. Written, so that the keys stay."""
-    return snapshot(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), f"{name}-input")
+    """The rows of ``docs`` as ``doc``, each with a key of its own, as doc_id may be null or repeated. Written, so that the keys stay."""
+    return snapshot(spark, docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("doc")), f"{name}-input")
 
 
 def _texts(keyed: DataFrame) -> DataFrame:
     """The texts, each under its row's key instead of its doc_id."""
-    return keyed.select(F.col(ROW).alias("doc_id"), "text")
+    return keyed.select(F.col(ROW).alias("doc_id"), "doc.text")
 
 
 def _without(spark: SparkSession, keyed: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
@@ -33,14 +35,14 @@ def _without(spark: SparkSession, keyed: DataFrame, rejected: DataFrame, name: s
     The keys are written first, so that Spark knows their size and only broadcasts a small table.
     """
     rows = snapshot(spark, rejected.select(F.col("doc_id").alias(ROW)).distinct(), name)
-    return keyed.join(rows, ROW, "left_anti").drop(ROW)
+    return keyed.join(rows, ROW, "left_anti").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without letters and those whose language can't be told."""
+    """Drops documents without letters, those whose language can't be told, and those in a language that no document is marked with."""
     keyed = _keyed(spark, docs, "language")
     found = language.identify(spark, _texts(keyed), language.fit(spark, docs))
-    bad = found.filter((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    bad = found.filter((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("known") < LEAST_KNOWN_WORDS))
     return _without(spark, keyed, bad, "unknown-languages")
 
 
@@ -55,7 +57,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
     """Keeps one row of each group of near duplicates: of the smallest doc_id, or without doc_id if none has one."""
     keyed = _keyed(spark, docs, "near-duplicates")
     found = simhash.near_duplicates(spark, _texts(keyed)).select(F.col("doc_id").alias(ROW), "component_id")
-    found = snapshot(spark, found.join(keyed.select(ROW, "doc_id"), ROW), "near-duplicate-groups")
+    found = snapshot(spark, found.join(keyed.select(ROW, "doc.doc_id"), ROW), "near-duplicate-groups")
     first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
     others = found.join(first.select(f"first.{ROW}"), ROW, "left_anti")
     return _without(spark, keyed, others.select(F.col(ROW).alias("doc_id")), "near-duplicates")
