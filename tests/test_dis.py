@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import struct
 
+import pyarrow as pa
 import pytest
 
 from tests import dis_bytes as B
+from tracklake.functions.binary import PART_BYTES
 from tracklake.operators import dis
 
 GOLDEN_ENTITY_STATE = bytes.fromhex(
@@ -167,3 +169,14 @@ def test_single_pass_decoder_equals_two_pass(spark, data_root):
     one = dis.entity_states_from_files(files)
     assert one.columns == two.columns
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_large_files_are_decoded_in_parts():
+    """Files are framed a few megabytes at a time, also within a file, with the same frames as in one go."""
+    long = B.entity_state(entity=7) * 40_000 + b"\x01" * 5
+    contents = [long, b"", B.entity_state(entity=8), B.entity_state(entity=9) * 20_000]
+    parts = list(dis.split_frames(pa.RecordBatch.from_arrays([pa.array(contents, pa.binary())], ["content"])))
+    assert len(parts) >= 4 and max(sum(map(len, a[7].to_pylist())) for _, a in parts) <= PART_BYTES + 144
+    got = [(k, *rest) for rows, a in parts for k, *rest in zip(rows.tolist(), a[0].to_pylist(), a[6].to_pylist(), a[8].to_pylist())]
+    assert got == [(k, at, n, error) for k, content in enumerate(contents) for at, n, _, error in brute_frames(content)]
+    assert dis.entity_states_of_file(long)["offset"].to_pylist() == list(range(0, 40_000 * 144, 144))
